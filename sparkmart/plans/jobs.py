@@ -13,8 +13,10 @@ the mart is settled as of 2026-12-02 and the next daily load is 2026-12-05.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkmart.operators import ledger
+from sparkmart.operators import checks, incremental, ledger, staging
+from sparkmart.sources import feeds
 from sparkmart.sources.tables import read_input
 
 LEDGER_AS_OF = "2026-12-02"
@@ -60,3 +62,129 @@ def run_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     fresh = run_courier_ledger(spark, folder)
     first = ledger.month_start(LEDGER_AS_OF, LEDGER_MONTHS)
     return ledger.ledger_reconciliation(fresh, read_input(spark, folder, "dm_courier_ledger"), first)
+
+
+# -- integrity checks and staging reports ---------------------------------------
+
+FIRST_LOAD_REACH = "2026-07-24 00:00:00"
+EXTRACTION_AS_OF = "2026-12-01"
+
+
+def _tables(spark, folder):
+    return lambda name: read_input(spark, folder, name)
+
+
+def run_check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_unique(_tables(spark, folder))
+
+
+def run_check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_not_null(_tables(spark, folder))
+
+
+def run_check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_foreign_keys(_tables(spark, folder))
+
+
+def run_check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_domains(_tables(spark, folder))
+
+
+def run_dds_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.dds_integrity_report(_tables(spark, folder))
+
+
+def run_staging_boundary_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.staging_boundary_copies(read_input(spark, folder, "stg_deliveries"))
+
+
+def run_conflicting_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.conflicting_order_rows(read_input(spark, folder, "stg_deliveries"))
+
+
+def run_deduplicate_staged_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.deduplicate_staged_deliveries(read_input(spark, folder, "stg_deliveries"))
+
+
+def run_late_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    mark = incremental.read_mark(t("wf_settings"), "dds_fct_deliveries")
+    return staging.late_staged_rows(t("stg_deliveries"), t("dm_orders"), t("fct_deliveries"),
+                                    FIRST_LOAD_REACH, F.lit(mark).cast("timestamp_ntz"))
+
+
+def run_unknown_courier_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return staging.unknown_courier_deliveries(t("stg_deliveries"), t("stg_couriers"))
+
+
+def run_courier_name_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.courier_name_drift(read_input(spark, folder, "stg_couriers"))
+
+
+def run_missing_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return staging.missing_delivery_keys(t("fct_deliveries"), t("dm_orders"), t("dm_deliveries"), t("stg_deliveries"))
+
+
+# -- marks and incremental batches -------------------------------------------------
+
+def run_checkpoint_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.checkpoint_lookup(read_input(spark, folder, "wf_settings"), LEDGER_AS_OF)
+
+
+def run_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return incremental.high_water_mark(t("wf_settings"), t("stg_deliveries"), t("stg_couriers"))
+
+
+def run_since_order_ts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    mark = incremental.read_mark(t("wf_settings"), "dds_dm_orders")
+    return incremental.since(t("stg_deliveries"), "order_ts", mark).select("id", "order_id", "order_ts")
+
+
+def run_since_delivery_ts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    mark = incremental.read_mark(t("wf_settings"), "dds_dm_deliveries")
+    return incremental.since(t("stg_deliveries"), "delivery_ts", mark).select("id", "delivery_id", "delivery_ts")
+
+
+def run_since_serial_id(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    mark = incremental.read_mark(t("wf_settings"), "dds_dm_couriers", 0)
+    return incremental.since(t("stg_couriers"), "id", mark)
+
+
+def run_extraction_window(spark: SparkSession, folder: str) -> DataFrame:
+    from sparkmart.functions.periods import extraction_window
+    return extraction_window(read_input(spark, folder, "stg_deliveries"), EXTRACTION_AS_OF)
+
+
+def run_checkpoint_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return incremental.checkpoint_drift(t("wf_settings"), t("stg_deliveries"), t("stg_couriers"), t("dm_orders"),
+                                        t("dm_deliveries"), t("dm_couriers"), t("fct_deliveries"))
+
+
+def run_resolve_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return incremental.resolve_dimension_keys(t("stg_deliveries"), t("dm_orders"), t("dm_deliveries"), t("dm_couriers"))
+
+
+# -- landed feed pages ---------------------------------------------------------------
+
+def run_feed_page_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.feed_page_errors(read_input(spark, folder, "feed_pages"))
+
+
+def run_courier_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.courier_feed_scan(read_input(spark, folder, "feed_pages"))
+
+
+def run_delivery_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.delivery_feed_scan(read_input(spark, folder, "feed_pages"))
+
+
+def run_json_pages_to_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.json_pages_to_rows(read_input(spark, folder, "feed_pages"))
