@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators import checks, incremental, ledger, staging
+from sparkmart.operators.keys import assign_keys, max_key
+from sparkmart.plans import daily, loads, mart
+from sparkmart.session import new_work_folder
 from sparkmart.sources import feeds
-from sparkmart.sources.tables import read_input
+from sparkmart.sources.tables import LAYER_TABLES, Warehouse, read_input
 
 LEDGER_AS_OF = "2026-12-02"
 LEDGER_MONTHS = 2
@@ -188,3 +191,126 @@ def run_delivery_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_json_pages_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.json_pages_to_rows(read_input(spark, folder, "feed_pages"))
+
+
+# -- jobs that write: each runs in a fresh warehouse seeded from the folder --------------
+
+DAILY_AS_OF = "2026-12-05"
+BACKFILL_FIRST, BACKFILL_LAST = "2026-11-20", "2026-12-01"
+LANDED_RUN_DAYS = ["2026-12-02", "2026-12-03", "2026-12-04"]
+ALL_TABLES = [*LAYER_TABLES, "feed_pages"]
+
+
+def seeded_warehouse(spark: SparkSession, folder: str, names: list[str], label: str) -> Warehouse:
+    """A new warehouse below the shared folder holding copies of ``names`` from ``folder``."""
+    wh = Warehouse(spark, new_work_folder(spark, label))
+    return wh.copy_from(folder, names)
+
+
+def run_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, LAYER_TABLES, "layers")
+    return loads.create_layers(wh)
+
+
+def run_keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["wf_settings"], "upsert")
+    marks = incremental.high_water_mark(wh.read("wf_settings"), read_input(spark, folder, "stg_deliveries"),
+                                        read_input(spark, folder, "stg_couriers"))
+    updates = incremental.encode_marks(marks).unionByName(spark.createDataFrame(
+        [("cdm_dm_courier_ledger", '{"last_as_of": "' + LEDGER_AS_OF + '"}')],
+        "workflow_key string, workflow_settings string"))
+    loads.save_marks(wh, updates)
+    return incremental.settings_state(wh.read("wf_settings"))
+
+
+def run_stage_courier_feed(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["feed_pages", "stg_couriers", "wf_settings"], "stage-couriers")
+    loads.create_layers(wh)
+    return loads.stage_courier_feed(wh)
+
+
+def run_stage_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["feed_pages", "stg_deliveries", "wf_settings"], "stage-deliveries")
+    loads.create_layers(wh)
+    return loads.stage_delivery_feed(wh)
+
+
+def run_load_dim_orders(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["stg_deliveries", "dm_orders", "wf_settings"], "dim-orders")
+    return loads.load_dim_orders(wh, LEDGER_AS_OF)
+
+
+def run_load_dim_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["stg_deliveries", "dm_deliveries", "wf_settings"], "dim-deliveries")
+    return loads.load_dim_deliveries(wh, LEDGER_AS_OF)
+
+
+def run_load_dim_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["stg_couriers", "dm_couriers", "wf_settings"], "dim-couriers")
+    return loads.load_dim_couriers(wh)
+
+
+FACT_LOAD_TABLES = ["stg_deliveries", "stg_couriers", "dm_orders", "dm_deliveries", "dm_couriers",
+                    "fct_deliveries", "wf_settings"]
+
+
+def run_load_fact_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, FACT_LOAD_TABLES, "fact")
+    return loads.load_fact_deliveries(wh, LEDGER_AS_OF)
+
+
+def run_resume_failed_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, FACT_LOAD_TABLES, "resume")
+    return daily.resume_after_stop(wh, LEDGER_AS_OF, stop_after="facts")
+
+
+def run_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, FACT_LOAD_TABLES, "backfill")
+    return daily.daily_backfill(wh, BACKFILL_FIRST, BACKFILL_LAST, as_of=LEDGER_AS_OF)
+
+
+def run_initial_dds_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["stg_deliveries", "stg_couriers"], "initial")
+    return daily.initial_dds_load(wh, LEDGER_AS_OF)
+
+
+def run_refresh_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["fct_deliveries", "dm_couriers", "dm_courier_ledger"], "refresh")
+    return mart.refresh_ledger(wh, LEDGER_AS_OF, LEDGER_MONTHS)
+
+
+def run_rebuild_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["fct_deliveries", "dm_couriers", "dm_courier_ledger"], "rebuild")
+    return mart.rebuild_ledger(wh)
+
+
+def run_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ALL_TABLES, "daily")
+    return daily.warehouse_load(wh, DAILY_AS_OF, FIRST_LOAD_REACH)
+
+
+def run_replay_landed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ALL_TABLES, "replay")
+    return daily.replay_landed_runs(wh, LANDED_RUN_DAYS, FIRST_LOAD_REACH)
+
+
+def run_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys for every staged order id not yet in dm_orders, after the largest key, in staging order."""
+    stg = read_input(spark, folder, "stg_deliveries")
+    orders = read_input(spark, folder, "dm_orders")
+    firsts = stg.where(F.col("order_id").isNotNull() & (F.length("order_id") <= 30)).groupBy("order_id").agg(
+        F.min("id").alias("first_id"))
+    known = orders.select(F.col("order_id_source").alias("order_id"))
+    new = firsts.join(known, "order_id", "left_anti")
+    keyed = assign_keys(new, ["first_id"], max_key(orders, "order_id_dwh"), "order_id_dwh")
+    return keyed.select(F.col("order_id").alias("order_id_source"), "order_id_dwh", "first_id")
+
+
+# Reference SQL (DuckDB) for surrogate_keys, used by tests.
+SURROGATE_KEYS_SQL = """
+WITH f AS (SELECT order_id, min(id) AS first_id FROM stg_deliveries
+           WHERE order_id IS NOT NULL AND length(order_id) <= 30 GROUP BY 1)
+SELECT order_id AS order_id_source,
+       (SELECT max(order_id_dwh) FROM dm_orders) + row_number() OVER (ORDER BY first_id) AS order_id_dwh, first_id
+FROM f WHERE order_id NOT IN (SELECT order_id_source FROM dm_orders)
+"""
