@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators import checks, incremental, ledger, staging
+from sparkmart.operators import checks, incremental, ledger, staging, stats
 from sparkmart.operators.keys import assign_keys, max_key
 from sparkmart.plans import daily, loads, mart
 from sparkmart.session import new_work_folder
 from sparkmart.sources import feeds
 from sparkmart.sources.tables import LAYER_TABLES, Warehouse, read_input
+from sparkmart.streaming import jobs as streams
 
 LEDGER_AS_OF = "2026-12-02"
 LEDGER_MONTHS = 2
@@ -314,3 +315,64 @@ SELECT order_id AS order_id_source,
        (SELECT max(order_id_dwh) FROM dm_orders) + row_number() OVER (ORDER BY first_id) AS order_id_dwh, first_id
 FROM f WHERE order_id NOT IN (SELECT order_id_source FROM dm_orders)
 """
+
+
+# -- approximate dashboard statistics ---------------------------------------------------
+
+
+def run_approx_active_couriers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_active_couriers_by_month(read_input(spark, folder, "fct_deliveries"))
+
+
+def run_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.order_amount_quantiles(read_input(spark, folder, "fct_deliveries"))
+
+
+def run_delivery_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.delivery_duration_quantiles(read_input(spark, folder, "fct_deliveries"))
+
+
+# -- streaming forms -------------------------------------------------------------------------
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def run_stream_stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["feed_pages", "stg_couriers", "wf_settings"], "stream-couriers")
+    loads.create_layers(wh)
+    start = max_key(wh.read("stg_couriers"), "id")
+    _await(streams.stage_couriers_stream(wh, f"{wh.root}/_checkpoints/stage_couriers"))
+    return wh.read("stg_couriers").where(F.col("id") > F.lit(start))
+
+
+def run_stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["feed_pages", "stg_deliveries", "wf_settings"], "stream-deliveries")
+    loads.create_layers(wh)
+    start = max_key(wh.read("stg_deliveries"), "id")
+    _await(streams.stage_deliveries_stream(wh, f"{wh.root}/_checkpoints/stage_deliveries"))
+    return wh.read("stg_deliveries").where(F.col("id") > F.lit(start))
+
+
+def run_stream_load_fact(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, FACT_LOAD_TABLES, "stream-facts")
+    loads.create_layers(wh)
+    before = loads.facts_by_source(wh).select("order_id_source").checkpoint(eager=True)
+    _await(streams.load_fact_stream(wh, FIRST_LOAD_REACH, f"{wh.root}/_checkpoints/facts"))
+    return loads.facts_by_source(wh).join(before, "order_id_source", "left_anti")
+
+
+def run_stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["fct_deliveries", "dm_couriers"], "stream-ledger")
+    _await(streams.ledger_stream(wh, f"{wh.root}/_checkpoints/ledger"))
+    return wh.mart().select(*ledger.LEDGER_COLUMNS)
+
+
+def run_stream_quarantine_staging(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, ["stg_deliveries"], "stream-quarantine")
+    quarantine, clean = f"{wh.root}/stg_deliveries_quarantine", f"{wh.root}/stg_deliveries_clean"
+    _await(*streams.quarantine_stream(wh, clean, quarantine, f"{wh.root}/_checkpoints/quarantine"))
+    return spark.read.parquet(quarantine)

@@ -109,6 +109,11 @@ def stage_delivery_feed(wh: Warehouse, pages: DataFrame | None = None) -> DataFr
     return _stage(wh, feeds.DELIVERIES, pages)
 
 
+def stage_pages(wh: Warehouse, endpoint: str, pages: DataFrame) -> DataFrame:
+    """Stage the given landed pages of one endpoint (pages already handled are skipped)."""
+    return _stage(wh, endpoint, pages)
+
+
 def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
     spark = wh.spark
     table = "stg_couriers" if endpoint == feeds.COURIERS else "stg_deliveries"
