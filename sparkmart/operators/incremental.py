@@ -130,10 +130,10 @@ def settings_state(settings: DataFrame) -> DataFrame:
     return current_payloads(settings).select("workflow_key", "workflow_settings")
 
 
-def with_run_ids(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Give new checkpoint rows run ids above every existing one (rows are few: one per key)."""
+def with_run_ids(rows: DataFrame, settings: DataFrame, count: int) -> DataFrame:
+    """Give new checkpoint rows run ids above every existing one (at most one row per key)."""
     from sparkmart.operators.keys import assign_keys, max_key
-    return assign_keys(rows, ["workflow_key"], max_key(settings, "run_id"), "run_id")
+    return assign_keys(rows, ["workflow_key"], max_key(settings, "run_id"), "run_id", count)
 
 
 def checkpoint_drift(settings: DataFrame, stg: DataFrame, stg_couriers: DataFrame, orders: DataFrame,

@@ -57,13 +57,24 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Colu
     return cond
 
 
-def assign_keys(df: DataFrame, order_cols: list[str], start, out: str) -> DataFrame:
+# Most rows one task numbers in a single ordered pass; larger sets are ranked
+# across the cluster.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
+def assign_keys(df: DataFrame, order_cols: list[str], start, out: str, count: int | None = None) -> DataFrame:
     """Consecutive integer keys ``start + 1, start + 2, ...`` in ``order_cols`` order.
 
     ``start`` is the table's largest existing key (a Python int or a
-    one-value Column); the loaders assume a single writer per table.
+    one-value Column); the loaders assume a single writer per table.  When
+    the caller has counted the rows (``count``) and they are at most
+    ``SINGLE_TASK_LIMIT``, one ordered window numbers them; otherwise the
+    distributed ranking is used.
     """
     base = start if isinstance(start, Column) else F.lit(int(start or 0))
+    if count is not None and count <= SINGLE_TASK_LIMIT:
+        ordered = Window.orderBy(*order_cols)
+        return df.withColumn(out, (F.row_number().over(ordered) + base).cast("bigint"))
     return rank_within_groups(df, [], order_cols, out).withColumn(out, (F.col(out) + base).cast("bigint"))
 
 

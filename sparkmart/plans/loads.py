@@ -55,7 +55,7 @@ def save_marks(wh: Warehouse, updates: DataFrame) -> int:
     changed = incremental.changed_settings(settings, updates).checkpoint(eager=True)
     n = changed.count()
     if n:
-        wh.append(incremental.with_run_ids(changed, settings), "wf_settings")
+        wh.append(incremental.with_run_ids(changed, settings, n), "wf_settings")
     return n
 
 
@@ -129,9 +129,9 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
             .when(F.size("bad_fields") > 0, F.concat(
                 F.lit("bad_value:"), F.array_join("bad_fields", ","))))
     rows = rows.withColumn("_reason", reason)
-    good = rows.where(F.col("_reason").isNull())
+    good = rows.where(F.col("_reason").isNull()).checkpoint(eager=True)
     start = max_key(wh.read(table), "id")
-    staged = assign_keys(good, ["page_id", "position"], start, "id")
+    staged = assign_keys(good, ["page_id", "position"], start, "id", good.count())
     cols = wh.read(table).columns
     wh.append(staged.select(*cols), table)
     written = wh.read(table).where(F.col("id") > F.lit(start))
@@ -221,9 +221,12 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
     )
     existing = wh.read(dim)
     known = existing.select(F.col(source_col).alias(id_col)).join(firsts.select(id_col), id_col, "left_semi")
-    new = firsts.join(known, id_col, "left_anti")
+    new = firsts.join(known, id_col, "left_anti").checkpoint(eager=True)
+    count = new.count()
+    if count == 0:
+        return existing.limit(0)
     start = max_key(existing, key)
-    keyed = assign_keys(new, ["first_id"], start, key)
+    keyed = assign_keys(new, ["first_id"], start, key, count)
     wh.append(keyed.select(F.col(id_col).alias(source_col), key, *attrs.keys()), dim)
     return wh.read(dim).where(F.col(key) > F.lit(start))
 

@@ -10,6 +10,10 @@
   months never deletes files and a crashed refresh leaves the last good
   snapshot current.  Old snapshots remain for audit until an operator clears
   them.
+* A warehouse may start from a read-only snapshot folder (``base``) holding
+  tables as ``{name}.parquet``.  Reads see the snapshot's rows plus the
+  warehouse's own appends; writes only ever go to the warehouse's root.  This
+  runs the loads against published tables without copying them first.
 """
 
 from __future__ import annotations
@@ -47,23 +51,52 @@ def table_ddl(name: str) -> str:
     return TABLES.get(name) or EXTRA_TABLES[name]
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).inputFiles()
+        return True
+    except AnalysisException:
+        return False
+
+
 class Warehouse:
-    """Tables of one warehouse, each a Parquet folder ``{root}/{name}.parquet``."""
+    """Tables of one warehouse, each a Parquet folder ``{root}/{name}.parquet``.
+
+    ``base`` optionally names a read-only folder whose tables form the
+    starting rows of each table; ``base_tables`` limits which of its tables
+    are used (the others start empty).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None,
+                 base_tables: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
+        self.base_tables = set(base_tables) if base_tables is not None else None
+        self._seen: set[str] = set()
+        self._base_tables: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def base_path(self, name: str) -> str | None:
+        return f"{self.base}/{name}.parquet" if self.base else None
+
     # -- existence and creation ------------------------------------------------
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).inputFiles()
-            return True
-        except AnalysisException:
+    def _own(self, name: str) -> bool:
+        if name not in self._seen and _has_files(self.spark, self.path(name)):
+            self._seen.add(name)
+        return name in self._seen
+
+    def _in_base(self, name: str) -> bool:
+        if not self.base or (self.base_tables is not None and name not in self.base_tables):
             return False
+        if name not in self._base_tables:
+            self._base_tables[name] = _has_files(self.spark, self.base_path(name))
+        return self._base_tables[name]
+
+    def exists(self, name: str) -> bool:
+        return self._own(name) or self._in_base(name)
 
     def create(self, name: str) -> bool:
         """Create the table empty with its declared columns if it is absent."""
@@ -86,15 +119,29 @@ class Warehouse:
             return self.mart()
         if name == "fct_deliveries":
             return self.facts()
-        return self.spark.read.schema(struct(table_ddl(name))).parquet(self.path(name))
+        schema = struct(table_ddl(name))
+        parts = []
+        if self._in_base(name):
+            parts.append(self.spark.read.schema(schema).parquet(self.base_path(name)))
+        if self._own(name):
+            parts.append(self.spark.read.schema(schema).parquet(self.path(name)))
+        return _union_all(parts) if parts else self.spark.createDataFrame([], schema)
 
     def facts(self, with_partition: bool = False) -> DataFrame:
-        schema = struct(TABLES["fct_deliveries"]).add(FACT_PARTITION, "date")
-        df = self.spark.read.schema(schema).parquet(self.path("fct_deliveries"))
+        declared = struct(TABLES["fct_deliveries"])
+        parts = []
+        if self._in_base("fct_deliveries"):
+            parts.append(self.spark.read.schema(declared).parquet(self.base_path("fct_deliveries"))
+                         .withColumn(FACT_PARTITION, F.trunc(F.col("order_ts"), "MM")))
+        if self._own("fct_deliveries"):
+            schema = struct(TABLES["fct_deliveries"]).add(FACT_PARTITION, "date")
+            parts.append(self.spark.read.schema(schema).parquet(self.path("fct_deliveries")))
+        df = _union_all(parts) if parts else self.spark.createDataFrame(
+            [], declared.add(FACT_PARTITION, "date"))
         return df if with_partition else df.drop(FACT_PARTITION)
 
     def mart_version(self) -> int:
-        """Number of the newest mart snapshot (0 when the mart does not exist)."""
+        """Number of the newest mart snapshot in the root (0 when there is none)."""
         try:
             files = self.spark.read.parquet(self.path(MART)).inputFiles()
         except AnalysisException:
@@ -106,6 +153,8 @@ class Warehouse:
         version = self.mart_version()
         schema = struct(TABLES[MART])
         if version == 0:
+            if self._in_base(MART):
+                return self.spark.read.schema(schema).parquet(self.base_path(MART))
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.path(MART)}/version={version}")
 
@@ -121,9 +170,13 @@ class Warehouse:
             raise ValueError("the mart is replaced with write_mart, never appended to")
         else:
             out.write.mode("append").parquet(self.path(name))
+        self._seen.add(name)
 
     def write_mart(self, df: DataFrame) -> int:
-        """Write ``df`` as the next mart snapshot and return its number."""
+        """Write ``df`` as the next mart snapshot and return its number.
+
+        ``df`` may read the current snapshot: the new one goes to a new folder.
+        """
         schema = struct(TABLES[MART])
         version = self.mart_version() + 1
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -139,3 +192,10 @@ class Warehouse:
             else:
                 self.append(src, name)
         return self
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
