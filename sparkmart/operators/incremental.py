@@ -68,13 +68,26 @@ def checkpoint_lookup(settings: DataFrame, as_of) -> DataFrame:
     )
 
 
+def read_marks(settings: DataFrame) -> dict:
+    """Every key's current mark, as text (timestamps) or int, in one small job.
+
+    The log holds one row per key per run, so the current state is a handful
+    of rows; only those reach the Spark driver.
+    """
+    rows = decoded_marks(settings).select(
+        "workflow_key", M.ts_text(F.col("mark_ts")).alias("ts"), "mark_id").collect()
+    out = {}
+    for r in rows:
+        if r.workflow_key in M.TIMESTAMP_MARKS:
+            out[r.workflow_key] = r.ts
+        elif r.mark_id is not None:
+            out[r.workflow_key] = int(r.mark_id)
+    return {k: v for k, v in out.items() if v is not None}
+
+
 def read_mark(settings: DataFrame, key: str, default=None):
     """The current mark of one key as text (timestamps) or int; ``default`` when none is saved."""
-    row = decoded_marks(settings.where(F.col("workflow_key") == key)).select(
-        M.ts_text(F.col("mark_ts")).alias("ts"), "mark_id").first()
-    if row is None or (row.ts is None and row.mark_id is None):
-        return default
-    return row.ts if key in M.TIMESTAMP_MARKS else int(row.mark_id)
+    return read_marks(settings.where(F.col("workflow_key") == key)).get(key, default)
 
 
 def since(df: DataFrame, cursor: str, mark) -> DataFrame:

@@ -32,20 +32,23 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     loads.stage_courier_feed(wh, pages)
     loads.stage_delivery_feed(wh, pages)
 
-    settings = wh.read("wf_settings")
-    staged_mark = incremental.read_mark(settings, loads.STAGED_ID_MARK)
+    marks = incremental.read_marks(wh.read("wf_settings"))
+    staged_mark = marks.get(loads.STAGED_ID_MARK)
     stg = wh.read("stg_deliveries")
     batch = stg.where(F.col("order_ts") > F.lit(reach).cast("timestamp_ntz"))
     if staged_mark is not None:
         batch = batch.where(F.col("id") > F.lit(staged_mark))
-    batch = batch.checkpoint(eager=True)
+    # Staging does not change during the load, so a lost cached block is
+    # recomputed to the same rows.
+    batch = batch.cache()
     couriers = wh.read("stg_couriers")
     written = loads.load_facts(wh, batch, couriers)
 
     top = batch.agg(F.max("id").alias("id")).first()
+    batch.unpersist()
     courier_top = couriers.agg(F.max("id")).first()[0]
     written_top = loads._max_ts_text(written, "order_ts")
-    saved = incremental.read_mark(wh.read("wf_settings"), "dds_fct_deliveries")
+    saved = marks.get("dds_fct_deliveries")
     fact_mark = written_top if saved is None or (
         written_top is not None and loads._ts_after(wh, written_top, saved)) else None
     loads._save(wh, [

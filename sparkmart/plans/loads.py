@@ -37,7 +37,7 @@ class LoadError(RuntimeError):
 
 def create_layers(wh: Warehouse) -> DataFrame:
     """Create missing staging, star-schema and mart tables; report every table's columns."""
-    for name in [*LAYER_TABLES, "feed_page_log", "feed_quarantine", "row_quarantine"]:
+    for name in LAYER_TABLES:
         wh.create(name)
     rows = []
     for name in LAYER_TABLES:
@@ -52,10 +52,11 @@ def save_marks(wh: Warehouse, updates: DataFrame) -> int:
     Returns the number of rows appended; unchanged marks add nothing.
     """
     settings = wh.read("wf_settings")
-    changed = incremental.changed_settings(settings, updates).checkpoint(eager=True)
+    changed = incremental.changed_settings(settings, updates).cache()
     n = changed.count()
     if n:
         wh.append(incremental.with_run_ids(changed, settings, n), "wf_settings")
+    changed.unpersist()
     return n
 
 
@@ -84,6 +85,14 @@ def _fail_if_any(df: DataFrame, message: str) -> None:
         raise LoadError(f"{message}: {[tuple(r) for r in bad]}")
 
 
+def _fail_on_counts(df: DataFrame, rules: dict) -> None:
+    """Count every rule's offending rows in one pass; raise naming the rules broken."""
+    counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, cond in enumerate(rules.values())]).first()
+    broken = [f"{name} ({counts[i]})" for i, name in enumerate(rules) if counts[i]]
+    if broken:
+        raise LoadError("batch rejected: " + ", ".join(broken))
+
+
 # -- staging landed pages --------------------------------------------------------------
 
 def _new_pages(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
@@ -94,7 +103,7 @@ def _new_pages(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFra
 
 def _quarantine_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     reason = F.when(F.col("http_status") != 200, F.lit("status")).otherwise(F.lit("body"))
-    return pages.where(~feeds.is_usable(endpoint)).select(
+    return pages.where(~F.col("_usable")).select(
         "page_id", F.lit(None).cast("int").alias("position"), "endpoint", reason.alias("reason"),
         F.substring("body", 1, 200).alias("detail"))
 
@@ -115,10 +124,9 @@ def stage_pages(wh: Warehouse, endpoint: str, pages: DataFrame) -> DataFrame:
 
 
 def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
-    spark = wh.spark
     table = "stg_couriers" if endpoint == feeds.COURIERS else "stg_deliveries"
-    new_pages = _new_pages(wh, endpoint, pages).cache()
-    objects = feeds.page_objects(new_pages, endpoint)
+    new_pages = _new_pages(wh, endpoint, pages).withColumn("_usable", feeds.is_usable(endpoint)).cache()
+    objects = feeds.page_objects(new_pages.where("_usable"), endpoint)
     if endpoint == feeds.COURIERS:
         rows = objects.select("page_id", "position", F.col("_id").alias("courier_id"), "name")
         reason = F.when(too_long(F.col("courier_id")), F.lit("too_long:_id"))
@@ -128,13 +136,15 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
             F.when(F.size("long_ids") > 0, F.concat(F.lit("too_long:"), F.array_join("long_ids", ",")))
             .when(F.size("bad_fields") > 0, F.concat(
                 F.lit("bad_value:"), F.array_join("bad_fields", ","))))
-    rows = rows.withColumn("_reason", reason)
-    good = rows.where(F.col("_reason").isNull()).checkpoint(eager=True)
+    # Each page's JSON is parsed once; good and quarantined objects both read this.
+    rows = rows.withColumn("_reason", reason).cache()
+    good = rows.where(F.col("_reason").isNull())
+    stats = good.agg(F.count(F.lit(1)).alias("n"),
+                     *([M.ts_text(F.max("order_ts")).alias("top")] if endpoint == feeds.DELIVERIES else [])).first()
     start = max_key(wh.read(table), "id")
-    staged = assign_keys(good, ["page_id", "position"], start, "id", good.count())
-    cols = wh.read(table).columns
-    wh.append(staged.select(*cols), table)
-    written = wh.read(table).where(F.col("id") > F.lit(start))
+    if stats.n:
+        staged = assign_keys(good, ["page_id", "position"], start, "id", stats.n)
+        wh.append(staged, table)
 
     bad_objects = rows.where(F.col("_reason").isNotNull()).select(
         "page_id", "position", F.lit(endpoint).alias("endpoint"), F.col("_reason").alias("reason"),
@@ -143,22 +153,21 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
     wh.append(quarantine.withColumn("run_id", F.lit(None).cast("bigint")), "feed_quarantine")
     log = new_pages.select(
         "page_id", "endpoint",
-        F.when(feeds.is_usable(endpoint), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"),
+        F.when(F.col("_usable"), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"),
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("bigint").alias("run_id"))
     wh.append(log, "feed_page_log")
+    rows.unpersist()
     new_pages.unpersist()
 
-    if endpoint == feeds.COURIERS:
-        count = written.count()
-        if count:
-            previous = incremental.read_mark(wh.read("wf_settings"), "stg_couriers", 0)
-            _save(wh, [id_mark("stg_couriers", "last_courier_id", previous + count)])
-    else:
-        latest = _max_ts_text(written, "order_ts")
-        saved = incremental.read_mark(wh.read("wf_settings"), "stg_deliveries")
-        if latest is not None and (saved is None or _ts_after(wh, latest, saved)):
-            _save(wh, [ts_mark("stg_deliveries", latest)])
-    return written
+    if stats.n:
+        marks = incremental.read_marks(wh.read("wf_settings"))
+        if endpoint == feeds.COURIERS:
+            _save(wh, [id_mark("stg_couriers", "last_courier_id", marks.get("stg_couriers", 0) + stats.n)])
+        else:
+            saved = marks.get("stg_deliveries")
+            if stats.top is not None and (saved is None or _ts_after(wh, stats.top, saved)):
+                _save(wh, [ts_mark("stg_deliveries", stats.top)])
+    return wh.read(table).where(F.col("id") > F.lit(start))
 
 
 def _ts_after(wh: Warehouse, a: str, b: str) -> bool:
@@ -221,13 +230,17 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
     )
     existing = wh.read(dim)
     known = existing.select(F.col(source_col).alias(id_col)).join(firsts.select(id_col), id_col, "left_semi")
-    new = firsts.join(known, id_col, "left_anti").checkpoint(eager=True)
+    # Deterministic given the inputs, so a cached copy lost with an executor is
+    # recomputed to the same rows.
+    new = firsts.join(known, id_col, "left_anti").cache()
     count = new.count()
     if count == 0:
+        new.unpersist()
         return existing.limit(0)
     start = max_key(existing, key)
     keyed = assign_keys(new, ["first_id"], start, key, count)
     wh.append(keyed.select(F.col(id_col).alias(source_col), key, *attrs.keys()), dim)
+    new.unpersist()
     return wh.read(dim).where(F.col(key) > F.lit(start))
 
 
@@ -245,12 +258,15 @@ def fact_candidates(wh: Warehouse, batch: DataFrame) -> DataFrame:
 
 def check_batch(candidates: DataFrame) -> None:
     """Fail before any write on NULL or over-long order ids, over-long ids, or conflicting orders."""
-    _fail_if_any(candidates.where(F.col("order_id").isNull() | too_long(F.col("order_id"))),
-                 "NULL or over-long order ids")
-    _fail_if_any(candidates.where(too_long(F.col("delivery_id")) | too_long(F.col("courier_id"))),
-                 "over-long delivery or courier ids")
-    conflicts = candidates.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    _fail_if_any(conflicts, "orders staged with conflicting contents")
+    per_order = candidates.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("contents"),
+        F.max(too_long(F.col("delivery_id")) | too_long(F.col("courier_id"))).alias("long_other"))
+    _fail_on_counts(per_order, {
+        "NULL order id": F.col("order_id").isNull(),
+        "order id over 30 characters": too_long(F.col("order_id")),
+        "delivery or courier id over 30 characters": F.col("long_other"),
+        "order staged with conflicting contents": F.col("contents") > 1,
+    })
 
 
 def resolve_facts(wh: Warehouse, candidates: DataFrame) -> DataFrame:
@@ -277,11 +293,14 @@ def resolve_facts(wh: Warehouse, candidates: DataFrame) -> DataFrame:
 
 def check_facts(facts: DataFrame) -> None:
     """Unique, non-NULL order keys and resolvable delivery keys before the facts are written."""
-    _fail_if_any(facts.where(F.col("order_id_dwh").isNull()), "orders without a key")
-    _fail_if_any(facts.where(F.col("delivery_id_dwh").isNull() & F.col("delivery_id_source").isNotNull()),
-                 "deliveries without a key")
-    _fail_if_any(facts.groupBy("order_id_dwh").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
-                 "order keys repeated")
+    per_key = facts.groupBy("order_id_dwh").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("delivery_id_dwh").isNull() & F.col("delivery_id_source").isNotNull()).alias("lost"))
+    _fail_on_counts(per_key, {
+        "order without a key": F.col("order_id_dwh").isNull(),
+        "delivery without a key": F.col("lost"),
+        "order key repeated": F.col("n") > 1,
+    })
 
 
 def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame, stop_after: str | None = None) -> DataFrame:
@@ -291,7 +310,7 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame, stop_a
     stays valid after the tables change).  ``stop_after`` ('dimensions' or
     'facts') ends the run early without saving marks, as a stopped job would.
     """
-    candidates = fact_candidates(wh, batch).checkpoint(eager=True)
+    candidates = fact_candidates(wh, batch).cache()
     check_batch(candidates)
     _grow(wh, "dm_orders", batch.join(candidates.select("order_id"), "order_id", "left_semi")
           .select("id", "order_id"), "order_id", "order_id_dwh")
@@ -299,8 +318,11 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame, stop_a
           "delivery_id", "delivery_id_dwh")
     _grow(wh, "dm_couriers", courier_batch, "courier_id", "courier_id_dwh", {"name": "name"})
     if stop_after == "dimensions":
+        candidates.unpersist()
         return candidates.limit(0)
+    # A frozen copy: the result must not be recomputed after the facts change.
     facts = resolve_facts(wh, candidates).checkpoint(eager=True)
+    candidates.unpersist()
     check_facts(facts)
     wh.append(facts, "fct_deliveries")
     return facts.select(
@@ -313,13 +335,12 @@ def load_fact_deliveries(wh: Warehouse, as_of, stop_after: str | None = None, un
 
     ``until`` (exclusive order time) limits the batch, for replaying day by day.
     """
-    settings = wh.read("wf_settings")
-    default = midnight_before(as_of, STAR_LOOKBACK_DAYS)
-    mark = incremental.read_mark(settings, "dds_fct_deliveries", default)
+    marks = incremental.read_marks(wh.read("wf_settings"))
+    mark = marks.get("dds_fct_deliveries", midnight_before(as_of, STAR_LOOKBACK_DAYS))
     batch = incremental.since(wh.read("stg_deliveries"), "order_ts", mark)
     if until is not None:
         batch = batch.where(F.col("order_ts") < F.lit(until).cast("timestamp_ntz"))
-    courier_mark = incremental.read_mark(settings, "dds_dm_couriers", 0)
+    courier_mark = marks.get("dds_dm_couriers", 0)
     courier_batch = incremental.since(wh.read("stg_couriers"), "id", courier_mark)
     written = load_facts(wh, batch, courier_batch, stop_after)
     if stop_after is None:

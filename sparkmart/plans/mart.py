@@ -21,7 +21,9 @@ ID_ORDER = ["settlement_year", "settlement_month", "courier_id"]
 
 
 def _with_ids(rows: DataFrame, start: int) -> DataFrame:
-    return assign_keys(rows, ID_ORDER, start, "id")
+    """Ids above ``start`` for ledger rows (one per courier-month, far fewer than facts)."""
+    rows = rows.cache()
+    return assign_keys(rows, ID_ORDER, start, "id", rows.count())
 
 
 def refresh_ledger(wh: Warehouse, as_of, months: int = 2) -> DataFrame:
