@@ -9,7 +9,7 @@ the (much smaller) aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.payout import (
@@ -134,6 +134,30 @@ def payout_tier_mix(ledger: DataFrame) -> DataFrame:
     )
 
 
+def courier_tier_changes(ledger: DataFrame) -> DataFrame:
+    """Couriers whose payout tier changed from one settlement month to the next.
+
+    Works on ledger rows (one per courier and month), so the window per
+    courier holds one row per month, however many orders the courier has.
+    Unknown couriers (NULL key) and months without a rating are left out.
+    """
+    rated = ledger.where(F.col("courier_id").isNotNull() & F.col("rate_avg").isNotNull()).select(
+        "courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
+        tier(F.col("rate_avg")).alias("tier"))
+    by_month = Window.partitionBy("courier_id").orderBy("settlement_year", "settlement_month")
+    prior = rated.select(
+        "*",
+        F.lag("tier").over(by_month).alias("previous_tier"),
+        F.lag("settlement_year").over(by_month).alias("previous_year"),
+        F.lag("settlement_month").over(by_month).alias("previous_month"),
+    )
+    consecutive = (period_index(F.col("settlement_year"), F.col("settlement_month"))
+                   - period_index(F.col("previous_year"), F.col("previous_month"))) == 1
+    return prior.where(consecutive & (F.col("tier") != F.col("previous_tier"))).select(
+        "courier_id", "courier_name", "settlement_year", "settlement_month", "previous_tier", "tier",
+        (F.col("tier") - F.col("previous_tier")).alias("change"), "orders_count")
+
+
 def mart_rule_audit(mart: DataFrame) -> DataFrame:
     """Stored mart rows whose fee, payout or reward disagree with their own totals."""
     total, count, rate_avg, tips = (F.col("orders_total_sum"), F.col("orders_count"),
@@ -373,3 +397,17 @@ WHERE s.id IS NULL OR f.settlement_year IS NULL
    OR s.courier_tips_sum IS DISTINCT FROM f.courier_tips_sum
    OR s.courier_reward_sum IS DISTINCT FROM f.courier_reward_sum
 """
+
+COURIER_TIER_CHANGES_SQL = """
+WITH l AS (""" + COURIER_LEDGER_HISTORY_SQL + """),
+t AS (
+  SELECT courier_id, courier_name, settlement_year, settlement_month, orders_count,
+         CAST(""" + _TIER_CASE.format(r="rate_avg", a="1", b="2", c="3", d="4") + """ AS INTEGER) AS tier
+  FROM l WHERE courier_id IS NOT NULL AND rate_avg IS NOT NULL),
+p AS (
+  SELECT *, lag(tier) OVER w AS previous_tier, lag(settlement_year * 12 + settlement_month) OVER w AS previous_period
+  FROM t WINDOW w AS (PARTITION BY courier_id ORDER BY settlement_year, settlement_month))
+SELECT courier_id, courier_name, settlement_year, settlement_month, previous_tier, tier,
+       tier - previous_tier AS change, orders_count
+FROM p WHERE settlement_year * 12 + settlement_month - previous_period = 1 AND tier <> previous_tier
+"""

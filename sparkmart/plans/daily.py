@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.periods import as_date, midnight_before
+from sparkmart.functions.values import too_long
 from sparkmart.operators import incremental
 from sparkmart.plans import loads
 from sparkmart.plans.mart import refresh_ledger
@@ -27,6 +28,9 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
 
     ``reach`` is the earliest order time the star schema covers (exclusive).
     ``pages`` restricts staging to some landed pages (default: all new ones).
+    Staged rows with a NULL or over-long order id cannot become facts; they
+    are set aside in ``row_quarantine``.  Conflicting rows for one order
+    reject the run before any write.
     """
     loads.create_layers(wh)
     loads.stage_courier_feed(wh, pages)
@@ -35,17 +39,24 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     marks = incremental.read_marks(wh.read("wf_settings"))
     staged_mark = marks.get(loads.STAGED_ID_MARK)
     stg = wh.read("stg_deliveries")
-    batch = stg.where(F.col("order_ts") > F.lit(reach).cast("timestamp_ntz"))
+    reached = stg.where(F.col("order_ts") > F.lit(reach).cast("timestamp_ntz"))
     if staged_mark is not None:
-        batch = batch.where(F.col("id") > F.lit(staged_mark))
+        reached = reached.where(F.col("id") > F.lit(staged_mark))
     # Staging does not change during the load, so a lost cached block is
     # recomputed to the same rows.
-    batch = batch.cache()
+    reached = reached.cache()
+    usable = F.col("order_id").isNotNull() & ~too_long(F.col("order_id"))
+    batch = reached.where(usable)
     couriers = wh.read("stg_couriers")
     written = loads.load_facts(wh, batch, couriers)
-
-    top = batch.agg(F.max("id").alias("id")).first()
-    batch.unpersist()
+    set_aside = reached.where(~usable).select(
+        "id", "order_id",
+        F.when(F.col("order_id").isNull(), F.lit("null_order_id")).otherwise(F.lit("long_order_id")).alias("reason"),
+        F.lit(None).cast("bigint").alias("run_id"))
+    wh.append(set_aside, "row_quarantine")
+
+    top = reached.agg(F.max("id").alias("id")).first()
+    reached.unpersist()
     courier_top = couriers.agg(F.max("id")).first()[0]
     written_top = loads._max_ts_text(written, "order_ts")
     saved = marks.get("dds_fct_deliveries")

@@ -54,6 +54,10 @@ def run_payout_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.payout_tier_mix(run_courier_ledger_history(spark, folder))
 
 
+def run_courier_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.courier_tier_changes(run_courier_ledger_history(spark, folder))
+
+
 def run_mart_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.mart_rule_audit(read_input(spark, folder, "dm_courier_ledger"))
 

@@ -97,6 +97,7 @@ def test_per_order_floor_pays_each_order(spark):
     ("mart_rule_audit", ledger.MART_RULE_AUDIT_SQL),
     ("mart_duplicate_periods", ledger.MART_DUPLICATE_PERIODS_SQL),
     ("ledger_reconciliation", ledger.LEDGER_RECONCILIATION_SQL),
+    ("courier_tier_changes", ledger.COURIER_TIER_CHANGES_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, sql, scale):
@@ -112,3 +113,25 @@ def test_per_order_never_below_monthly(spark, sf01):
     worse = monthly.join(per_order, ["courier_id", "settlement_year", "settlement_month"]).where(
         "o.courier_order_sum < m.courier_order_sum")
     assert worse.count() == 0
+
+
+def test_fact_grain_sums_rows_of_one_grain(spark):
+    from sparkmart.operators.star import fact_grain
+    ts = dt.datetime(2026, 11, 1, 10, 0)
+    rows = [(1, 10, 7, ts, ts, "a", 5, D("1.00"), D("100.00")),
+            (1, 10, 7, ts, ts, "a", 5, D("2.00"), D("50.00")),
+            (2, None, None, ts, None, None, None, None, D("10.00"))]
+    df = spark.createDataFrame(rows, "order_id_dwh bigint, delivery_id_dwh bigint, courier_id_dwh bigint, "
+                               "order_ts timestamp_ntz, delivery_ts timestamp_ntz, address string, rate int, "
+                               "tip_sum decimal(14,2), sum decimal(14,2)")
+    got = {r.order_id_dwh: (r.tip_sum, r.total_sum) for r in fact_grain(df).collect()}
+    assert got == {1: (D("3.00"), D("150.00")), 2: (None, D("10.00"))}
+
+
+def test_tier_changes_skip_gaps(spark):
+    couriers = spark.createDataFrame([(7, "c7", "A")], COURIERS)
+    facts = facts_of(spark, [(7, dt.datetime(2026, 1, 5), 5, 100, 0), (7, dt.datetime(2026, 2, 5), 3, 100, 0),
+                             (7, dt.datetime(2026, 4, 5), 5, 100, 0), (None, dt.datetime(2026, 2, 5), 1, 10, 0)])
+    got = [(r.settlement_month, r.previous_tier, r.tier) for r in
+           ledger.courier_tier_changes(ledger.courier_ledger_history(facts, couriers)).collect()]
+    assert got == [(2, 4, 1)]
