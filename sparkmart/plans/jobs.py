@@ -111,7 +111,11 @@ def run_conflicting_order_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_deduplicate_staged_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.deduplicate_staged_deliveries(read_input(spark, folder, "stg_deliveries"))
+    """Clean rows per order; conflicting and invalid orders go to the warehouse's row quarantine."""
+    wh = seeded_warehouse(spark, folder, ["stg_deliveries"], "dedupe")
+    clean, set_aside = staging.split_staged_orders(wh.read("stg_deliveries"))
+    wh.append(set_aside.withColumn("run_id", F.lit(None).cast("bigint")), "row_quarantine")
+    return clean
 
 
 def run_late_staged_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from sparkmart.functions import marks as M
 from sparkmart.functions.periods import midnight_before
 from sparkmart.functions.values import too_long
 from sparkmart.operators import incremental
-from sparkmart.operators.keys import assign_keys, max_key
+from sparkmart.operators.keys import assign_keys
 from sparkmart.operators.staging import CONTENT_FIELDS
 from sparkmart.schemas import DELIVERY_FIELDS
 from sparkmart.sources import feeds
@@ -141,10 +141,11 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
     good = rows.where(F.col("_reason").isNull())
     stats = good.agg(F.count(F.lit(1)).alias("n"),
                      *([M.ts_text(F.max("order_ts")).alias("top")] if endpoint == feeds.DELIVERIES else [])).first()
-    start = max_key(wh.read(table), "id")
+    start = wh.max_key(table, "id")
     if stats.n:
         staged = assign_keys(good, ["page_id", "position"], start, "id", stats.n)
         wh.append(staged, table)
+        wh.record_key(table, "id", start + stats.n)
 
     bad_objects = rows.where(F.col("_reason").isNotNull()).select(
         "page_id", "position", F.lit(endpoint).alias("endpoint"), F.col("_reason").alias("reason"),
@@ -237,9 +238,10 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
     if count == 0:
         new.unpersist()
         return existing.limit(0)
-    start = max_key(existing, key)
+    start = wh.max_key(dim, key)
     keyed = assign_keys(new, ["first_id"], start, key, count)
     wh.append(keyed.select(F.col(id_col).alias(source_col), key, *attrs.keys()), dim)
+    wh.record_key(dim, key, start + count)
     new.unpersist()
     return wh.read(dim).where(F.col(key) > F.lit(start))
 

@@ -51,6 +51,9 @@ FEED_QUARANTINE = (
     "page_id bigint, position int, endpoint string, reason string, detail string, run_id bigint"
 )
 
+# Largest key written to a table, appended after each write that adds keys.
+KEY_MARKS = "table_name string, column_name string, max_key bigint"
+
 # Staged rows a load refused (conflicting or invalid orders), with the reason.
 ROW_QUARANTINE = "id bigint, order_id string, reason string, run_id bigint"
 

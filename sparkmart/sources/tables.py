@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from sparkmart.schemas import (
-    FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, ROW_QUARANTINE, TABLES, struct,
+    FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, ROW_QUARANTINE, TABLES, struct,
 )
 
 FACT_PARTITION = "order_month"
@@ -39,6 +39,7 @@ EXTRA_TABLES = {
     "feed_page_log": FEED_PAGE_LOG,
     "feed_quarantine": FEED_QUARANTINE,
     "row_quarantine": ROW_QUARANTINE,
+    "key_marks": KEY_MARKS,
 }
 
 
@@ -183,6 +184,27 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(f"{self.path(MART)}/version={version}")
         return version
 
+    def max_key(self, name: str, col: str) -> int:
+        """Largest value of a key column, 0 for an empty table.
+
+        The recorded high-water mark (see :meth:`record_key`) bounds the
+        search: only rows above it are read, and Parquet statistics skip
+        every row group below it, so the key column is not scanned whole.
+        A mark that fell behind (a crash after a write) is corrected here.
+        """
+        recorded = self.read("key_marks").where(
+            (F.col("table_name") == name) & (F.col("column_name") == col)).agg(F.max("max_key")).first()[0]
+        df = self.read(name)
+        if recorded is not None:
+            df = df.where(F.col(col) > F.lit(recorded))
+        top = df.agg(F.max(col)).first()[0]
+        return int(max(recorded or 0, top or 0))
+
+    def record_key(self, name: str, col: str, value: int) -> None:
+        """Remember the largest key written to ``name`` (after the rows are written)."""
+        row = self.spark.createDataFrame([(name, col, int(value))], KEY_MARKS)
+        self.append(row, "key_marks")
+
     def copy_from(self, folder: str, names: list[str]) -> "Warehouse":
         """Load tables stored as ``{folder}/{name}.parquet`` into this warehouse."""
         for name in names:
