@@ -11,7 +11,7 @@ orders, missing or over-long ids, dangling keys) run before the first write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import marks as M
@@ -123,10 +123,9 @@ def stage_pages(wh: Warehouse, endpoint: str, pages: DataFrame) -> DataFrame:
     return _stage(wh, endpoint, pages)
 
 
-def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
-    table = "stg_couriers" if endpoint == feeds.COURIERS else "stg_deliveries"
-    new_pages = _new_pages(wh, endpoint, pages).withColumn("_usable", feeds.is_usable(endpoint)).cache()
-    objects = feeds.page_objects(new_pages.where("_usable"), endpoint)
+def _parse(pages: DataFrame, endpoint: str) -> DataFrame:
+    """Objects of usable pages as staging rows, with ``_reason`` set for those to quarantine."""
+    objects = feeds.page_objects(pages, endpoint)
     if endpoint == feeds.COURIERS:
         rows = objects.select("page_id", "position", F.col("_id").alias("courier_id"), "name")
         reason = F.when(too_long(F.col("courier_id")), F.lit("too_long:_id"))
@@ -136,31 +135,57 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
             F.when(F.size("long_ids") > 0, F.concat(F.lit("too_long:"), F.array_join("long_ids", ",")))
             .when(F.size("bad_fields") > 0, F.concat(
                 F.lit("bad_value:"), F.array_join("bad_fields", ","))))
+    return rows.withColumn("_reason", reason)
+
+
+def _staging_table(endpoint: str) -> str:
+    return "stg_couriers" if endpoint == feeds.COURIERS else "stg_deliveries"
+
+
+def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: str | None = None) -> DataFrame:
+    """Stage new pages of one endpoint.
+
+    Order of writes: quarantine, then the page log with each page's reserved
+    id block, then the rows, then the key and feed marks.  A run stopped
+    after the log leaves blocks without rows; the next run finds them (they
+    lie above the recorded key mark) and stages those pages again into the
+    same ids, so no page is lost or staged twice.
+    """
+    table = _staging_table(endpoint)
+    _restage_missing_blocks(wh, endpoint)
+    new_pages = _new_pages(wh, endpoint, pages).withColumn("_usable", feeds.is_usable(endpoint)).cache()
     # Each page's JSON is parsed once; good and quarantined objects both read this.
-    rows = rows.withColumn("_reason", reason).cache()
+    rows = _parse(new_pages.where("_usable"), endpoint).cache()
     good = rows.where(F.col("_reason").isNull())
     stats = good.agg(F.count(F.lit(1)).alias("n"),
                      *([M.ts_text(F.max("order_ts")).alias("top")] if endpoint == feeds.DELIVERIES else [])).first()
     start = wh.max_key(table, "id")
+    staged = None
+    blocks = wh.spark.createDataFrame([], "page_id bigint, first_id bigint, rows bigint")
     if stats.n:
-        staged = assign_keys(good, ["page_id", "position"], start, "id", stats.n)
-        wh.append(staged, table)
-        wh.record_key(table, "id", start + stats.n)
+        # Frozen, so the log's id blocks and the written rows agree.
+        staged = assign_keys(good, ["page_id", "position"], start, "id", stats.n).checkpoint(eager=True)
+        blocks = staged.groupBy("page_id").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
 
     bad_objects = rows.where(F.col("_reason").isNotNull()).select(
         "page_id", "position", F.lit(endpoint).alias("endpoint"), F.col("_reason").alias("reason"),
         F.lit(None).cast("string").alias("detail"))
     quarantine = _quarantine_pages(new_pages, endpoint).unionByName(bad_objects)
     wh.append(quarantine.withColumn("run_id", F.lit(None).cast("bigint")), "feed_quarantine")
-    log = new_pages.select(
+    log = new_pages.join(blocks, "page_id", "left").select(
         "page_id", "endpoint",
         F.when(F.col("_usable"), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"),
-        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("bigint").alias("run_id"))
+        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("bigint").alias("run_id"),
+        "first_id", F.coalesce("rows", F.lit(0)).alias("rows"))
     wh.append(log, "feed_page_log")
     rows.unpersist()
     new_pages.unpersist()
+    if stop_after == "log":
+        return wh.read(table).limit(0)
 
-    if stats.n:
+    if staged is not None:
+        wh.append(staged, table)
+        wh.record_key(table, "id", start + stats.n)
         marks = incremental.read_marks(wh.read("wf_settings"))
         if endpoint == feeds.COURIERS:
             _save(wh, [id_mark("stg_couriers", "last_courier_id", marks.get("stg_couriers", 0) + stats.n)])
@@ -171,6 +196,29 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
     return wh.read(table).where(F.col("id") > F.lit(start))
 
 
+def _restage_missing_blocks(wh: Warehouse, endpoint: str) -> None:
+    """Stage again the logged pages whose reserved id block never reached the table."""
+    table = _staging_table(endpoint)
+    recorded = wh.read("key_marks").where(
+        (F.col("table_name") == table) & (F.col("column_name") == "id")).agg(F.max("max_key")).first()[0]
+    pending = wh.read("feed_page_log").where(
+        (F.col("endpoint") == endpoint) & (F.col("rows") > 0) & (F.col("first_id") > F.lit(recorded or 0)))
+    lowest = pending.agg(F.min("first_id")).first()[0]
+    if lowest is None:
+        return
+    present = wh.read(table).where(F.col("id") >= F.lit(lowest)).select(F.col("id").alias("first_id"))
+    missing = pending.join(present, "first_id", "left_anti").select("page_id", "first_id").cache()
+    if missing.count():
+        pages = wh.read("feed_pages").join(missing, "page_id")
+        good = _parse(pages.drop("first_id"), endpoint).where(F.col("_reason").isNull()).join(missing, "page_id")
+        in_page = Window.partitionBy("page_id").orderBy("position")
+        restaged = good.withColumn("id", (F.col("first_id") + F.row_number().over(in_page) - 1).cast("bigint"))
+        wh.append(restaged, table)
+    top = pending.agg(F.max(F.col("first_id") + F.col("rows") - 1)).first()[0]
+    wh.record_key(table, "id", int(top))
+    missing.unpersist()
+
+
 def _ts_after(wh: Warehouse, a: str, b: str) -> bool:
     return wh.spark.range(1).select(
         (F.lit(a).cast("timestamp_ntz") > F.lit(b).cast("timestamp_ntz")).alias("x")).first().x

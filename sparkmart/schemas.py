@@ -43,8 +43,11 @@ FEED_PAGES = (
     "fetched_at timestamp_ntz, body string"
 )
 
-# Record of every landed page a staging job has handled, so reruns skip it.
-FEED_PAGE_LOG = "page_id bigint, endpoint string, outcome string, reason string, run_id bigint"
+# Record of every landed page a staging job has handled, so reruns skip it, with
+# the block of staging ids reserved for its rows (first_id, rows).
+FEED_PAGE_LOG = (
+    "page_id bigint, endpoint string, outcome string, reason string, run_id bigint, first_id bigint, rows bigint"
+)
 
 # Pages and objects a staging job refused, with the reason.
 FEED_QUARANTINE = (

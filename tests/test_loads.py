@@ -141,3 +141,17 @@ def test_layer_tables(spark, sf01):
         for i, f in enumerate(schema.fields, start=1):
             assert got[(name, f.name)] == (f.dataType.simpleString(), i)
     assert len(got) == 44
+
+
+def test_staging_stopped_after_page_log_resumes_into_same_ids(spark, sf01):
+    whole = jobs.seeded_warehouse(spark, sf01, ["feed_pages", "stg_deliveries", "wf_settings"], "t-stage-whole")
+    expected = loads.stage_delivery_feed(whole)
+    cols = expected.columns
+    stopped = jobs.seeded_warehouse(spark, sf01, ["feed_pages", "stg_deliveries", "wf_settings"], "t-stage-stop")
+    start = stopped.max_key("stg_deliveries", "id")
+    loads._stage(stopped, "/deliveries", None, stop_after="log")
+    assert stopped.read("stg_deliveries").where(F.col("id") > start).count() == 0
+    loads.stage_delivery_feed(stopped)
+    loads.stage_delivery_feed(stopped)
+    got = stopped.read("stg_deliveries").where(F.col("id") > start)
+    assert sorted(rows_of_spark(got, cols), key=repr) == sorted(rows_of_spark(expected, cols), key=repr)
