@@ -178,7 +178,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the checks, used by tests.
+# DuckDB statements of what the checks return, used by tests.
 
 CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
     [f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value,

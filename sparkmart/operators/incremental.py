@@ -194,7 +194,7 @@ def resolve_dimension_keys(stg: DataFrame, orders: DataFrame, deliveries: DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by tests.
+# DuckDB statements of what the queries return, used by tests.
 
 _CURRENT = """(SELECT workflow_key, arg_max(workflow_settings, run_id) AS payload FROM wf_settings GROUP BY 1)"""
 

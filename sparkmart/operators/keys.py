@@ -79,6 +79,6 @@ def assign_keys(df: DataFrame, order_cols: list[str], start, out: str, count: in
 
 
 def max_key(df: DataFrame, col: str) -> int:
-    """Largest value of a key column, 0 for an empty table (one number reaches the driver)."""
+    """Largest value of a key column, 0 for an empty table (one number reaches the Spark driver)."""
     value = df.agg(F.max(col)).first()[0]
     return int(value or 0)

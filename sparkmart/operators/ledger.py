@@ -247,7 +247,7 @@ def ledger_reconciliation(fresh: DataFrame, mart: DataFrame, first_month) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the ledger queries return, used by tests.
+# DuckDB statements of what the ledger queries return, used by tests.
 # Bounds are filled in with str.format: {start} is the window's first timestamp.
 
 _TIER_CASE = """CASE WHEN {r} < 4 THEN {a} WHEN {r} < 4.5 THEN {b} WHEN {r} < 4.9 THEN {c}

@@ -324,7 +324,7 @@ def run_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.select(F.col("order_id").alias("order_id_source"), "order_id_dwh", "first_id")
 
 
-# Reference SQL (DuckDB) for surrogate_keys, used by tests.
+# DuckDB statement of what surrogate_keys returns, used by tests.
 SURROGATE_KEYS_SQL = """
 WITH f AS (SELECT order_id, min(id) AS first_id FROM stg_deliveries
            WHERE order_id IS NOT NULL AND length(order_id) <= 30 GROUP BY 1)

@@ -413,7 +413,7 @@ def facts_by_source(wh: Warehouse) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the loads' outputs over the tables as given, used by tests.
+# DuckDB statements of what the loads return over the tables as given, used by tests.
 
 _CUR = "(SELECT workflow_key, arg_max(workflow_settings, run_id) AS p FROM wf_settings GROUP BY 1)"
 

@@ -154,7 +154,7 @@ def quarantine_stream(wh: Warehouse, clean_path: str, quarantine_path: str, chec
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the streams' final results, used by tests.
+# DuckDB statements of the streams' final results, used by tests.
 
 QUARANTINE_SQL = """
 SELECT id, CASE WHEN order_id IS NULL THEN 'null_order_id'

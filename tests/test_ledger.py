@@ -100,7 +100,7 @@ def test_per_order_floor_pays_each_order(spark):
     ("courier_tier_changes", ledger.COURIER_TIER_CHANGES_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sql, scale):
+def test_matches_duckdb_statement(spark, name, sql, scale):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = getattr(jobs, f"run_{name}")(spark, folder)

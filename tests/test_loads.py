@@ -21,7 +21,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name, sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_loads_match_reference_sql(spark, sf01, name, sql):
+def test_loads_match_duckdb_statement(spark, sf01, name, sql):
     got = getattr(jobs, f"run_{name}")(spark, sf01)
     assert_same_rows(got, duck(sf01, sql))
 
