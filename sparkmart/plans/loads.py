@@ -262,7 +262,8 @@ def load_dim_couriers(wh: Warehouse) -> DataFrame:
     return new.select("courier_id_source", "courier_id_dwh", "name")
 
 
-def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attrs: dict | None = None) -> DataFrame:
+def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attrs: dict | None = None,
+          keys_written: list | None = None) -> DataFrame:
     """Add the batch's distinct, non-NULL ids that ``dim`` lacks; returns the new rows.
 
     ``batch`` has ``id_col`` and ``id`` (staging id).  New keys follow the
@@ -270,6 +271,8 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
     maps dimension columns to staging columns taken from that row.  The batch
     is small next to a dimension that grows with the facts, so the dimension
     is semi-joined to the batch first: the big side is scanned, not shuffled.
+    The new largest key is recorded, or added to ``keys_written`` for the
+    caller to record together with others in one append.
     """
     source_col = f"{id_col}_source"
     attrs = attrs or {}
@@ -289,7 +292,10 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
     start = wh.max_key(dim, key)
     keyed = assign_keys(new, ["first_id"], start, key, count)
     wh.append(keyed.select(F.col(id_col).alias(source_col), key, *attrs.keys()), dim)
-    wh.record_key(dim, key, start + count)
+    if keys_written is None:
+        wh.record_key(dim, key, start + count)
+    else:
+        keys_written.append((dim, key, start + count))
     new.unpersist()
     return wh.read(dim).where(F.col(key) > F.lit(start))
 
@@ -362,11 +368,18 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame, stop_a
     """
     candidates = fact_candidates(wh, batch).cache()
     check_batch(candidates)
-    _grow(wh, "dm_orders", batch.join(candidates.select("order_id"), "order_id", "left_semi")
-          .select("id", "order_id"), "order_id", "order_id_dwh")
-    _grow(wh, "dm_deliveries", batch.select("id", "delivery_id").where(F.col("delivery_id").isNotNull()),
-          "delivery_id", "delivery_id_dwh")
-    _grow(wh, "dm_couriers", courier_batch, "courier_id", "courier_id_dwh", {"name": "name"})
+    growth = [
+        ("dm_orders", batch.join(candidates.select("order_id"), "order_id", "left_semi").select("id", "order_id"),
+         "order_id", "order_id_dwh", None),
+        ("dm_deliveries", batch.select("id", "delivery_id").where(F.col("delivery_id").isNotNull()),
+         "delivery_id", "delivery_id_dwh", None),
+        ("dm_couriers", courier_batch, "courier_id", "courier_id_dwh", {"name": "name"}),
+    ]
+    keys_written: list = []
+    for args in growth:
+        _grow(wh, *args, keys_written)
+    if keys_written:
+        wh.record_keys(keys_written)
     if stop_after == "dimensions":
         candidates.unpersist()
         return candidates.limit(0)

@@ -202,8 +202,11 @@ class Warehouse:
 
     def record_key(self, name: str, col: str, value: int) -> None:
         """Remember the largest key written to ``name`` (after the rows are written)."""
-        row = self.spark.createDataFrame([(name, col, int(value))], KEY_MARKS)
-        self.append(row, "key_marks")
+        self.record_keys([(name, col, value)])
+
+    def record_keys(self, marks: list[tuple[str, str, int]]) -> None:
+        rows = self.spark.createDataFrame([(n, c, int(v)) for n, c, v in marks], KEY_MARKS)
+        self.append(rows, "key_marks")
 
     def copy_from(self, folder: str, names: list[str]) -> "Warehouse":
         """Load tables stored as ``{folder}/{name}.parquet`` into this warehouse."""
