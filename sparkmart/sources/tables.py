@@ -106,6 +106,7 @@ class Warehouse:
         empty = self.spark.createDataFrame([], struct(table_ddl(name)))
         if name == MART:
             empty.write.parquet(f"{self.path(name)}/version=1")
+            self.record_key(MART, "version", 1)
         elif name == "fct_deliveries":
             # An empty partitioned write leaves no folder behind, so the table
             # starts with one empty file in the NULL-month partition.
@@ -142,13 +143,25 @@ class Warehouse:
         return df if with_partition else df.drop(FACT_PARTITION)
 
     def mart_version(self) -> int:
-        """Number of the newest mart snapshot in the root (0 when there is none)."""
-        try:
-            files = self.spark.read.parquet(self.path(MART)).inputFiles()
-        except AnalysisException:
-            return 0
-        found = [int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))]
-        return max(found, default=0)
+        """Number of the newest mart snapshot in the root (0 when there is none).
+
+        Each write records its number in ``key_marks``; from there only the
+        next folders are probed (a write may have landed after its mark was
+        missed), so the lookup does not list every file of every snapshot.
+        """
+        recorded = self.read("key_marks").where(
+            (F.col("table_name") == MART) & (F.col("column_name") == "version")).agg(F.max("max_key")).first()[0]
+        if recorded is None:
+            try:
+                files = self.spark.read.parquet(self.path(MART)).inputFiles()
+            except AnalysisException:
+                return 0
+            found = [int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))]
+            return max(found, default=0)
+        version = int(recorded)
+        while _has_files(self.spark, f"{self.path(MART)}/version={version + 1}"):
+            version += 1
+        return version
 
     def mart(self) -> DataFrame:
         version = self.mart_version()
@@ -182,6 +195,7 @@ class Warehouse:
         version = self.mart_version() + 1
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         out.write.mode("errorifexists").parquet(f"{self.path(MART)}/version={version}")
+        self.record_key(MART, "version", version)
         return version
 
     def max_key(self, name: str, col: str) -> int:
