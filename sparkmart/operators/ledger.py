@@ -158,6 +158,28 @@ def courier_tier_changes(ledger: DataFrame) -> DataFrame:
         (F.col("tier") - F.col("previous_tier")).alias("change"), "orders_count")
 
 
+def courier_monthly_activity(facts: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Per courier and month: orders, days with an order, and share of the month's orders.
+
+    Facts are aggregated per courier-month first (map-side combined); the
+    month totals are a second, tiny aggregate joined onto that result, so no
+    task ever holds one courier's orders.  Unknown couriers are pooled under
+    a NULL key; facts without an order time are left out.
+    """
+    dated = facts.where(F.col("order_ts").isNotNull()).select(
+        F.col("courier_id_dwh").alias("courier_id"), F.year("order_ts").alias("settlement_year"),
+        F.month("order_ts").alias("settlement_month"), F.to_date("order_ts").alias("day"))
+    per_courier = dated.groupBy("courier_id", "settlement_year", "settlement_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("day").alias("active_days"))
+    per_month = per_courier.groupBy("settlement_year", "settlement_month").agg(
+        F.sum("orders").alias("_month_orders"))
+    joined = attach_courier_name(per_courier.join(per_month, ["settlement_year", "settlement_month"]), couriers)
+    return joined.select(
+        "courier_id", "courier_name", "settlement_year", "settlement_month", "orders",
+        F.col("active_days").cast("bigint").alias("active_days"),
+        (F.col("orders") / F.col("_month_orders")).alias("share_of_month"))
+
+
 def mart_rule_audit(mart: DataFrame) -> DataFrame:
     """Stored mart rows whose fee, payout or reward disagree with their own totals."""
     total, count, rate_avg, tips = (F.col("orders_total_sum"), F.col("orders_count"),
@@ -411,3 +433,16 @@ SELECT courier_id, courier_name, settlement_year, settlement_month, previous_tie
        tier - previous_tier AS change, orders_count
 FROM p WHERE settlement_year * 12 + settlement_month - previous_period = 1 AND tier <> previous_tier
 """
+
+COURIER_MONTHLY_ACTIVITY_SQL = """
+WITH c AS (
+  SELECT courier_id_dwh AS courier_id, CAST(year(order_ts) AS INTEGER) AS settlement_year,
+         CAST(month(order_ts) AS INTEGER) AS settlement_month, CAST(count(*) AS BIGINT) AS orders,
+         CAST(count(DISTINCT CAST(order_ts AS DATE)) AS BIGINT) AS active_days
+  FROM fct_deliveries WHERE order_ts IS NOT NULL GROUP BY 1, 2, 3),
+m AS (SELECT settlement_year, settlement_month, sum(orders) AS n FROM c GROUP BY 1, 2)
+SELECT c.courier_id, d.name AS courier_name, c.settlement_year, c.settlement_month, c.orders, c.active_days,
+       CAST(c.orders AS DOUBLE) / m.n AS share_of_month
+FROM c JOIN m USING (settlement_year, settlement_month)
+LEFT JOIN dm_couriers d ON d.courier_id_dwh = c.courier_id
+"""

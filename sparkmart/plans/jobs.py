@@ -58,6 +58,11 @@ def run_courier_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.courier_tier_changes(run_courier_ledger_history(spark, folder))
 
 
+def run_courier_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    facts, couriers = _facts_and_couriers(spark, folder)
+    return ledger.courier_monthly_activity(facts, couriers)
+
+
 def run_mart_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.mart_rule_audit(read_input(spark, folder, "dm_courier_ledger"))
 

@@ -98,6 +98,7 @@ def test_per_order_floor_pays_each_order(spark):
     ("mart_duplicate_periods", ledger.MART_DUPLICATE_PERIODS_SQL),
     ("ledger_reconciliation", ledger.LEDGER_RECONCILIATION_SQL),
     ("courier_tier_changes", ledger.COURIER_TIER_CHANGES_SQL),
+    ("courier_monthly_activity", ledger.COURIER_MONTHLY_ACTIVITY_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_duckdb_statement(spark, name, sql, scale):
