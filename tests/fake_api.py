@@ -20,3 +20,18 @@ def fetch(url, params, headers):
         lo, hi = params["from"], params["to"]
         rows = sorted((r for r in DELIVERIES if lo <= r["order_ts"][:19] <= hi), key=lambda r: r["order_ts"])
     return 200, json.dumps(rows[offset:offset + limit])
+
+
+def fetch_ending_400(url, params, headers):
+    """Like fetch, but answers 400 instead of an empty page past the last row."""
+    status, body = fetch(url, params, headers)
+    if body == "[]":
+        return 400, json.dumps({"message": "offset is out of range"})
+    return status, body
+
+
+def fetch_failing(url, params, headers):
+    """A server error on the second page of every request."""
+    if int(params["offset"]) > 0:
+        return 500, json.dumps({"message": "Internal Server Error"})
+    return fetch(url, params, headers)

@@ -38,3 +38,48 @@ def test_deliveries_read_by_time_slices(spark):
     objs = feeds.page_objects(pages, feeds.DELIVERIES).select("order_id").distinct().collect()
     assert sorted(r.order_id for r in objs) == sorted(d["order_id"] for d in fake_api.DELIVERIES)
     assert pages.where(F.col("http_status") != 200).count() == 0
+
+
+class EndsWith400(FeedDataSource):
+    @classmethod
+    def name(cls):
+        return "fake_feed_400"
+
+    def reader(self, schema):
+        return FeedReader(self.options, fetch=fake_api.fetch_ending_400)
+
+
+class Failing(FeedDataSource):
+    @classmethod
+    def name(cls):
+        return "fake_feed_500"
+
+    def reader(self, schema):
+        return FeedReader(self.options, fetch=fake_api.fetch_failing)
+
+
+def test_status_400_ends_a_request_only_when_allowed(spark):
+    spark.dataSource.register(EndsWith400)
+    reader = (spark.read.format("fake_feed_400").option("url", "http://api").option("endpoint", "/deliveries")
+              .option("start", "2026-12-01 00:00:00").option("end", "2026-12-01 23:59:59").option("slices", 2))
+    pages = reader.option("empty_on_400", "true").load()
+    objs = feeds.page_objects(pages, feeds.DELIVERIES).select("order_id").distinct().count()
+    assert objs == len(fake_api.DELIVERIES)
+    assert pages.where("http_status = 400").count() == 2
+    try:
+        reader.option("empty_on_400", "false").load().count()
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+
+
+def test_server_error_fails_the_read(spark):
+    spark.dataSource.register(Failing)
+    reader = spark.read.format("fake_feed_500").option("url", "http://api").option("endpoint", "/couriers")
+    try:
+        reader.option("slices", 2).load().count()
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
