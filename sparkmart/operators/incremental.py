@@ -85,6 +85,13 @@ def read_marks(settings: DataFrame) -> dict:
     return {k: v for k, v in out.items() if v is not None}
 
 
+def read_state(settings: DataFrame) -> tuple[dict, int]:
+    """Current payload text per workflow key and the largest run id, in one small job."""
+    rows = current_payloads(settings).collect()
+    payloads = {r.workflow_key: r.workflow_settings for r in rows}
+    return payloads, max((int(r.run_id) for r in rows), default=0)
+
+
 def read_mark(settings: DataFrame, key: str, default=None):
     """The current mark of one key as text (timestamps) or int; ``default`` when none is saved."""
     return read_marks(settings.where(F.col("workflow_key") == key)).get(key, default)
@@ -127,13 +134,6 @@ def encode_marks(marks: DataFrame) -> DataFrame:
     )
 
 
-def changed_settings(settings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Updates whose key is new or whose payload differs from the current one."""
-    cur = current_payloads(settings).select("workflow_key", F.col("workflow_settings").alias("_cur"))
-    return updates.join(cur, "workflow_key", "left").where(
-        ~F.col("workflow_settings").eqNullSafe(F.col("_cur"))).select("workflow_key", "workflow_settings")
-
-
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key is not updated, plus all updates (one row per key)."""
     return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
@@ -143,12 +143,6 @@ def settings_state(settings: DataFrame) -> DataFrame:
     return current_payloads(settings).select("workflow_key", "workflow_settings")
 
 
-def with_run_ids(rows: DataFrame, settings: DataFrame, count: int) -> DataFrame:
-    """Give new checkpoint rows run ids above every existing one (at most one row per key)."""
-    from sparkmart.operators.keys import assign_keys, max_key
-    return assign_keys(rows, ["workflow_key"], max_key(settings, "run_id"), "run_id", count)
-
-
 def checkpoint_drift(settings: DataFrame, stg: DataFrame, stg_couriers: DataFrame, orders: DataFrame,
                      deliveries: DataFrame, couriers: DataFrame, facts: DataFrame) -> DataFrame:
     """Saved marks compared with what their tables say was loaded."""

@@ -48,7 +48,7 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     usable = F.col("order_id").isNotNull() & ~too_long(F.col("order_id"))
     batch = reached.where(usable)
     couriers = wh.read("stg_couriers")
-    written = loads.load_facts(wh, batch, couriers)
+    written, written_top = loads.load_facts(wh, batch, couriers)
     set_aside = reached.where(~usable).select(
         "id", "order_id",
         F.when(F.col("order_id").isNull(), F.lit("null_order_id")).otherwise(F.lit("long_order_id")).alias("reason"),
@@ -58,7 +58,6 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     top = reached.agg(F.max("id").alias("id")).first()
     reached.unpersist()
     courier_top = couriers.agg(F.max("id")).first()[0]
-    written_top = loads._max_ts_text(written, "order_ts")
     saved = marks.get("dds_fct_deliveries")
     fact_mark = written_top if saved is None or (
         written_top is not None and loads._ts_after(wh, written_top, saved)) else None
@@ -77,12 +76,12 @@ def initial_dds_load(wh: Warehouse, as_of, lookback_days: int = loads.STAR_LOOKB
     reach = midnight_before(as_of, lookback_days)
     batch = incremental.since(wh.read("stg_deliveries"), "order_ts", reach).checkpoint(eager=True)
     couriers = wh.read("stg_couriers")
-    written = loads.load_facts(wh, batch, couriers)
+    written, written_top = loads.load_facts(wh, batch, couriers)
     loads._save(wh, [
         loads.ts_mark("dds_dm_orders", loads._max_ts_text(batch, "order_ts")),
         loads.ts_mark("dds_dm_deliveries", loads._max_ts_text(batch, "delivery_ts")),
         loads.id_mark("dds_dm_couriers", "last_load_id", couriers.agg(F.max("id")).first()[0]),
-        loads.ts_mark("dds_fct_deliveries", loads._max_ts_text(written, "order_ts")),
+        loads.ts_mark("dds_fct_deliveries", written_top),
     ])
     return loads.facts_by_source(wh)
 

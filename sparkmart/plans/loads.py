@@ -46,18 +46,23 @@ def create_layers(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, "table_name string, column_name string, data_type string, ordinal int")
 
 
-def save_marks(wh: Warehouse, updates: DataFrame) -> int:
-    """Append ``(workflow_key, workflow_settings)`` rows that change the current state.
+def save_marks(wh: Warehouse, updates) -> int:
+    """Append the ``(workflow_key, workflow_settings)`` updates that change the current state.
 
-    Returns the number of rows appended; unchanged marks add nothing.
+    ``updates`` is a list of pairs or a DataFrame of them; either way it holds
+    at most one row per workflow key, as does the current state, so both are
+    compared on the Spark driver.  New rows get run ids above every existing
+    one.  Returns the number of rows appended; unchanged marks add nothing.
     """
-    settings = wh.read("wf_settings")
-    changed = incremental.changed_settings(settings, updates).cache()
-    n = changed.count()
-    if n:
-        wh.append(incremental.with_run_ids(changed, settings, n), "wf_settings")
-    changed.unpersist()
-    return n
+    if isinstance(updates, DataFrame):
+        updates = [(r.workflow_key, r.workflow_settings) for r in updates.collect()]
+    current, top = incremental.read_state(wh.read("wf_settings"))
+    changed = sorted((k, v) for k, v in dict(updates).items() if current.get(k) != v)
+    if changed:
+        rows = [(top + n, k, v) for n, (k, v) in enumerate(changed, start=1)]
+        wh.append(wh.spark.createDataFrame(rows, "run_id bigint, workflow_key string, workflow_settings string"),
+                  "wf_settings")
+    return len(changed)
 
 
 def ts_mark(key: str, value: str | None) -> tuple[str, str] | None:
@@ -72,7 +77,7 @@ def _save(wh: Warehouse, pairs) -> int:
     pairs = [p for p in pairs if p is not None]
     if not pairs:
         return 0
-    return save_marks(wh, wh.spark.createDataFrame(pairs, "workflow_key string, workflow_settings string"))
+    return save_marks(wh, pairs)
 
 
 def _max_ts_text(df: DataFrame, col: str) -> str | None:
@@ -85,12 +90,18 @@ def _fail_if_any(df: DataFrame, message: str) -> None:
         raise LoadError(f"{message}: {[tuple(r) for r in bad]}")
 
 
-def _fail_on_counts(df: DataFrame, rules: dict) -> None:
-    """Count every rule's offending rows in one pass; raise naming the rules broken."""
-    counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, cond in enumerate(rules.values())]).first()
+def _fail_on_counts(df: DataFrame, rules: dict, **extra):
+    """Count every rule's offending rows in one pass; raise naming the rules broken.
+
+    ``extra`` aggregates ride along in the same pass; the first one's value is returned.
+    """
+    aggs = [F.count_if(cond).alias(f"r{i}") for i, cond in enumerate(rules.values())]
+    aggs += [expr.alias(name) for name, expr in extra.items()]
+    counts = df.agg(*aggs).first()
     broken = [f"{name} ({counts[i]})" for i, name in enumerate(rules) if counts[i]]
     if broken:
         raise LoadError("batch rejected: " + ", ".join(broken))
+    return counts[len(rules)] if extra else None
 
 
 # -- staging landed pages --------------------------------------------------------------
@@ -263,7 +274,7 @@ def load_dim_couriers(wh: Warehouse) -> DataFrame:
 
 
 def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attrs: dict | None = None,
-          keys_written: list | None = None) -> DataFrame:
+          keys_written: list | None = None, recorded: dict | None = None) -> DataFrame:
     """Add the batch's distinct, non-NULL ids that ``dim`` lacks; returns the new rows.
 
     ``batch`` has ``id_col`` and ``id`` (staging id).  New keys follow the
@@ -289,7 +300,7 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
     if count == 0:
         new.unpersist()
         return existing.limit(0)
-    start = wh.max_key(dim, key)
+    start = wh.max_key(dim, key, recorded)
     keyed = assign_keys(new, ["first_id"], start, key, count)
     wh.append(keyed.select(F.col(id_col).alias(source_col), key, *attrs.keys()), dim)
     if keys_written is None:
@@ -347,24 +358,30 @@ def resolve_facts(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     )
 
 
-def check_facts(facts: DataFrame) -> None:
-    """Unique, non-NULL order keys and resolvable delivery keys before the facts are written."""
+def check_facts(facts: DataFrame) -> str | None:
+    """Unique, non-NULL order keys and resolvable delivery keys before the facts are written.
+
+    Returns the largest order time among the facts (the next fact mark).
+    """
     per_key = facts.groupBy("order_id_dwh").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.max("order_ts").alias("latest"),
         F.max(F.col("delivery_id_dwh").isNull() & F.col("delivery_id_source").isNotNull()).alias("lost"))
-    _fail_on_counts(per_key, {
+    return _fail_on_counts(per_key, {
         "order without a key": F.col("order_id_dwh").isNull(),
         "delivery without a key": F.col("lost"),
         "order key repeated": F.col("n") > 1,
-    })
+    }, latest=M.ts_text(F.max("latest")))
 
 
-def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame, stop_after: str | None = None) -> DataFrame:
+def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
+               stop_after: str | None = None) -> tuple[DataFrame, str | None]:
     """Grow the three dimensions from one batch, then append one fact per new order.
 
     Returns the appended facts by source ids (a checkpointed snapshot, so it
-    stays valid after the tables change).  ``stop_after`` ('dimensions' or
-    'facts') ends the run early without saving marks, as a stopped job would.
+    stays valid after the tables change) and their largest order time (the
+    next fact mark; None when nothing was appended).  ``stop_after``
+    ('dimensions' or 'facts') ends the run early without saving marks, as a
+    stopped job would.
     """
     candidates = fact_candidates(wh, batch).cache()
     check_batch(candidates)
@@ -376,21 +393,22 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame, stop_a
         ("dm_couriers", courier_batch, "courier_id", "courier_id_dwh", {"name": "name"}),
     ]
     keys_written: list = []
+    recorded = wh.recorded_keys()
     for args in growth:
-        _grow(wh, *args, keys_written)
+        _grow(wh, *args, keys_written, recorded)
     if keys_written:
         wh.record_keys(keys_written)
     if stop_after == "dimensions":
         candidates.unpersist()
-        return candidates.limit(0)
+        return candidates.limit(0), None
     # A frozen copy: the result must not be recomputed after the facts change.
     facts = resolve_facts(wh, candidates).checkpoint(eager=True)
     candidates.unpersist()
-    check_facts(facts)
+    latest = check_facts(facts)
     wh.append(facts, "fct_deliveries")
     return facts.select(
         "order_id_source", "delivery_id_source", "courier_id_source", "order_ts", "delivery_ts", "address",
-        "rate", "tip_sum", "total_sum")
+        "rate", "tip_sum", "total_sum"), latest
 
 
 def load_fact_deliveries(wh: Warehouse, as_of, stop_after: str | None = None, until: str | None = None) -> DataFrame:
@@ -405,9 +423,9 @@ def load_fact_deliveries(wh: Warehouse, as_of, stop_after: str | None = None, un
         batch = batch.where(F.col("order_ts") < F.lit(until).cast("timestamp_ntz"))
     courier_mark = marks.get("dds_dm_couriers", 0)
     courier_batch = incremental.since(wh.read("stg_couriers"), "id", courier_mark)
-    written = load_facts(wh, batch, courier_batch, stop_after)
+    written, latest = load_facts(wh, batch, courier_batch, stop_after)
     if stop_after is None:
-        _save(wh, [ts_mark("dds_fct_deliveries", _max_ts_text(written, "order_ts"))])
+        _save(wh, [ts_mark("dds_fct_deliveries", latest)])
     return written
 
 

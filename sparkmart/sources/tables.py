@@ -198,7 +198,12 @@ class Warehouse:
         self.record_key(MART, "version", version)
         return version
 
-    def max_key(self, name: str, col: str) -> int:
+    def recorded_keys(self) -> dict:
+        """Every recorded key high-water mark, ``{(table, column): max}`` (one row per table and column)."""
+        rows = self.read("key_marks").groupBy("table_name", "column_name").agg(F.max("max_key").alias("m")).collect()
+        return {(r.table_name, r.column_name): int(r.m) for r in rows if r.m is not None}
+
+    def max_key(self, name: str, col: str, recorded: dict | None = None) -> int:
         """Largest value of a key column, 0 for an empty table.
 
         The recorded high-water mark (see :meth:`record_key`) bounds the
@@ -206,8 +211,9 @@ class Warehouse:
         every row group below it, so the key column is not scanned whole.
         A mark that fell behind (a crash after a write) is corrected here.
         """
-        recorded = self.read("key_marks").where(
-            (F.col("table_name") == name) & (F.col("column_name") == col)).agg(F.max("max_key")).first()[0]
+        if recorded is None:
+            recorded = self.recorded_keys()
+        recorded = recorded.get((name, col))
         df = self.read(name)
         if recorded is not None:
             df = df.where(F.col(col) > F.lit(recorded))

@@ -155,3 +155,11 @@ def test_staging_stopped_after_page_log_resumes_into_same_ids(spark, sf01):
     loads.stage_delivery_feed(stopped)
     got = stopped.read("stg_deliveries").where(F.col("id") > start)
     assert sorted(rows_of_spark(got, cols), key=repr) == sorted(rows_of_spark(expected, cols), key=repr)
+
+
+def test_upsert_replaces_known_keys_and_adds_new_ones(spark):
+    from sparkmart.operators.incremental import upsert
+    target = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
+    updates = spark.createDataFrame([("b", "20"), ("c", "30")], "k string, v string")
+    got = sorted(tuple(r) for r in upsert(target, updates, ["k"]).collect())
+    assert got == [("a", "1"), ("b", "20"), ("c", "30")]
