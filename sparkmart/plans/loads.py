@@ -314,8 +314,8 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
 # -- facts ----------------------------------------------------------------------------------
 
 def fact_candidates(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Distinct contents of the batch's orders that have no fact yet."""
-    contents = batch.select(*DELIVERY_FIELDS).dropDuplicates()
+    """Distinct contents of the batch's orders that have no fact yet, with each one's smallest staging id."""
+    contents = batch.groupBy(*DELIVERY_FIELDS).agg(F.min("id").alias("first_id"))
     order_ids = contents.select("order_id").distinct()
     known = wh.read("dm_orders").select(F.col("order_id_source").alias("order_id"), "order_id_dwh").join(
         order_ids, "order_id", "left_semi")
@@ -386,7 +386,7 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
     candidates = fact_candidates(wh, batch).cache()
     check_batch(candidates)
     growth = [
-        ("dm_orders", batch.join(candidates.select("order_id"), "order_id", "left_semi").select("id", "order_id"),
+        ("dm_orders", candidates.select(F.col("first_id").alias("id"), "order_id"),
          "order_id", "order_id_dwh", None),
         ("dm_deliveries", batch.select("id", "delivery_id").where(F.col("delivery_id").isNotNull()),
          "delivery_id", "delivery_id_dwh", None),
