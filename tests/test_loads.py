@@ -163,3 +163,13 @@ def test_upsert_replaces_known_keys_and_adds_new_ones(spark):
     updates = spark.createDataFrame([("b", "20"), ("c", "30")], "k string, v string")
     got = sorted(tuple(r) for r in upsert(target, updates, ["k"]).collect())
     assert got == [("a", "1"), ("b", "20"), ("c", "30")]
+
+
+def test_conflicting_orders_reject_the_daily_load_before_star_writes(spark, odd):
+    wh = jobs.seeded_warehouse(spark, odd, jobs.ALL_TABLES, "t-odd-daily")
+    sizes = {t: wh.read(t).count() for t in ["dm_orders", "dm_deliveries", "dm_couriers", "fct_deliveries"]}
+    marks = wh.read("wf_settings").where("workflow_key LIKE 'dds%'").count()
+    with pytest.raises(loads.LoadError, match="conflicting"):
+        daily.warehouse_load(wh, "2026-12-05", jobs.FIRST_LOAD_REACH)
+    assert {t: wh.read(t).count() for t in sizes} == sizes
+    assert wh.read("wf_settings").where("workflow_key LIKE 'dds%'").count() == marks
