@@ -19,6 +19,7 @@ from sparkmart.functions.values import too_long
 from sparkmart.operators import incremental
 from sparkmart.plans import loads
 from sparkmart.plans.mart import refresh_ledger
+from sparkmart.schemas import DELIVERY_FIELDS
 from sparkmart.sources.tables import Warehouse
 
 
@@ -29,23 +30,33 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     ``reach`` is the earliest order time the star schema covers (exclusive).
     ``pages`` restricts staging to some landed pages (default: all new ones).
     Staged rows with a NULL or over-long order id cannot become facts; they
-    are set aside in ``row_quarantine``.  Conflicting rows for one order
-    reject the run before any write.
+    are set aside in ``row_quarantine``.  Conflicting rows for one order,
+    counting the rows the new pages would stage, reject the run before any
+    write.
     """
     loads.create_layers(wh)
-    loads.stage_courier_feed(wh, pages)
-    loads.stage_delivery_feed(wh, pages)
-
     marks = incremental.read_marks(wh.read("wf_settings"))
     staged_mark = marks.get(loads.STAGED_ID_MARK)
-    stg = wh.read("stg_deliveries")
-    reached = stg.where(F.col("order_ts") > F.lit(reach).cast("timestamp_ntz"))
-    if staged_mark is not None:
-        reached = reached.where(F.col("id") > F.lit(staged_mark))
+    usable = F.col("order_id").isNotNull() & ~too_long(F.col("order_id"))
+
+    def in_reach(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("order_ts") > F.lit(reach).cast("timestamp_ntz"))
+        return rows if staged_mark is None else rows.where(F.col("id").isNull() | (F.col("id") > F.lit(staged_mark)))
+
+    # Reject conflicting orders before any write, staging included: check the
+    # staged rows together with those the new pages would add.
+    probe = in_reach(wh.read("stg_deliveries").select("id", *DELIVERY_FIELDS)
+                     .unionByName(loads.pending_deliveries(wh, pages))).where(usable)
+    candidates = loads.fact_candidates(wh, probe).cache()
+    loads.check_batch(candidates)
+    candidates.unpersist()
+
+    loads.stage_courier_feed(wh, pages)
+    loads.stage_delivery_feed(wh, pages)
+    reached = in_reach(wh.read("stg_deliveries"))
     # Staging does not change during the load, so a lost cached block is
     # recomputed to the same rows.
     reached = reached.cache()
-    usable = F.col("order_id").isNotNull() & ~too_long(F.col("order_id"))
     batch = reached.where(usable)
     couriers = wh.read("stg_couriers")
     written, written_top = loads.load_facts(wh, batch, couriers)

@@ -207,6 +207,14 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: st
     return wh.read(table).where(F.col("id") > F.lit(start))
 
 
+def pending_deliveries(wh: Warehouse, pages: DataFrame | None = None) -> DataFrame:
+    """The delivery rows staging would add from new pages, without writing anything (ids NULL)."""
+    new_pages = _new_pages(wh, feeds.DELIVERIES, pages)
+    good = _parse(new_pages.where(feeds.is_usable(feeds.DELIVERIES)), feeds.DELIVERIES).where(
+        F.col("_reason").isNull())
+    return good.select(F.lit(None).cast("bigint").alias("id"), *DELIVERY_FIELDS)
+
+
 def _restage_missing_blocks(wh: Warehouse, endpoint: str) -> None:
     """Stage again the logged pages whose reserved id block never reached the table."""
     table = _staging_table(endpoint)

@@ -165,9 +165,10 @@ def test_upsert_replaces_known_keys_and_adds_new_ones(spark):
     assert got == [("a", "1"), ("b", "20"), ("c", "30")]
 
 
-def test_conflicting_orders_reject_the_daily_load_before_star_writes(spark, odd):
+def test_conflicting_orders_reject_the_daily_load_before_any_write(spark, odd):
     wh = jobs.seeded_warehouse(spark, odd, jobs.ALL_TABLES, "t-odd-daily")
-    sizes = {t: wh.read(t).count() for t in ["dm_orders", "dm_deliveries", "dm_couriers", "fct_deliveries"]}
+    sizes = {t: wh.read(t).count() for t in ["dm_orders", "dm_deliveries", "dm_couriers", "fct_deliveries",
+                                             "stg_deliveries", "stg_couriers"]}
     marks = wh.read("wf_settings").where("workflow_key LIKE 'dds%'").count()
     with pytest.raises(loads.LoadError, match="conflicting"):
         daily.warehouse_load(wh, "2026-12-05", jobs.FIRST_LOAD_REACH)
