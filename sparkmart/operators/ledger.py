@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.payout import (
-    TIERS, cents, dec, monthly_payout, per_order_payout_sum, processing_fee, reward, tier,
+    TIERS, cents, monthly_payout, per_order_payout_sum, processing_fee, reward, tier,
     tier_minimum, tier_share,
 )
 from sparkmart.functions.periods import month_start, period_index, trailing_months, with_period

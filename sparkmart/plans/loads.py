@@ -19,7 +19,6 @@ from sparkmart.functions.periods import midnight_before
 from sparkmart.functions.values import too_long
 from sparkmart.operators import incremental
 from sparkmart.operators.keys import assign_keys
-from sparkmart.operators.staging import CONTENT_FIELDS
 from sparkmart.schemas import DELIVERY_FIELDS
 from sparkmart.sources import feeds
 from sparkmart.sources.tables import LAYER_TABLES, Warehouse

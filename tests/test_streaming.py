@@ -1,5 +1,3 @@
-import os
-
 from pyspark.sql import functions as F
 
 from sparkmart.operators.ledger import COURIER_LEDGER_HISTORY_SQL, LEDGER_COLUMNS
