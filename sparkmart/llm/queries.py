@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm import mixing, sharding
+from sparkmart.llm import contamination, language, mixing, near_duplicates, quality, sharding
 
 SHARDS = 8
 
@@ -25,3 +25,46 @@ def run_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), "doc_id", "text", SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint over three-word shingles and the group of near-duplicates it is in."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), "doc_id", "text")
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def run_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in passages of benchmark items, by windows of 13 words."""
+    found = contamination.find_passages(_table(spark, folder, "documents"), "doc_id", "text",
+                                        _table(spark, folder, "benchmark"), "item_id", "text")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def run_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    model = language.fit(docs, "doc_id", "text", "lang", F.coalesce(part, F.lit(0)) != 1)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    return language.identify(docs, "doc_id", "text", model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel | None:
+    """The quality model of the corpus, learned from four fifths of the labels."""
+    return quality.fit(docs, "doc_id", "text", labels, "quality", ~_fifth(F.col("doc_id")))
+
+
+def _fifth(doc_id: Column) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, and whether it is good enough to keep."""
+    docs = _table(spark, folder, "documents")
+    model = quality_model(docs, _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", _fifth(F.col("doc_id")).alias("held_out"),
+                         quality.score_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
