@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm import contamination, language, mixing, near_duplicates, quality, sharding
+from sparkmart.llm import contamination, extraction, language, mixing, near_duplicates, quality, sharding, warc
+from sparkmart.session import new_work_folder
 
 SHARDS = 8
+# The pages come without a crawl time; their archives carry this one.
+CRAWLED = "2026-01-01 00:00:00"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +71,16 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", _fifth(F.col("doc_id")).alias("held_out"),
                          quality.score_column(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
+
+
+def run_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extraction.extract_text(_table(spark, folder, "pages"), "page_id", "url", "html")
+
+
+def run_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages into WARC archives and lists what these hold, read back in order of URL and time."""
+    archives = f"{new_work_folder(spark, 'archives')}/warc"
+    warc.write_archives(_table(spark, folder, "pages"), archives, "page_id", "url", "html", F.lit(CRAWLED).cast("timestamp"))
+    return warc.merged_index(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range", "place")

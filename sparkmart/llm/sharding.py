@@ -31,7 +31,15 @@ def _numbers(values) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
-def _range_of(cuts: list[tuple[int, int]]) -> Column:
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def _row_hash(doc_id: Column) -> Column:
+    return F.xxhash64(doc_id, F.lit(0))
+
+
+def _range_of(cuts: list[tuple[int, int]], text_hash: Column, row_hash: Column) -> Column:
     """How many of the sorted ``cuts`` are at or below a row's key: a binary search inside one expression."""
     if not cuts:
         return F.lit(0)
@@ -40,13 +48,17 @@ def _range_of(cuts: list[tuple[int, int]]) -> Column:
     def step(at: Column, width: Column) -> Column:
         probe = F.least(at + width, F.lit(len(cuts)))
         text, row = F.element_at(texts, probe), F.element_at(rows, probe)
-        below = (text < F.col("text_hash")) | ((text == F.col("text_hash")) & (row <= F.col("row_hash")))
+        below = (text < text_hash) | ((text == text_hash) & (row <= row_hash))
         return F.when((at + width <= len(cuts)) & below, at + width).otherwise(at)
 
     widths = [1 << i for i in reversed(range(len(cuts).bit_length()))]
     return F.aggregate(F.array(*[F.lit(w) for w in widths]), F.lit(0), step)
 
 
+def _keys() -> tuple[Column, Column]:
+    return F.col("text_hash"), F.col("row_hash")
+
+
 def _quantile_cuts(sample: list[tuple[int, int, float]], step: float) -> list[tuple[int, int]]:
     """Keys that cut the weighted sample into pieces of about ``step`` bytes."""
     by_text = Counter()
@@ -76,31 +88,25 @@ def _splitters(keyed: DataFrame, shards: int) -> tuple[list[tuple[int, int]], li
         # that is sure to be drawn counts with its own size, others equally.
         unit = sum(r["bytes"] for r in full) / (ranges * SAMPLES_PER_RANGE)
         in_full = F.array_contains(_numbers(r["range"] for r in full), F.col("range").cast("bigint"))
-        drawn = keyed.withColumn("range", _range_of(cuts)).filter(in_full & (
+        drawn = keyed.withColumn("range", _range_of(cuts, *_keys())).filter(in_full & (
             F.pmod(F.xxhash64("row_hash", F.lit(len(cuts))), F.lit(1 << 30)) < F.col("size") / F.lit(unit) * (1 << 30)))
         sample = [(r[0], r[1], max(float(r[2]), unit)) for r in drawn.select("text_hash", "row_hash", "size").collect()]
         more = set(_quantile_cuts(sample, step)) - set(cuts)
         if not more:
             break
         cuts = sorted({*cuts, *more})
-        counted = keyed.groupBy(_range_of(cuts).alias("range")).agg(
+        counted = keyed.groupBy(_range_of(cuts, *_keys()).alias("range")).agg(
             F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes")).collect()
     return cuts, sorted(counted, key=lambda r: r["range"])
 
 
-def shard_by_bytes(docs: DataFrame, id_col: str, text_col: str, shards: int) -> DataFrame:
-    """Puts every row of ``docs`` into one of ``shards`` shards of nearly equal size.
-
-    Columns: doc_id, text_hash, size (UTF-8 bytes of the text plus one, 1 for a
-    null text), text_crc32, shard, and slot, which numbers a shard's rows from
-    0 without gaps.  Repeated rows each get a slot.  Sizes differ by less than
-    a range, or by one document where documents are larger than that.
-    """
+def _plan(docs: DataFrame, id_col: str, text_col: str, shards: int) -> tuple[DataFrame, list, Column, Column]:
+    """The documents' keys, the cuts, and constant arrays of each range's shard and first slot."""
     shared_dir(docs.sparkSession)
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     keyed = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"),
-        F.xxhash64(F.col(id_col), F.lit(0)).alias("row_hash"), (F.octet_length(data) + 1).cast("bigint").alias("size"),
+        F.col(id_col).alias("doc_id"), _text_hash(F.col(text_col)).alias("text_hash"),
+        _row_hash(F.col(id_col)).alias("row_hash"), (F.octet_length(data) + 1).cast("bigint").alias("size"),
         F.crc32(data).alias("text_crc32")).checkpoint()
     cuts, counted = _splitters(keyed, shards)
     total = sum(r["bytes"] or 0 for r in counted)
@@ -110,10 +116,28 @@ def shard_by_bytes(docs: DataFrame, id_col: str, text_col: str, shards: int) ->
         places[r["range"]] = (shard, used[shard])
         used[shard] += r["rows"]
         before += r["bytes"] or 0
+    shard_of, first_slot = (_numbers(places.get(i, (0, 0))[k] for i in range(len(cuts) + 1)) for k in range(2))
+    return keyed, cuts, shard_of, first_slot
+
+
+def shard_by_bytes(docs: DataFrame, id_col: str, text_col: str, shards: int) -> DataFrame:
+    """Puts every row of ``docs`` into one of ``shards`` shards of nearly equal size.
+
+    Columns: doc_id, text_hash, size (UTF-8 bytes of the text plus one, 1 for a
+    null text), text_crc32, shard, and slot, which numbers a shard's rows from
+    0 without gaps.  Repeated rows each get a slot.  Sizes differ by less than
+    a range, or by one document where documents are larger than that.
+    """
+    keyed, cuts, shard_of, first_slot = _plan(docs, id_col, text_col, shards)
     at = F.col("range") + 1
-    shard_of = _numbers(places.get(i, (0, 0))[0] for i in range(len(cuts) + 1))
-    first_slot = _numbers(places.get(i, (0, 0))[1] for i in range(len(cuts) + 1))
     within = F.row_number().over(Window.partitionBy("range").orderBy("text_hash", "row_hash", "doc_id"))
-    return keyed.withColumn("range", _range_of(cuts)).select(
+    return keyed.withColumn("range", _range_of(cuts, *_keys())).select(
         "doc_id", "text_hash", "size", "text_crc32", F.element_at(shard_of, at).cast("int").alias("shard"),
         (F.element_at(first_slot, at) + within - 1).cast("bigint").alias("slot"))
+
+
+def with_shards(docs: DataFrame, id_col: str, text_col: str, shards: int, out: str = "shard") -> DataFrame:
+    """``docs``, all columns, with the shard ``shard_by_bytes`` gives each row.  Texts are not shuffled."""
+    _, cuts, shard_of, _ = _plan(docs, id_col, text_col, shards)
+    found = _range_of(cuts, _text_hash(docs[text_col]), _row_hash(docs[id_col]))
+    return docs.withColumn(out, F.element_at(shard_of, found + 1).cast("int"))
