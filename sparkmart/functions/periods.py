@@ -33,11 +33,6 @@ def month_start(as_of, months_back: int) -> dt.date:
     return dt.date(index // 12, index % 12 + 1, 1)
 
 
-def month_start_col(day: Column, months_back: int) -> Column:
-    """Column form of :func:`month_start`."""
-    return F.trunc(F.add_months(day, -months_back), "MM")
-
-
 def with_period(df: DataFrame, ts: str = "order_ts") -> DataFrame:
     """Settlement year and month taken from the order time."""
     return df.withColumn("settlement_year", F.year(ts)).withColumn("settlement_month", F.month(ts))
@@ -69,28 +64,17 @@ def midnight_before(as_of, days_back: int) -> str:
     return f"{as_date(as_of) - dt.timedelta(days=days_back)} 00:00:00"
 
 
-def period_label(year: Column, month: Column) -> Column:
-    """'YYYY-MM' text of a settlement period."""
-    return F.format_string("%04d-%02d", year, month)
-
-
 def period_index(year: Column, month: Column) -> Column:
     """Months since year 0, so periods compare as one integer."""
     return year * 12 + month
 
 
-def periods_from(df: DataFrame, first_month, year: str = "settlement_year",
-                 month: str = "settlement_month") -> DataFrame:
-    """Rows whose settlement period is ``first_month`` or later."""
-    first = as_date(first_month)
-    return df.where(period_index(F.col(year), F.col(month)) >= F.lit(first.year * 12 + first.month))
-
-
 def periods_before(df: DataFrame, first_month, year: str = "settlement_year",
                    month: str = "settlement_month") -> DataFrame:
-    """Rows whose settlement period precedes ``first_month``."""
+    """Rows whose settlement period is not ``first_month`` or later; rows without a period are kept."""
     first = as_date(first_month)
-    return df.where(period_index(F.col(year), F.col(month)) < F.lit(first.year * 12 + first.month))
+    later = period_index(F.col(year), F.col(month)) >= F.lit(first.year * 12 + first.month)
+    return df.where(~F.coalesce(later, F.lit(False)))
 
 
 def extraction_window(df: DataFrame, as_of, mark: str | None = None, lookback_days: int = 7,

@@ -17,6 +17,8 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 INTEGER_TEXT = r"^-?[0-9]+$"
 # A JSON number, or the same written as text.
 NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# What follows the fifteenth decimal.
+SPARE_DIGITS = r"(\.[0-9]{15})[0-9]+"
 # Largest magnitude a decimal(14,2) holds.
 MONEY_LIMIT = "999999999999.99"
 
@@ -37,7 +39,10 @@ def parse_integer(text: Column) -> tuple[Column, Column]:
 def parse_amount(text: Column) -> tuple[Column, Column]:
     """Money from a JSON number or numeric text, rounded half away from zero to cents."""
     numeric = text.rlike(NUMBER_TEXT)
-    wide = F.when(numeric, F.round(text.try_cast("decimal(38,8)"), 2))
+    # Digits that a decimal cannot hold are cut off, not rounded, so that
+    # rounding happens once.
+    held = F.regexp_replace(text, SPARE_DIGITS, "$1")
+    wide = F.when(numeric, F.round(held.try_cast("decimal(38,22)"), 2))
     in_range = F.abs(wide) <= F.lit(MONEY_LIMIT).cast("decimal(14,2)")
     value = F.when(in_range, wide.cast("decimal(14,2)"))
     problem = (

@@ -89,7 +89,7 @@ def courier_ledger(facts: DataFrame, couriers: DataFrame, as_of=None, months: in
     totals = attach_courier_name(monthly_totals(facts, per_order=(floor == "order")), couriers)
     priced = price_totals(totals, floor)
     if floor == "order":
-        return priced.drop("order_processing_fee")
+        return priced.select(*[c for c in LEDGER_COLUMNS if c != "order_processing_fee"])
     return priced.select(*LEDGER_COLUMNS)
 
 

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.periods import as_date, midnight_before
+from sparkmart.functions.marks import ts_text
+from sparkmart.functions.periods import as_date, midnight_before, ts_literal
 from sparkmart.functions.values import too_long
 from sparkmart.operators import incremental
 from sparkmart.plans import loads
@@ -47,9 +48,7 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     # staged rows together with those the new pages would add.
     probe = in_reach(wh.read("stg_deliveries").select("id", *DELIVERY_FIELDS)
                      .unionByName(loads.pending_deliveries(wh, pages))).where(usable)
-    candidates = loads.fact_candidates(wh, probe).cache()
-    loads.check_batch(candidates)
-    candidates.unpersist()
+    loads.check_batch(loads.distinct_contents(probe))
 
     loads.stage_courier_feed(wh, pages)
     loads.stage_delivery_feed(wh, pages)
@@ -66,14 +65,15 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
         F.lit(None).cast("bigint").alias("run_id"))
     wh.append(set_aside, "row_quarantine")
 
-    top = reached.agg(F.max("id").alias("id")).first()
+    loaded = F.when(usable, F.col("order_ts")), F.when(usable, F.col("delivery_ts"))
+    top = reached.agg(F.max("id").alias("id"), ts_text(F.max(loaded[0])).alias("orders"),
+                      ts_text(F.max(loaded[1])).alias("deliveries")).first()
     reached.unpersist()
     courier_top = couriers.agg(F.max("id")).first()[0]
-    saved = marks.get("dds_fct_deliveries")
-    fact_mark = written_top if saved is None or (
-        written_top is not None and loads._ts_after(wh, written_top, saved)) else None
     loads._save(wh, [
-        loads.ts_mark("dds_fct_deliveries", fact_mark),
+        loads.advanced_mark(wh, "dds_fct_deliveries", written_top),
+        loads.advanced_mark(wh, "dds_dm_orders", top.orders),
+        loads.advanced_mark(wh, "dds_dm_deliveries", top.deliveries),
         loads.id_mark(loads.STAGED_ID_MARK, "last_load_id", top.id),
         loads.id_mark("dds_dm_couriers", "last_load_id", courier_top),
     ])
@@ -85,7 +85,7 @@ def initial_dds_load(wh: Warehouse, as_of, lookback_days: int = loads.STAR_LOOKB
     """First star-schema load into empty dimensions and fact; saves the four star-schema marks."""
     loads.create_layers(wh)
     reach = midnight_before(as_of, lookback_days)
-    batch = incremental.since(wh.read("stg_deliveries"), "order_ts", reach).checkpoint(eager=True)
+    batch = incremental.since(wh.read("stg_deliveries"), "order_ts", reach)
     couriers = wh.read("stg_couriers")
     written, written_top = loads.load_facts(wh, batch, couriers)
     loads._save(wh, [
@@ -126,6 +126,8 @@ def replay_landed_runs(wh: Warehouse, days: list, reach: str) -> DataFrame:
     result = None
     for day in days:
         d = as_date(day)
-        pages = wh.read("feed_pages").where(F.to_date("fetched_at") == F.lit(str(d)).cast("date"))
+        pages = wh.read("feed_pages").where(
+            (F.col("fetched_at") >= ts_literal(f"{d} 00:00:00"))
+            & (F.col("fetched_at") < ts_literal(f"{d + dt.timedelta(days=1)} 00:00:00")))
         result = warehouse_load(wh, d, reach, pages)
     return result

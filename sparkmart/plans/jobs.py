@@ -215,14 +215,16 @@ LANDED_RUN_DAYS = ["2026-12-02", "2026-12-03", "2026-12-04"]
 ALL_TABLES = [*LAYER_TABLES, "feed_pages"]
 
 
-def seeded_warehouse(spark: SparkSession, folder: str, names: list[str], label: str) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, folder: str, names: list[str], label: str,
+                     may_lack: bool = False) -> Warehouse:
     """A new warehouse below the shared folder that starts from ``folder``'s tables.
 
     The folder is read, never written: the warehouse's own appends and mart
     snapshots go to its root.  Only the tables in ``names`` are taken from
-    the folder; the others start empty.
+    the folder; the others start empty.  One that is missing is an error
+    unless ``may_lack`` is set.
     """
-    return Warehouse(spark, new_work_folder(spark, label), base=folder, base_tables=names)
+    return Warehouse(spark, new_work_folder(spark, label), base=folder, base_tables=names, may_lack=may_lack)
 
 
 def copied_warehouse(spark: SparkSession, folder: str, names: list[str], label: str) -> Warehouse:
@@ -231,7 +233,7 @@ def copied_warehouse(spark: SparkSession, folder: str, names: list[str], label:
 
 
 def run_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
-    wh = seeded_warehouse(spark, folder, LAYER_TABLES, "layers")
+    wh = seeded_warehouse(spark, folder, LAYER_TABLES, "layers", may_lack=True)
     return loads.create_layers(wh)
 
 

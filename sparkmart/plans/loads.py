@@ -26,6 +26,8 @@ from sparkmart.sources.tables import LAYER_TABLES, Warehouse
 STAR_LOOKBACK_DAYS = incremental.STAR_LOOKBACK_DAYS
 # Mark of the daily load: the largest staging id it has turned into facts.
 STAGED_ID_MARK = "dds_fct_staged_id"
+# Where a courier staging run notes the feed mark it will save.
+COURIERS_READ = ("wf_settings", "last_courier_id")
 
 
 class LoadError(RuntimeError):
@@ -35,12 +37,12 @@ class LoadError(RuntimeError):
 # -- layers and marks ----------------------------------------------------------------
 
 def create_layers(wh: Warehouse) -> DataFrame:
-    """Create missing staging, star-schema and mart tables; report every table's columns."""
+    """Create missing staging, star-schema and mart tables; report every table's columns as they are stored."""
     for name in LAYER_TABLES:
         wh.create(name)
     rows = []
     for name in LAYER_TABLES:
-        for ordinal, field in enumerate(wh.read(name).schema.fields, start=1):
+        for ordinal, field in enumerate(wh.stored_schema(name).fields, start=1):
             rows.append((name, field.name, field.dataType.simpleString(), ordinal))
     return wh.spark.createDataFrame(rows, "table_name string, column_name string, data_type string, ordinal int")
 
@@ -107,7 +109,7 @@ def _fail_on_counts(df: DataFrame, rules: dict, **extra):
 
 def _new_pages(wh: Warehouse, endpoint: str, pages: DataFrame | None) -> DataFrame:
     pages = wh.read("feed_pages") if pages is None else pages
-    handled = wh.read("feed_page_log").select("page_id")
+    handled = wh.read("feed_page_log").where(F.col("endpoint") == endpoint).select("page_id")
     return pages.where(F.col("endpoint") == endpoint).join(handled, "page_id", "left_anti")
 
 
@@ -115,7 +117,7 @@ def _quarantine_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     reason = F.when(F.col("http_status") != 200, F.lit("status")).otherwise(F.lit("body"))
     return pages.where(~F.col("_usable")).select(
         "page_id", F.lit(None).cast("int").alias("position"), "endpoint", reason.alias("reason"),
-        F.substring("body", 1, 200).alias("detail"))
+        F.col("body").alias("detail"))
 
 
 def stage_courier_feed(wh: Warehouse, pages: DataFrame | None = None) -> DataFrame:
@@ -156,10 +158,12 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: st
     """Stage new pages of one endpoint.
 
     Order of writes: quarantine, then the page log with each page's reserved
-    id block, then the rows, then the key and feed marks.  A run stopped
-    after the log leaves blocks without rows; the next run finds them (they
-    lie above the recorded key mark) and stages those pages again into the
-    same ids, so no page is lost or staged twice.
+    id block, then the rows, then the feed mark, and the key mark last.  A run
+    stopped after the log leaves blocks above the recorded key mark.  The next
+    run stages those without rows again into the same ids and saves the feed
+    mark, so no page is lost or staged twice and the marks end up as if the
+    run had not stopped.  ``stop_after`` ('log', 'rows' or 'mark') ends the
+    run there, as a stopped job would.
     """
     table = _staging_table(endpoint)
     _restage_missing_blocks(wh, endpoint)
@@ -174,7 +178,7 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: st
     blocks = wh.spark.createDataFrame([], "page_id bigint, first_id bigint, rows bigint")
     if stats.n:
         # Frozen, so the log's id blocks and the written rows agree.
-        staged = assign_keys(good, ["page_id", "position"], start, "id", stats.n).checkpoint(eager=True)
+        staged = assign_keys(good, ["page_id", "position"], start, "id").checkpoint(eager=True)
         blocks = staged.groupBy("page_id").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
 
     bad_objects = rows.where(F.col("_reason").isNotNull()).select(
@@ -187,6 +191,9 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: st
         F.when(F.col("_usable"), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"),
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("bigint").alias("run_id"),
         "first_id", F.coalesce("rows", F.lit(0)).alias("rows"))
+    if staged is not None and endpoint == feeds.COURIERS:
+        read = incremental.read_marks(wh.read("wf_settings")).get("stg_couriers", 0) + stats.n
+        wh.record_key(*COURIERS_READ, read)
     wh.append(log, "feed_page_log")
     rows.unpersist()
     new_pages.unpersist()
@@ -195,17 +202,34 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: st
 
     if staged is not None:
         wh.append(staged, table)
+        if stop_after == "rows":
+            return wh.read(table).limit(0)
+        _save_feed_mark(wh, endpoint, start)
+        if stop_after == "mark":
+            return wh.read(table).limit(0)
         wh.record_key(table, "id", start + stats.n)
-        marks = incremental.read_marks(wh.read("wf_settings"))
-        if endpoint == feeds.COURIERS:
-            _save(wh, [id_mark("stg_couriers", "last_courier_id", marks.get("stg_couriers", 0) + stats.n)])
-        else:
-            saved = marks.get("stg_deliveries")
-            if stats.top is not None and (saved is None or _ts_after(wh, stats.top, saved)):
-                _save(wh, [ts_mark("stg_deliveries", stats.top)])
     return wh.read(table).where(F.col("id") > F.lit(start))
 
 
+def _save_feed_mark(wh: Warehouse, endpoint: str, above: int) -> None:
+    """Advance the feed's mark over the rows staged with ids ``above`` the given one.
+
+    The courier mark counts rows read; it was planned before the rows were
+    written, so saving it again after a stop does not count them twice.
+    """
+    if endpoint == feeds.COURIERS:
+        _save(wh, [id_mark("stg_couriers", "last_courier_id", wh.recorded_keys().get(COURIERS_READ))])
+        return
+    top = _max_ts_text(wh.read("stg_deliveries").where(F.col("id") > F.lit(above)), "order_ts")
+    _save(wh, [advanced_mark(wh, "stg_deliveries", top)])
+
+
+def advanced_mark(wh: Warehouse, key: str, top: str | None) -> tuple[str, str] | None:
+    """The time mark ``key`` at ``top``, or None if the saved one is as late."""
+    saved = incremental.read_marks(wh.read("wf_settings")).get(key)
+    return ts_mark(key, top) if top is not None and (saved is None or _ts_after(wh, top, saved)) else None
+
+
 def pending_deliveries(wh: Warehouse, pages: DataFrame | None = None) -> DataFrame:
     """The delivery rows staging would add from new pages, without writing anything (ids NULL)."""
     new_pages = _new_pages(wh, feeds.DELIVERIES, pages)
@@ -233,6 +257,7 @@ def _restage_missing_blocks(wh: Warehouse, endpoint: str) -> None:
         restaged = good.withColumn("id", (F.col("first_id") + F.row_number().over(in_page) - 1).cast("bigint"))
         wh.append(restaged, table)
     top = pending.agg(F.max(F.col("first_id") + F.col("rows") - 1)).first()[0]
+    _save_feed_mark(wh, endpoint, lowest - 1)
     wh.record_key(table, "id", int(top))
     missing.unpersist()
 
@@ -308,7 +333,7 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
         new.unpersist()
         return existing.limit(0)
     start = wh.max_key(dim, key, recorded)
-    keyed = assign_keys(new, ["first_id"], start, key, count)
+    keyed = assign_keys(new, ["first_id"], start, key)
     wh.append(keyed.select(F.col(id_col).alias(source_col), key, *attrs.keys()), dim)
     if keys_written is None:
         wh.record_key(dim, key, start + count)
@@ -320,9 +345,13 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
 
 # -- facts ----------------------------------------------------------------------------------
 
-def fact_candidates(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Distinct contents of the batch's orders that have no fact yet, with each one's smallest staging id."""
-    contents = batch.groupBy(*DELIVERY_FIELDS).agg(F.min("id").alias("first_id"))
+def distinct_contents(batch: DataFrame) -> DataFrame:
+    """The batch's rows without copies, with each one's smallest staging id."""
+    return batch.groupBy(*DELIVERY_FIELDS).agg(F.min("id").alias("first_id"))
+
+
+def without_facts(wh: Warehouse, contents: DataFrame) -> DataFrame:
+    """Those rows whose order has no fact yet."""
     order_ids = contents.select("order_id").distinct()
     known = wh.read("dm_orders").select(F.col("order_id_source").alias("order_id"), "order_id_dwh").join(
         order_ids, "order_id", "left_semi")
@@ -330,15 +359,17 @@ def fact_candidates(wh: Warehouse, batch: DataFrame) -> DataFrame:
     return contents.join(with_fact.select("order_id"), "order_id", "left_anti")
 
 
-def check_batch(candidates: DataFrame) -> None:
-    """Fail before any write on NULL or over-long order ids, over-long ids, or conflicting orders."""
-    per_order = candidates.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("contents"),
-        F.max(too_long(F.col("delivery_id")) | too_long(F.col("courier_id"))).alias("long_other"))
+def check_batch(contents: DataFrame) -> None:
+    """Fail before any write on NULL or over-long order ids, over-long delivery ids, or conflicting orders.
+
+    All rows of the batch count, also those of orders that have a fact.
+    """
+    per_order = contents.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("contents"), F.max(too_long(F.col("delivery_id"))).alias("long_other"))
     _fail_on_counts(per_order, {
         "NULL order id": F.col("order_id").isNull(),
         "order id over 30 characters": too_long(F.col("order_id")),
-        "delivery or courier id over 30 characters": F.col("long_other"),
+        "delivery id over 30 characters": F.col("long_other"),
         "order staged with conflicting contents": F.col("contents") > 1,
     })
 
@@ -390,8 +421,9 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
     ('dimensions' or 'facts') ends the run early without saving marks, as a
     stopped job would.
     """
-    candidates = fact_candidates(wh, batch).cache()
-    check_batch(candidates)
+    contents = distinct_contents(batch).cache()
+    check_batch(contents)
+    candidates = without_facts(wh, contents).cache()
     growth = [
         ("dm_orders", candidates.select(F.col("first_id").alias("id"), "order_id"),
          "order_id", "order_id_dwh", None),
@@ -411,6 +443,7 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
     # A frozen copy: the result must not be recomputed after the facts change.
     facts = resolve_facts(wh, candidates).checkpoint(eager=True)
     candidates.unpersist()
+    contents.unpersist()
     latest = check_facts(facts)
     wh.append(facts, "fct_deliveries")
     return facts.select(

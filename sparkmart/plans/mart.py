@@ -10,7 +10,6 @@ same rows.  New rows get ids above every id the mart held before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparkmart.functions.periods import month_start, periods_before
 from sparkmart.operators.keys import assign_keys, max_key
@@ -22,12 +21,14 @@ ID_ORDER = ["settlement_year", "settlement_month", "courier_id"]
 
 def _with_ids(rows: DataFrame, start: int) -> DataFrame:
     """Ids above ``start`` for ledger rows (one per courier-month, far fewer than facts)."""
-    rows = rows.cache()
-    return assign_keys(rows, ID_ORDER, start, "id", rows.count())
+    return assign_keys(rows, ID_ORDER, start, "id")
 
 
 def refresh_ledger(wh: Warehouse, as_of, months: int = 2) -> DataFrame:
-    """Replace the mart's months from ``months`` before ``as_of`` with a fresh ledger."""
+    """Replace the mart's months from ``months`` before ``as_of`` with a fresh ledger.
+
+    Older months stay, and so do rows without a month, which hold undated facts.
+    """
     stored = wh.mart()
     cutoff = month_start(as_of, months)
     kept = periods_before(stored, cutoff)
@@ -44,7 +45,3 @@ def rebuild_ledger(wh: Warehouse) -> DataFrame:
     fresh = _with_ids(courier_ledger_history(wh.facts(), wh.read("dm_couriers")), max_key(stored, "id"))
     wh.write_mart(fresh)
     return wh.mart()
-
-
-def mart_periods(mart: DataFrame) -> DataFrame:
-    return mart.select(*ID_ORDER).distinct().orderBy(*[F.col(c) for c in ID_ORDER])

@@ -60,12 +60,6 @@ KEY_MARKS = "table_name string, column_name string, max_key bigint"
 # Staged rows a load refused (conflicting or invalid orders), with the reason.
 ROW_QUARANTINE = "id bigint, order_id string, reason string, run_id bigint"
 
-FACT_BY_SOURCE = (
-    "order_id_source string, delivery_id_source string, courier_id_source string, "
-    "order_ts timestamp_ntz, delivery_ts timestamp_ntz, address string, rate int, "
-    "tip_sum decimal(14,2), total_sum decimal(14,2)"
-)
-
 LEDGER_COLUMNS = [
     "courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
     "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum",

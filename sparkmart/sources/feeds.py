@@ -28,8 +28,14 @@ def object_schema(endpoint: str) -> str:
     return "array<struct<" + ",".join(f"`{k}`:string" for k in keys) + ">>"
 
 
+# A number outside quotes, and before it everything that holds none.
+BARE_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+               r'(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)')
+
+
 def parsed_body(endpoint: str) -> Column:
-    return F.from_json(F.col("body"), object_schema(endpoint))
+    """The body's objects; numbers are read as text, in quotes, and so stay as written."""
+    return F.from_json(F.regexp_replace("body", F.lit(BARE_NUMBER), F.lit('$1"$2"')), object_schema(endpoint))
 
 
 def is_array_body(endpoint: str) -> Column:
@@ -97,15 +103,14 @@ def read_requests(pages: DataFrame, endpoint: str) -> DataFrame:
     end contributes nothing.
     """
     of_endpoint = pages.where(F.col("endpoint") == endpoint)
-    marked = of_endpoint.withColumn("_end", is_end_page(endpoint)).withColumn(
-        "_bad", ~is_usable(endpoint) & ~F.col("_end"))
-    ends = marked.groupBy("request_id").agg(
-        F.min(F.when(F.col("_end"), F.col("page_offset"))).alias("_end_offset"))
-    marked = marked.join(ends, "request_id")
-    before_end = F.col("_end_offset").isNull() | (F.col("page_offset") < F.col("_end_offset"))
-    failed = marked.where(before_end & F.col("_bad")).select("request_id").distinct()
-    return (marked.where(before_end).join(failed, "request_id", "left_anti")
-            .drop("_end", "_bad", "_end_offset"))
+    ended = is_end_page(endpoint)
+    # One narrow row per request settles both where it ends and whether it failed before.
+    requests = of_endpoint.groupBy("request_id").agg(
+        F.min(F.when(ended, F.col("page_offset"))).alias("_end"),
+        F.min(F.when(~ended & ~is_usable(endpoint), F.col("page_offset"))).alias("_bad"))
+    read = requests.where(F.col("_bad").isNull() | (F.col("_bad") > F.col("_end")))
+    return of_endpoint.join(read, "request_id").where(
+        F.col("_end").isNull() | (F.col("page_offset") < F.col("_end"))).drop("_end", "_bad")
 
 
 def courier_feed_scan(pages: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ It returns one row per page request, in the landed-page shape (request,
 offset, status, fetch time, raw body), which the staging jobs decode.
 
 * ``/couriers`` is sorted by ``_id`` and paged by offset: partition *i* of *n*
-  requests offsets *i*, *i + n*, ... (times the page size) until its first
-  empty page.
+  requests offsets *i*, *i + n*, ... (times the page size, from
+  ``start_offset`` on) until its first empty page.
 * ``/deliveries`` is requested between ``start`` and ``end``: the range is cut
   into ``slices`` time slices read in parallel, each paged from offset 0 until
   an empty page.  Slice bounds overlap by their shared second, so an order on
@@ -22,12 +22,14 @@ when ``empty_on_400`` is set (the API's end-of-data answer).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -51,6 +53,11 @@ def http_fetch(url: str, params: dict, headers: dict, timeout: float = 30.0, ret
     raise RuntimeError("unreachable")
 
 
+def number_of(*parts) -> int:
+    """A 63-bit number for a request or page, different for every read, endpoint and place in it."""
+    return int.from_bytes(hashlib.blake2b(repr(parts).encode(), digest_size=8).digest()) >> 1
+
+
 class FeedPartition(InputPartition):
     def __init__(self, index: int, request_id: int, request_from: str | None, request_to: str | None,
                  stride: int, first: int):
@@ -72,13 +79,15 @@ class FeedReader(DataSourceReader):
         self.end = options.get("end")
         self.headers = json.loads(options.get("headers", "{}"))
         self.empty_on_400 = options.get("empty_on_400", "false").lower() == "true"
-        self.request_base = int(options.get("request_base", "0"))
+        self.start_offset = int(options.get("start_offset", "0"))
         self.fetch = fetch or http_fetch
 
     def partitions(self):
         n = self.slices
+        # Planned once per read, so a repeated task gives its pages the same ids.
+        run = uuid.uuid4().hex
         if self.endpoint == "/couriers":
-            return [FeedPartition(i, self.request_base + i, None, None, n, i) for i in range(n)]
+            return [FeedPartition(i, number_of(run, self.endpoint, i), None, None, n, i) for i in range(n)]
         start = dt.datetime.fromisoformat(self.start)
         end = dt.datetime.fromisoformat(self.end)
         step = (end - start) / n
@@ -86,20 +95,20 @@ class FeedReader(DataSourceReader):
         for i in range(n):
             lo = start + step * i
             hi = end if i == n - 1 else start + step * (i + 1)
-            parts.append(FeedPartition(i, self.request_base + i, lo.strftime("%Y-%m-%d %H:%M:%S"),
+            parts.append(FeedPartition(i, number_of(run, self.endpoint, i), lo.strftime("%Y-%m-%d %H:%M:%S"),
                                        hi.strftime("%Y-%m-%d %H:%M:%S"), 1, 0))
         return parts
 
     def read(self, partition: FeedPartition):
         sort_field = "_id" if self.endpoint == "/couriers" else "order_ts"
         for k in itertools.count():
-            offset = (partition.first + k * partition.stride) * self.page_size
+            offset = self.start_offset + (partition.first + k * partition.stride) * self.page_size
             params = {"sort_field": sort_field, "sort_direction": "asc", "limit": self.page_size, "offset": offset}
             if partition.request_from is not None:
                 params.update({"from": partition.request_from, "to": partition.request_to})
             status, body = self.fetch(f"{self.url}{self.endpoint}", params, self.headers)
             fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            page_id = partition.request_id * 1_000_000 + k
+            page_id = number_of(partition.request_id, k)
             yield (page_id, partition.request_id, self.endpoint, partition.request_from, partition.request_to,
                    sort_field, offset, self.page_size, status, fetched, body)
             if status == 400 and self.empty_on_400:
@@ -111,7 +120,7 @@ class FeedReader(DataSourceReader):
 
 
 class FeedDataSource(DataSource):
-    """Options: url, endpoint, page_size, slices, start, end (deliveries), headers (JSON), empty_on_400."""
+    """Options: url, endpoint, page_size, slices, start, end (deliveries), start_offset (couriers), headers (JSON), empty_on_400."""
 
     @classmethod
     def name(cls):

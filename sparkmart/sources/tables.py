@@ -22,6 +22,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from sparkmart.schemas import (
@@ -29,6 +30,8 @@ from sparkmart.schemas import (
 )
 
 FACT_PARTITION = "order_month"
+# Errors that mean a table is not there; any other one is reported.
+ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 MART = "dm_courier_ledger"
 LAYER_TABLES = [
     "stg_couriers", "stg_deliveries", "wf_settings", "dm_orders", "dm_deliveries",
@@ -56,7 +59,9 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).inputFiles()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ABSENT:
+            raise
         return False
 
 
@@ -65,17 +70,21 @@ class Warehouse:
 
     ``base`` optionally names a read-only folder whose tables form the
     starting rows of each table; ``base_tables`` limits which of its tables
-    are used (the others start empty).
+    are used (the others start empty), and each of these must be there
+    unless ``may_lack`` is set.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None,
-                 base_tables: list[str] | None = None):
+                 base_tables: list[str] | None = None, may_lack: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
         self.base_tables = set(base_tables) if base_tables is not None else None
         self._seen: set[str] = set()
         self._base_tables: dict[str, bool] = {}
+        missing = [] if may_lack else [name for name in base_tables or [] if not self._in_base(name)]
+        if missing:
+            raise FileNotFoundError(f"{base} has no table {', '.join(missing)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -129,6 +138,15 @@ class Warehouse:
             parts.append(self.spark.read.schema(schema).parquet(self.path(name)))
         return _union_all(parts) if parts else self.spark.createDataFrame([], schema)
 
+    def stored_schema(self, name: str) -> StructType:
+        """The table's columns and types as its files have them."""
+        if name == MART and (version := self.mart_version()):
+            path = f"{self.path(name)}/version={version}"
+        else:
+            path = self.path(name) if self._own(name) else self.base_path(name)
+        stored = self.spark.read.parquet(path)
+        return stored.drop(FACT_PARTITION).schema if name == "fct_deliveries" else stored.schema
+
     def facts(self, with_partition: bool = False) -> DataFrame:
         declared = struct(TABLES["fct_deliveries"])
         parts = []

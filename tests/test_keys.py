@@ -22,9 +22,7 @@ def test_hot_and_null_groups_are_ranked_exactly_across_partitions(spark):
     assert {(r.g, r.id): r.rk for r in ranked.collect()} == expected
 
 
-def test_small_and_large_key_paths_agree(spark):
+def test_keys_follow_the_order_and_the_start(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 100003).alias("first_id"))
-    small = {r.first_id: r.k for r in assign_keys(df, ["first_id"], 41, "k", count=3000).collect()}
-    large = {r.first_id: r.k for r in assign_keys(df, ["first_id"], 41, "k").collect()}
-    assert small == large
-    assert sorted(small.values()) == list(range(42, 3042))
+    keys = {r.first_id: r.k for r in assign_keys(df, ["first_id"], 41, "k").collect()}
+    assert keys == {first: 42 + n for n, first in enumerate(sorted(keys))}
