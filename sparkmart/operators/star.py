@@ -1,4 +1,4 @@
-"""Star-schema building blocks: key lookups and the fact grain."""
+"""The grain of the fact table."""
 
 from __future__ import annotations
 
@@ -9,19 +9,6 @@ from pyspark.sql import functions as F
 FACT_GRAIN = ["order_id_dwh", "delivery_id_dwh", "courier_id_dwh", "order_ts", "delivery_ts", "address", "rate"]
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, source_col: str, dim_source_col: str, key_col: str) -> DataFrame:
-    """Adds the dimension's surrogate key for ``source_col`` (NULL when unknown or NULL).
-
-    Source ids are unique in a dimension, so no row multiplies.  Catalyst
-    and adaptive execution pick the join: a broadcast only once the
-    dimension side is measured small, else a sort-merge join whose skewed
-    partitions are split.
-    """
-    keys = dim.where(F.col(dim_source_col).isNotNull()).select(
-        F.col(dim_source_col).alias(source_col), key_col)
-    return df.join(keys, source_col, "left")
-
-
 def fact_grain(resolved: DataFrame) -> DataFrame:
     """Staged rows with resolved keys summed to the fact grain: tips and order amounts added up.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators import checks, incremental, ledger, staging, stats
+from sparkmart.operators import checks, control, incremental, ledger, staging, stats
 from sparkmart.operators.keys import assign_keys, max_key
 from sparkmart.plans import daily, loads, mart
 from sparkmart.session import new_work_folder
@@ -189,6 +189,26 @@ def run_resolve_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.resolve_dimension_keys(t("stg_deliveries"), t("dm_orders"), t("dm_deliveries"), t("dm_couriers"))
 
 
+# -- comparing layers and snapshots ---------------------------------------------------
+
+def run_mart_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier-months that the latest refresh of the payout mart added, removed or changed."""
+    return control.mart_snapshot_diff(spark.read.parquet(f"{folder}/mart_snapshots.parquet"))
+
+
+def run_layer_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, amounts and tips in staging, fact and mart, side by side."""
+    t = _tables(spark, folder)
+    return control.layer_control_totals(staging.deduplicate_staged_deliveries(t("stg_deliveries")), t("fct_deliveries"),
+                                        t("dm_courier_ledger"))
+
+
+def run_courier_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name a courier was sent under, in order, kept in a table of its own."""
+    wh = seeded_warehouse(spark, folder, ["stg_couriers", "dm_couriers"], "courier-history")
+    return loads.load_courier_history(wh)
+
+
 # -- landed feed pages ---------------------------------------------------------------
 
 def run_feed_page_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,6 +227,20 @@ def run_json_pages_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.json_pages_to_rows(read_input(spark, folder, "feed_pages"))
 
 
+def run_feed_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined pages and objects per landed day, feed and reason, with the requests to repeat."""
+    return feeds.quarantine_report(read_input(spark, folder, "feed_pages"))
+
+
+def run_plan_feed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages the landed pages, then lists the requests the next feed run must send."""
+    wh = seeded_warehouse(spark, folder, ["feed_pages", "wf_settings"], "plan-requests")
+    loads.create_layers(wh)
+    loads.stage_courier_feed(wh)
+    loads.stage_delivery_feed(wh)
+    return loads.plan_feed_requests(wh, DAILY_AS_OF)
+
+
 # -- jobs that write: each runs in a fresh warehouse seeded from the folder --------------
 
 DAILY_AS_OF = "2026-12-05"

@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import marks as M
-from sparkmart.functions.periods import midnight_before
+from sparkmart.functions.periods import day_bounds, midnight_before
 from sparkmart.functions.values import too_long
-from sparkmart.operators import incremental
+from sparkmart.operators import control, incremental
 from sparkmart.operators.keys import assign_keys
 from sparkmart.schemas import DELIVERY_FIELDS
 from sparkmart.sources import feeds
 from sparkmart.sources.tables import LAYER_TABLES, Warehouse
 
 STAR_LOOKBACK_DAYS = incremental.STAR_LOOKBACK_DAYS
+FIRST_EXTRACTION_DAYS = 7
 # Mark of the daily load: the largest staging id it has turned into facts.
 STAGED_ID_MARK = "dds_fct_staged_id"
 # Where a courier staging run notes the feed mark it will save.
@@ -267,6 +268,26 @@ def _ts_after(wh: Warehouse, a: str, b: str) -> bool:
         (F.lit(a).cast("timestamp_ntz") > F.lit(b).cast("timestamp_ntz")).alias("x")).first().x
 
 
+def plan_feed_requests(wh: Warehouse, as_of) -> DataFrame:
+    """The requests the next feed run sends: onward from the saved marks, and again where none succeeded.
+
+    Delivery requests run from the saved time to the last second before ``as_of``;
+    without one they reach back a week.
+    """
+    marks = incremental.read_marks(wh.read("wf_settings"))
+    first, last = day_bounds(as_of, FIRST_EXTRACTION_DAYS)
+    onward = wh.spark.createDataFrame([
+        (feeds.COURIERS, "next", None, None, marks.get("stg_couriers", 0)),
+        (feeds.DELIVERIES, "next", (marks.get("stg_deliveries") or first)[:19], last, 0),
+    ], "endpoint string, reason string, request_from string, request_to string, start_offset bigint")
+    bounds = ["request_from", "request_to"]
+    failed = feeds.request_outcomes(wh.read("feed_pages"), feeds.DELIVERIES).groupBy(*bounds).agg(
+        F.max("succeeded").alias("succeeded")).where(~F.col("succeeded"))
+    return onward.unionByName(failed.select(
+        F.lit(feeds.DELIVERIES).alias("endpoint"), F.lit("repeat").alias("reason"), *bounds,
+        F.lit(0).cast("bigint").alias("start_offset")))
+
+
 # -- dimensions ---------------------------------------------------------------------------
 
 def load_dim_orders(wh: Warehouse, as_of) -> DataFrame:
@@ -343,6 +364,18 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
     return wh.read(dim).where(F.col(key) > F.lit(start))
 
 
+def load_courier_history(wh: Warehouse) -> DataFrame:
+    """Add newly staged courier names to their history; returns all versions.
+
+    The table keeps only the rows that begin a version, so it is appended to and
+    never rewritten; a rerun adds nothing.
+    """
+    known = wh.read("dm_courier_names").select("courier_id", "from_id")
+    new = control.name_starts(wh.read("stg_couriers")).join(known, ["courier_id", "from_id"], "left_anti")
+    wh.append(new, "dm_courier_names")
+    return control.name_history(wh.read("dm_courier_names"), wh.read("dm_couriers"))
+
+
 # -- facts ----------------------------------------------------------------------------------
 
 def distinct_contents(batch: DataFrame) -> DataFrame:

@@ -60,6 +60,9 @@ KEY_MARKS = "table_name string, column_name string, max_key bigint"
 # Staged rows a load refused (conflicting or invalid orders), with the reason.
 ROW_QUARANTINE = "id bigint, order_id string, reason string, run_id bigint"
 
+# Staged courier rows that begin a new name.
+COURIER_NAMES = "courier_id string, name string, from_id bigint"
+
 LEDGER_COLUMNS = [
     "courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
     "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum",

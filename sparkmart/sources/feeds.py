@@ -160,3 +160,33 @@ def json_pages_to_rows(pages: DataFrame) -> DataFrame:
     """Every usable /deliveries page decoded into typed rows, with the fields that failed."""
     typed = typed_deliveries(page_objects(pages, DELIVERIES))
     return typed.select("page_id", "position", *DELIVERY_FIELDS, "bad_fields")
+
+
+def request_outcomes(pages: DataFrame, endpoint: str) -> DataFrame:
+    """Per request its bounds and whether it succeeded: reached its end with no unusable page before."""
+    ended = is_end_page(endpoint)
+    end = F.min(F.when(ended, F.col("page_offset")))
+    bad = F.min(F.when(~ended & ~is_usable(endpoint), F.col("page_offset")))
+    return pages.where(F.col("endpoint") == endpoint).groupBy("request_id").agg(
+        F.max("request_from").alias("request_from"), F.max("request_to").alias("request_to"),
+        F.coalesce(end.isNotNull() & (bad.isNull() | (bad > end)), F.lit(False)).alias("succeeded"))
+
+
+def quarantine_report(pages: DataFrame) -> DataFrame:
+    """Pages and objects that staging quarantines, per feed, landed day and reason."""
+    landed = ["page_id", "endpoint", F.to_date("fetched_at").alias("landed_day"), "request_id"]
+    page_reason = F.when(F.col("problem") == "status", F.concat(F.lit("status "), F.col("http_status").cast("string"))
+                         ).otherwise(F.col("problem"))
+    bad_pages = page_problems(pages).where(F.col("problem").isNotNull()).select(
+        *landed, page_reason.alias("reason"), F.lit(0).alias("objects"))
+    typed = typed_deliveries(page_objects(pages, DELIVERIES)).withColumn("endpoint", F.lit(DELIVERIES))
+    kinds = F.map_values("problems")
+    reason = (F.when(F.size("long_ids") > 0, "too_long").when(F.array_contains(kinds, "unparsable"), "unparsable")
+              .when(F.array_contains(kinds, "out_of_range"), "out_of_range"))
+    couriers = page_objects(pages, COURIERS).withColumn("endpoint", F.lit(COURIERS))
+    bad_objects = typed.select(*landed, reason.alias("reason"), F.lit(1).alias("objects")).unionByName(
+        couriers.select(*landed, F.when(too_long(F.col("_id")), "too_long").alias("reason"), F.lit(1).alias("objects"))
+    ).where(F.col("reason").isNotNull())
+    return bad_pages.unionByName(bad_objects).groupBy("endpoint", "landed_day", "reason").agg(
+        F.countDistinct("page_id").alias("pages"), F.sum("objects").alias("objects"),
+        F.array_sort(F.collect_set("request_id")).alias("request_ids"))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from sparkmart.schemas import (
-    FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, ROW_QUARANTINE, TABLES, struct,
+    COURIER_NAMES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, ROW_QUARANTINE, TABLES, struct,
 )
 
 FACT_PARTITION = "order_month"
@@ -43,6 +43,7 @@ EXTRA_TABLES = {
     "feed_quarantine": FEED_QUARANTINE,
     "row_quarantine": ROW_QUARANTINE,
     "key_marks": KEY_MARKS,
+    "dm_courier_names": COURIER_NAMES,
 }
 
 
