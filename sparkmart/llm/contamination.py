@@ -102,8 +102,12 @@ def _bit_table(shingles: DataFrame) -> np.ndarray:
     return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
 
 
-def _scanner(docs: DataFrame, shingles: DataFrame, emit: Callable, schema: str) -> DataFrame:
-    """Runs ``emit(words, hits)`` over all documents; hits are (positions, hashes) of shingles in the bit table."""
+def _scanner(docs: DataFrame, shingles: DataFrame, keep: Callable, emit: Callable, schema: str) -> DataFrame:
+    """Looks up every shingle of every document in the bit table of the wanted ``shingles``.
+
+    ``keep(words, positions, hashes)`` says what to hold on to of a document,
+    and ``emit(batch, kept)`` makes rows of that.
+    """
     widths = [r[0] for r in shingles.select("width").distinct().collect()]
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(_bit_table(shingles)))
 
@@ -120,29 +124,33 @@ def _scanner(docs: DataFrame, shingles: DataFrame, emit: Callable, schema: str)
             return np.concatenate(places), np.concatenate(found).view(np.int64)
 
         for batch in batches:
-            yield emit(batch, [(words, *hits(words)) for words in map(words_of, batch.column("text").to_pylist())])
+            yield emit(batch, [keep(words, *hits(words)) for words in map(words_of, batch.column("text").to_pylist())])
 
     return docs.mapInArrow(scan, schema)
 
 
-def _counts(batch: pa.RecordBatch, scanned: list) -> pa.RecordBatch:
-    shingles, n = np.unique(np.concatenate([found for _, _, found in scanned]), return_counts=True)
+def _counts(batch: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
+    shingles, n = np.unique(np.concatenate(found), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(n)], ["shingle", "n"])
 
 
 def _occurrences(size: int) -> Callable:
-    def emit(batch: pa.RecordBatch, scanned: list) -> pa.RecordBatch:
-        """Per document its length and, per wanted shingle, the words around it that a window could cover."""
-        hits = [[{"shingle": int(h), "position": int(p), "first": max(0, int(p) - size + 1),
-                  "around": b" ".join(words[max(0, p - size + 1):p + size]).decode("utf-8", "replace")}
-                 for p, h in zip(places, found, strict=True)] for words, places, found in scanned]
-        kind = pa.list_(pa.struct([("shingle", pa.int64()), ("position", pa.int64()), ("first", pa.int64()),
-                                   ("around", pa.string())]))
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s[0]) for s in scanned], pa.int64()),
-             pa.array(hits, kind)], ["doc_id", "text_hash", "n_words", "hits"])
+    """Keeps of a document its length and, per wanted shingle, the words around it that a window could cover."""
+    def keep(words: list[bytes], positions: np.ndarray, hashes: np.ndarray) -> tuple[int, list[dict]]:
+        return len(words), [
+            {"shingle": h, "position": p, "first": max(0, p - size + 1),
+             "around": b" ".join(words[max(0, p - size + 1):p + size]).decode("utf-8", "replace")}
+            for p, h in zip(positions.tolist(), hashes.tolist(), strict=True)]
+
+    return keep
+
 
-    return emit
+def _document_rows(batch: pa.RecordBatch, kept: list[tuple[int, list[dict]]]) -> pa.RecordBatch:
+    kind = pa.list_(pa.struct([("shingle", pa.int64()), ("position", pa.int64()), ("first", pa.int64()),
+                               ("around", pa.string())]))
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc_id"), batch.column("text_hash"), pa.array([n for n, _ in kept], pa.int64()),
+         pa.array([hits for _, hits in kept], kind)], ["doc_id", "text_hash", "n_words", "hits"])
 
 
 def find_passages(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_col: str,
@@ -161,13 +169,14 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFr
     windows = _windows(benchmark, item_col, item_text_col, window).checkpoint()
     distinct = windows.dropDuplicates(["words"])
     shingles = distinct.select("words", "n", "width", F.posexplode("shingles").alias("place", "shingle")).checkpoint()
-    counts = _scanner(texts.select("text"), shingles, _counts, "shingle bigint, n bigint").groupBy("shingle").agg(
+    counts = _scanner(texts.select("text"), shingles, lambda words, at, found: found, _counts,
+                      "shingle bigint, n bigint").groupBy("shingle").agg(
         F.sum("n").alias("seen"))
     # A window with a shingle that no document has can be nowhere.
     rarest = shingles.join(counts, "shingle", "left").groupBy("words", "n", "width").agg(
         F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "shingle", "place")).alias("rare")).filter(
         "rare.seen > 0").select("words", "n", "width", "rare.shingle", "rare.place").checkpoint()
-    scanned = _scanner(texts, rarest, _occurrences(window),
+    scanned = _scanner(texts, rarest, _occurrences(window), _document_rows,
                        "doc_id bigint, text_hash bigint, n_words bigint, "
                        "hits array<struct<shingle: bigint, position: bigint, first: bigint, around: string>>").checkpoint()
     hits = scanned.select("doc_id", "text_hash", "n_words", F.inline("hits"))
