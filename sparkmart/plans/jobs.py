@@ -261,11 +261,6 @@ def seeded_warehouse(spark: SparkSession, folder: str, names: list[str], label:
     return Warehouse(spark, new_work_folder(spark, label), base=folder, base_tables=names, may_lack=may_lack)
 
 
-def copied_warehouse(spark: SparkSession, folder: str, names: list[str], label: str) -> Warehouse:
-    """A new warehouse holding copies of ``names``, for streams that watch their own folders."""
-    return Warehouse(spark, new_work_folder(spark, label)).copy_from(folder, names)
-
-
 def run_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
     wh = seeded_warehouse(spark, folder, LAYER_TABLES, "layers", may_lack=True)
     return loads.create_layers(wh)
@@ -400,7 +395,7 @@ def _await(*queries) -> None:
 
 
 def run_stream_stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
-    wh = copied_warehouse(spark, folder, ["feed_pages", "stg_couriers", "wf_settings"], "stream-couriers")
+    wh = seeded_warehouse(spark, folder, ["feed_pages", "stg_couriers", "wf_settings"], "stream-couriers")
     loads.create_layers(wh)
     start = max_key(wh.read("stg_couriers"), "id")
     _await(streams.stage_couriers_stream(wh, f"{wh.root}/_checkpoints/stage_couriers"))
@@ -408,7 +403,7 @@ def run_stream_stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    wh = copied_warehouse(spark, folder, ["feed_pages", "stg_deliveries", "wf_settings"], "stream-deliveries")
+    wh = seeded_warehouse(spark, folder, ["feed_pages", "stg_deliveries", "wf_settings"], "stream-deliveries")
     loads.create_layers(wh)
     start = max_key(wh.read("stg_deliveries"), "id")
     _await(streams.stage_deliveries_stream(wh, f"{wh.root}/_checkpoints/stage_deliveries"))
@@ -416,21 +411,20 @@ def run_stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_load_fact(spark: SparkSession, folder: str) -> DataFrame:
-    wh = copied_warehouse(spark, folder, FACT_LOAD_TABLES, "stream-facts")
+    wh = seeded_warehouse(spark, folder, FACT_LOAD_TABLES, "stream-facts")
     loads.create_layers(wh)
-    before = loads.facts_by_source(wh).select("order_id_source").checkpoint(eager=True)
     _await(streams.load_fact_stream(wh, FIRST_LOAD_REACH, f"{wh.root}/_checkpoints/facts"))
-    return loads.facts_by_source(wh).join(before, "order_id_source", "left_anti")
+    return loads.facts_by_source(wh, wh.added("fct_deliveries"))
 
 
 def run_stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    wh = copied_warehouse(spark, folder, ["fct_deliveries", "dm_couriers"], "stream-ledger")
+    wh = seeded_warehouse(spark, folder, ["fct_deliveries", "dm_couriers"], "stream-ledger")
     _await(streams.ledger_stream(wh, f"{wh.root}/_checkpoints/ledger"))
-    return wh.mart().select(*ledger.LEDGER_COLUMNS)
+    return streams.streamed_ledger(wh)
 
 
 def run_stream_quarantine_staging(spark: SparkSession, folder: str) -> DataFrame:
-    wh = copied_warehouse(spark, folder, ["stg_deliveries"], "stream-quarantine")
+    wh = seeded_warehouse(spark, folder, ["stg_deliveries"], "stream-quarantine")
     quarantine, clean = f"{wh.root}/stg_deliveries_quarantine", f"{wh.root}/stg_deliveries_clean"
     _await(*streams.quarantine_stream(wh, clean, quarantine, f"{wh.root}/_checkpoints/quarantine"))
     return spark.read.parquet(quarantine)

@@ -502,9 +502,9 @@ def load_fact_deliveries(wh: Warehouse, as_of, stop_after: str | None = None, un
     return written
 
 
-def facts_by_source(wh: Warehouse) -> DataFrame:
-    """The whole fact table with source ids in place of surrogate keys."""
-    facts = wh.facts()
+def facts_by_source(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """The fact table, or the given part of it, with source ids in place of surrogate keys."""
+    facts = wh.facts() if facts is None else facts
     orders = wh.read("dm_orders").select("order_id_dwh", "order_id_source")
     deliveries = wh.read("dm_deliveries").select("delivery_id_dwh", "delivery_id_source")
     couriers = wh.read("dm_couriers").select("courier_id_dwh", "courier_id_source")

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from sparkmart.schemas import (
-    COURIER_NAMES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, ROW_QUARANTINE, TABLES, struct,
+    COURIER_NAMES, LEDGER_UPDATES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, ROW_QUARANTINE, TABLES, struct,
 )
 
 FACT_PARTITION = "order_month"
@@ -44,6 +44,7 @@ EXTRA_TABLES = {
     "row_quarantine": ROW_QUARANTINE,
     "key_marks": KEY_MARKS,
     "dm_courier_names": COURIER_NAMES,
+    "ledger_updates": LEDGER_UPDATES,
 }
 
 
@@ -148,6 +149,24 @@ class Warehouse:
         stored = self.spark.read.parquet(path)
         return stored.drop(FACT_PARTITION).schema if name == "fct_deliveries" else stored.schema
 
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """The table's rows as a stream: those of the snapshot folder and all that are added to the warehouse."""
+        schema = struct(table_ddl(name))
+        reader = self.spark.readStream.schema(schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        if not self._own(name):
+            # A stream's folders must exist from its first start on.
+            self.append(self.spark.createDataFrame([], schema), name)
+        own = reader.option("recursiveFileLookup", "true").parquet(self.path(name))
+        return reader.parquet(self.base_path(name)).unionByName(own) if self._in_base(name) else own
+
+    def added(self, name: str) -> DataFrame:
+        """The rows written to this warehouse, without those of the snapshot folder."""
+        if not self._own(name):
+            return self.spark.createDataFrame([], struct(table_ddl(name)))
+        return self.spark.read.schema(struct(table_ddl(name))).parquet(self.path(name))
+
     def facts(self, with_partition: bool = False) -> DataFrame:
         declared = struct(TABLES["fct_deliveries"])
         parts = []

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.functions.values import too_long
-from sparkmart.operators.keys import assign_keys, max_key
 from sparkmart.operators.ledger import PERIOD, attach_courier_name, price_totals
 from sparkmart.plans import loads
-from sparkmart.schemas import FEED_PAGES, LEDGER_COLUMNS, TABLES, struct
+from sparkmart.schemas import LEDGER_COLUMNS
 from sparkmart.sources.feeds import COURIERS, DELIVERIES
-from sparkmart.sources.tables import FACT_PARTITION, Warehouse
+from sparkmart.sources.tables import Warehouse
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -36,17 +35,10 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _file_stream(wh: Warehouse, name: str, schema, max_files: int | None):
-    reader = wh.spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(wh.path(name))
-
-
 def stage_feed_stream(wh: Warehouse, endpoint: str, checkpoint: str, max_files: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Stage landed pages of one endpoint as they arrive in the warehouse's feed_pages folder."""
-    pages = _file_stream(wh, "feed_pages", struct(FEED_PAGES), max_files)
+    pages = wh.stream("feed_pages", max_files)
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
         loads.stage_pages(wh, endpoint, batch)
@@ -71,7 +63,7 @@ def load_fact_stream(wh: Warehouse, reach: str, checkpoint: str, max_files: int
     fact for every order that has none.  Conflicting rows for one order fail
     the micro-batch before it writes, which stops the query.
     """
-    staged = _file_stream(wh, "stg_deliveries", struct(TABLES["stg_deliveries"]), max_files)
+    staged = wh.stream("stg_deliveries", max_files)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("order_id").isNotNull() & ~too_long(F.col("order_id"))
@@ -87,11 +79,11 @@ def ledger_stream(wh: Warehouse, checkpoint: str, max_files: int | None = None,
 
     A stateful aggregation keeps count, sums and mean rating per courier key
     and month; in update mode each micro-batch receives only the periods
-    that changed.  Those are priced, named and swapped into a new mart
-    snapshot; every other period is carried over unchanged.
+    that changed.  Those are priced, named and appended with the number of
+    the micro-batch; ``streamed_ledger`` reads the last row of each period.
+    A micro-batch that is repeated writes the same rows under its number.
     """
-    schema = struct(TABLES["fct_deliveries"]).add(FACT_PARTITION, "date")
-    facts = _file_stream(wh, "fct_deliveries", schema, max_files)
+    facts = wh.stream("fct_deliveries", max_files)
     totals = facts.groupBy(
         F.col("courier_id_dwh").alias("courier_id"),
         F.year("order_ts").alias("settlement_year"),
@@ -104,21 +96,18 @@ def ledger_stream(wh: Warehouse, checkpoint: str, max_files: int | None = None,
     )
 
     def apply_changes(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.checkpoint(eager=True)
-        priced = price_totals(attach_courier_name(changed, wh.read("dm_couriers"))).select(*LEDGER_COLUMNS)
-        current = wh.mart()
-        keep = current.join(changed.select(*PERIOD), _period_match(current, changed), "left_anti")
-        fresh = assign_keys(priced, ["settlement_year", "settlement_month", "courier_id"], max_key(current, "id"), "id")
-        wh.write_mart(keep.unionByName(fresh))
+        priced = price_totals(attach_courier_name(changed, wh.read("dm_couriers")))
+        wh.append(priced.withColumn("batch", F.lit(batch_id)), "ledger_updates")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(apply_changes)
     return _run(writer, checkpoint, available_now)
 
 
-def _period_match(left: DataFrame, right: DataFrame):
-    return (left["courier_id"].eqNullSafe(right["courier_id"])
-            & (left["settlement_year"].eqNullSafe(right["settlement_year"]))
-            & (left["settlement_month"].eqNullSafe(right["settlement_month"])))
+def streamed_ledger(wh: Warehouse) -> DataFrame:
+    """The payout ledger as the stream has it now."""
+    values = [c for c in LEDGER_COLUMNS if c not in PERIOD]
+    latest = wh.read("ledger_updates").groupBy(*PERIOD).agg(F.max_by(F.struct(*values), F.col("batch")).alias("row"))
+    return latest.select(*PERIOD, "row.*").select(*LEDGER_COLUMNS)
 
 
 def quarantine_rules() -> list:
@@ -144,7 +133,7 @@ def quarantine_stream(wh: Warehouse, clean_path: str, quarantine_path: str, chec
     Two map-only queries over the same stream, each with its own checkpoint
     and an exactly-once Parquet file sink.
     """
-    staged = _file_stream(wh, "stg_deliveries", struct(TABLES["stg_deliveries"]), max_files)
+    staged = wh.stream("stg_deliveries", max_files)
     flagged = staged.withColumn("reason", quarantine_reason())
     bad = flagged.where(F.col("reason").isNotNull()).select("id", "reason")
     good = flagged.where(F.col("reason").isNull()).drop("reason")
