@@ -63,12 +63,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum()
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 8.0, accuracy: float = 0.99,
-          seed: int = 7) -> LanguageModel:
-    """Fits the model to labelled texts; texts without letters are left out."""
+def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 4, rate: float = 8.0,
+          accuracy: float = 0.99, seed: int = 7) -> LanguageModel:
+    """Fits the model to labelled texts, each given as its distinct buckets and how often each occurs."""
     languages = sorted(set(labels))
-    rows = [(np.unique(b, return_counts=True), languages.index(y), b)
-            for b, y in ((subwords(t), y) for t, y in zip(texts, labels, strict=True)) if len(b)]
+    rows = [(ids, (n / n.sum())[:, None], languages.index(y)) for (ids, n), y in zip(texts, labels, strict=True)]
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     aside, kept = order[:len(rows) // 5], order[len(rows) // 5:]
@@ -78,8 +77,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 8.
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(kept):
-            (ids, n), label, _ = rows[i]
-            share = (n / n.sum())[:, None]
+            ids, share, label = rows[i]
             mean = (embeddings[ids] * share).sum(axis=0)
             error = _softmax(mean @ weights + bias)
             error[label] -= 1
@@ -88,14 +86,14 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 8.
             bias -= 0.001 * step * error
             embeddings[ids] -= step * share * back
     return _calibrated(LanguageModel(languages, (embeddings @ weights).astype(np.float32), bias),
-                       [(rows[i][2], rows[i][1]) for i in aside], accuracy)
+                       [rows[i] for i in aside], accuracy)
 
 
-def _calibrated(model: LanguageModel, aside: list[tuple[np.ndarray, int]], accuracy: float) -> LanguageModel:
+def _calibrated(model: LanguageModel, aside: list[tuple[np.ndarray, np.ndarray, int]], accuracy: float) -> LanguageModel:
     if not aside:
         return model
-    logits = np.array([model.scores[b].mean(axis=0) + model.bias for b, _ in aside])
-    labels = np.array([y for _, y in aside])
+    logits = np.array([(model.scores[ids] * share).sum(axis=0) + model.bias for ids, share, _ in aside])
+    labels = np.array([y for *_, y in aside])
 
     def confidence(temperature: float) -> np.ndarray:
         return np.array([_softmax(x / temperature) for x in logits])
@@ -112,11 +110,20 @@ def _calibrated(model: LanguageModel, aside: list[tuple[np.ndarray, int]], accur
     return LanguageModel(model.languages, model.scores, model.bias, float(temperature), float(floor))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [np.unique(subwords(t), return_counts=True) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("label"), pa.array([c[0] for c in counts], pa.list_(pa.int64())),
+             pa.array([c[1] for c in counts], pa.list_(pa.int64()))], ["id", "label", "buckets", "n"])
+
+
 def fit(docs: DataFrame, id_col: str, text_col: str, label_col: str, learn_from: Column) -> LanguageModel | None:
-    """Trains on at most ``SAMPLE_PER_LANGUAGE`` texts (about) per language, drawn by a hash of their ids.
+    """Trains on about ``SAMPLE_PER_LANGUAGE`` texts per language at most, drawn by a hash of their ids.
 
-    Only rows with ``learn_from`` and a label count; None if there are none.
-    The number of languages is taken to be small enough for the Spark driver.
+    Only rows with ``learn_from``, a label and letters count; None if there are
+    none.  Texts are counted where they are, so what reaches the Spark driver is
+    bounded by the number of buckets, however long they are.
     """
     labelled = docs.filter(learn_from & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     counts = labelled.groupBy(label_col).count().collect()
@@ -126,9 +133,11 @@ def fit(docs: DataFrame, id_col: str, text_col: str, label_col: str, learn_from:
     drawn = F.lit(False)
     for label, n in counts:
         drawn |= (F.col(label_col) == label) & (place < int(min(1.0, SAMPLE_PER_LANGUAGE / n) * (1 << 30)))
-    rows = labelled.filter(drawn).select(text_col, label_col, id_col).collect()
-    rows.sort(key=lambda r: (str(r[2]), r[1], r[0]))
-    return train([r[0] for r in rows], [r[1] for r in rows])
+    sample = labelled.filter(drawn).select(
+        F.col(id_col).cast("string").alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+    rows = sample.mapInArrow(_counted, "id string, label string, buckets array<bigint>, n array<bigint>").collect()
+    rows = sorted((r for r in rows if r.buckets), key=lambda r: (r.id or "", r.label, r.buckets))
+    return train([(np.array(r.buckets), np.array(r.n)) for r in rows], [r.label for r in rows]) if rows else None
 
 
 def identify(docs: DataFrame, id_col: str, text_col: str, model: LanguageModel | None) -> DataFrame:

@@ -13,6 +13,11 @@ SHARDS = 8
 CRAWLED = "2026-01-01 00:00:00"
 
 
+def _fold(doc_id: Column, folds: int) -> Column:
+    """Deals documents into folds by a checksum of their id; those without one go into none (-1)."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(-1))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -48,27 +53,22 @@ def run_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def run_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
-    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
-    model = language.fit(docs, "doc_id", "text", "lang", F.coalesce(part, F.lit(0)) != 1)
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    held_out = _fold(F.col("doc_id"), 3) == 1
+    model = language.fit(docs, "doc_id", "text", "lang", ~held_out)
     return language.identify(docs, "doc_id", "text", model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel | None:
     """The quality model of the corpus, learned from four fifths of the labels."""
-    return quality.fit(docs, "doc_id", "text", labels, "quality", ~_fifth(F.col("doc_id")))
-
-
-def _fifth(doc_id: Column) -> Column:
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return quality.fit(docs, "doc_id", "text", labels, "quality", _fold(F.col("doc_id"), 5) != 0)
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document, and whether it is good enough to keep."""
     docs = _table(spark, folder, "documents")
     model = quality_model(docs, _table(spark, folder, "labels"))
-    scored = docs.select("doc_id", _fifth(F.col("doc_id")).alias("held_out"),
+    scored = docs.select("doc_id", (_fold(F.col("doc_id"), 5) == 0).alias("held_out"),
                          quality.score_column(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
 
