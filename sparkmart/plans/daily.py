@@ -21,6 +21,7 @@ from sparkmart.operators import incremental
 from sparkmart.plans import loads
 from sparkmart.plans.mart import refresh_ledger
 from sparkmart.schemas import DELIVERY_FIELDS
+from sparkmart.sources.feeds import DELIVERIES
 from sparkmart.sources.tables import Warehouse
 
 
@@ -46,12 +47,13 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
 
     # Reject conflicting orders before any write, staging included: check the
     # staged rows together with those the new pages would add.
+    parsed = loads.parse_new_pages(wh, DELIVERIES, pages)
     probe = in_reach(wh.read("stg_deliveries").select("id", *DELIVERY_FIELDS)
-                     .unionByName(loads.pending_deliveries(wh, pages))).where(usable)
-    loads.check_batch(loads.distinct_contents(probe))
+                     .unionByName(loads.pending_deliveries(parsed))).where(usable)
+    loads.check_batch(probe)
 
     loads.stage_courier_feed(wh, pages)
-    loads.stage_delivery_feed(wh, pages)
+    loads.stage_delivery_feed(wh, pages, parsed)
     reached = in_reach(wh.read("stg_deliveries"))
     # Staging does not change during the load, so a lost cached block is
     # recomputed to the same rows.

@@ -126,9 +126,13 @@ def stage_courier_feed(wh: Warehouse, pages: DataFrame | None = None) -> DataFra
     return _stage(wh, feeds.COURIERS, pages)
 
 
-def stage_delivery_feed(wh: Warehouse, pages: DataFrame | None = None) -> DataFrame:
-    """Stage new /deliveries pages into typed rows, bad pages and objects quarantined."""
-    return _stage(wh, feeds.DELIVERIES, pages)
+def stage_delivery_feed(wh: Warehouse, pages: DataFrame | None = None,
+                        parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Stage new /deliveries pages into typed rows, bad pages and objects quarantined.
+
+    ``parsed`` hands over what ``parse_new_pages`` made of the same pages.
+    """
+    return _stage(wh, feeds.DELIVERIES, pages, parsed=parsed)
 
 
 def stage_pages(wh: Warehouse, endpoint: str, pages: DataFrame) -> DataFrame:
@@ -155,7 +159,14 @@ def _staging_table(endpoint: str) -> str:
     return "stg_couriers" if endpoint == feeds.COURIERS else "stg_deliveries"
 
 
-def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: str | None = None) -> DataFrame:
+def parse_new_pages(wh: Warehouse, endpoint: str, pages: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The endpoint's new pages and their objects, each cached, so that JSON is parsed once however often they are read."""
+    new_pages = _new_pages(wh, endpoint, pages).withColumn("_usable", feeds.is_usable(endpoint)).cache()
+    return new_pages, _parse(new_pages.where("_usable"), endpoint).cache()
+
+
+def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: str | None = None,
+           parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Stage new pages of one endpoint.
 
     Order of writes: quarantine, then the page log with each page's reserved
@@ -168,9 +179,7 @@ def _stage(wh: Warehouse, endpoint: str, pages: DataFrame | None, stop_after: st
     """
     table = _staging_table(endpoint)
     _restage_missing_blocks(wh, endpoint)
-    new_pages = _new_pages(wh, endpoint, pages).withColumn("_usable", feeds.is_usable(endpoint)).cache()
-    # Each page's JSON is parsed once; good and quarantined objects both read this.
-    rows = _parse(new_pages.where("_usable"), endpoint).cache()
+    new_pages, rows = parsed or parse_new_pages(wh, endpoint, pages)
     good = rows.where(F.col("_reason").isNull())
     stats = good.agg(F.count(F.lit(1)).alias("n"),
                      *([M.ts_text(F.max("order_ts")).alias("top")] if endpoint == feeds.DELIVERIES else [])).first()
@@ -231,12 +240,9 @@ def advanced_mark(wh: Warehouse, key: str, top: str | None) -> tuple[str, str] |
     return ts_mark(key, top) if top is not None and (saved is None or _ts_after(wh, top, saved)) else None
 
 
-def pending_deliveries(wh: Warehouse, pages: DataFrame | None = None) -> DataFrame:
-    """The delivery rows staging would add from new pages, without writing anything (ids NULL)."""
-    new_pages = _new_pages(wh, feeds.DELIVERIES, pages)
-    good = _parse(new_pages.where(feeds.is_usable(feeds.DELIVERIES)), feeds.DELIVERIES).where(
-        F.col("_reason").isNull())
-    return good.select(F.lit(None).cast("bigint").alias("id"), *DELIVERY_FIELDS)
+def pending_deliveries(parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The delivery rows staging would add from parsed pages, without writing anything (ids NULL)."""
+    return parsed[1].where(F.col("_reason").isNull()).select(F.lit(None).cast("bigint").alias("id"), *DELIVERY_FIELDS)
 
 
 def _restage_missing_blocks(wh: Warehouse, endpoint: str) -> None:
@@ -383,27 +389,31 @@ def distinct_contents(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*DELIVERY_FIELDS).agg(F.min("id").alias("first_id"))
 
 
-def without_facts(wh: Warehouse, contents: DataFrame) -> DataFrame:
+def without_facts(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Those rows whose order has no fact yet."""
-    order_ids = contents.select("order_id").distinct()
+    order_ids = batch.select("order_id").distinct()
     known = wh.read("dm_orders").select(F.col("order_id_source").alias("order_id"), "order_id_dwh").join(
         order_ids, "order_id", "left_semi")
     with_fact = known.join(wh.facts().select("order_id_dwh"), "order_id_dwh", "left_semi")
-    return contents.join(with_fact.select("order_id"), "order_id", "left_anti")
+    return batch.join(with_fact.select("order_id"), "order_id", "left_anti")
 
 
-def check_batch(contents: DataFrame) -> None:
+def check_batch(batch: DataFrame) -> None:
     """Fail before any write on NULL or over-long order ids, over-long delivery ids, or conflicting orders.
 
-    All rows of the batch count, also those of orders that have a fact.
+    All rows of the batch count, also those of orders that have a fact.  Rows
+    are compared by a hash of their nine fields and of which are NULL, so one
+    narrow row per order is shuffled.
     """
-    per_order = contents.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("contents"), F.max(too_long(F.col("delivery_id"))).alias("long_other"))
+    content = F.xxhash64(*DELIVERY_FIELDS, *[F.col(c).isNull() for c in DELIVERY_FIELDS])
+    per_order = batch.groupBy("order_id").agg(
+        F.min(content).alias("lowest"), F.max(content).alias("highest"),
+        F.max(too_long(F.col("delivery_id"))).alias("long_other"))
     _fail_on_counts(per_order, {
         "NULL order id": F.col("order_id").isNull(),
         "order id over 30 characters": too_long(F.col("order_id")),
         "delivery id over 30 characters": F.col("long_other"),
-        "order staged with conflicting contents": F.col("contents") > 1,
+        "order staged with conflicting contents": F.col("lowest") != F.col("highest"),
     })
 
 
@@ -454,9 +464,8 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
     ('dimensions' or 'facts') ends the run early without saving marks, as a
     stopped job would.
     """
-    contents = distinct_contents(batch).cache()
-    check_batch(contents)
-    candidates = without_facts(wh, contents).cache()
+    check_batch(batch)
+    candidates = distinct_contents(without_facts(wh, batch)).cache()
     growth = [
         ("dm_orders", candidates.select(F.col("first_id").alias("id"), "order_id"),
          "order_id", "order_id_dwh", None),
@@ -476,7 +485,6 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
     # A frozen copy: the result must not be recomputed after the facts change.
     facts = resolve_facts(wh, candidates).checkpoint(eager=True)
     candidates.unpersist()
-    contents.unpersist()
     latest = check_facts(facts)
     wh.append(facts, "fct_deliveries")
     return facts.select(

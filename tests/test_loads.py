@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.operators.ledger import courier_ledger, courier_ledger_history
+from sparkmart.operators import incremental
 from sparkmart.plans import daily, jobs, loads, mart
 from sparkmart.sources.tables import read_input
 from tests.compare import assert_same_rows, rows_of_spark
@@ -85,6 +86,19 @@ def test_warehouse_load_laws(spark, sf01):
     assert set(rows_of_pandas(given, cols)) <= set(rows)
     # one fact per order
     assert first.count() == first.select("order_id_source").distinct().count()
+    # every new fact has the values staged for its order
+    known = {r.courier_id for r in wh.read("stg_couriers").collect()}
+    staged = {r.order_id: (r.order_id, r.delivery_id, r.courier_id if r.courier_id in known else None, r.order_ts,
+                           r.delivery_ts, r.address, r.rate, r.tip_sum, r["sum"])
+              for r in wh.read("stg_deliveries").where(F.col("order_ts") > F.lit(jobs.FIRST_LOAD_REACH).cast("timestamp_ntz")).collect()
+              if r.order_id is not None and len(r.order_id) <= 30}
+    old = {r.order_id_source for r in given.itertuples()}
+    new = {r.order_id_source: tuple(r) for r in first.collect() if r.order_id_source not in old}
+    assert new == {k: v for k, v in staged.items() if k not in old}
+    # the marks are the latest times staged
+    saved = incremental.read_marks(wh.read("wf_settings"))
+    assert saved["dds_dm_orders"] == saved["stg_deliveries"] == loads._max_ts_text(wh.read("stg_deliveries"), "order_ts")
+    assert saved["dds_dm_deliveries"] == loads._max_ts_text(wh.read("stg_deliveries"), "delivery_ts")
     marks = wh.read("wf_settings").count()
     stg = wh.read("stg_deliveries").count()
     mart_rows = sorted(rows_of_spark(wh.mart().drop("id"), wh.mart().drop("id").columns), key=repr)
