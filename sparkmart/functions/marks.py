@@ -38,8 +38,9 @@ def decode_id(payload: Column) -> Column:
 
 def ts_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS.ffffff', dropping the fraction when it is zero."""
-    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.when(F.date_format(ts, "SSSSSS") == "000000", F.date_format(ts, "yyyy-MM-dd HH:mm:ss")).otherwise(full)
+    # A cast, unlike a format, never passes through the session's time zone.
+    text = ts.cast("string")
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def encode(json_key: str, text: Column) -> Column:

@@ -53,6 +53,11 @@ def parse_amount(text: Column) -> tuple[Column, Column]:
     return value, problem
 
 
+def content_hash(fields: list[str]) -> Column:
+    """A 64-bit hash of the fields and of which are NULL."""
+    return F.xxhash64(*fields, *[F.col(c).isNull() for c in fields])
+
+
 def too_long(text: Column) -> Column:
     """Whether a source id exceeds the declared 30 characters."""
     return F.coalesce(F.length(text) > ID_MAX_LENGTH, F.lit(False))

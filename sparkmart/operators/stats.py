@@ -44,8 +44,9 @@ def delivery_duration_quantiles(facts: DataFrame) -> DataFrame:
     the quantiles.
     """
     rows = facts.where(F.col("order_ts").isNotNull() & F.col("delivery_ts").isNotNull())
-    minutes = (F.unix_micros(F.col("delivery_ts").cast("timestamp")) -
-               F.unix_micros(F.col("order_ts").cast("timestamp"))) / F.lit(60_000_000.0)
+    # The difference of two zone-less times has no daylight saving in it.
+    parts = [F.extract(F.lit(unit), F.col("delivery_ts") - F.col("order_ts")) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")]
+    minutes = (parts[0] * 1440 + parts[1] * 60 + parts[2]).cast("double") + parts[3].cast("double") / 60
     on_time = F.when(F.col("delivery_ts") >= F.col("order_ts"), minutes)
     q = F.percentile_approx(on_time, [0.5, 0.9], QUANTILE_ACCURACY)
     return rows.groupBy(*_month(rows)).agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions import marks as M
 from sparkmart.functions.periods import day_bounds, midnight_before
-from sparkmart.functions.values import too_long
+from sparkmart.functions.values import content_hash, too_long
 from sparkmart.operators import control, incremental
 from sparkmart.operators.keys import assign_keys
 from sparkmart.schemas import DELIVERY_FIELDS
@@ -405,7 +405,7 @@ def check_batch(batch: DataFrame) -> None:
     are compared by a hash of their nine fields and of which are NULL, so one
     narrow row per order is shuffled.
     """
-    content = F.xxhash64(*DELIVERY_FIELDS, *[F.col(c).isNull() for c in DELIVERY_FIELDS])
+    content = content_hash(DELIVERY_FIELDS)
     per_order = batch.groupBy("order_id").agg(
         F.min(content).alias("lowest"), F.max(content).alias("highest"),
         F.max(too_long(F.col("delivery_id"))).alias("long_other"))
