@@ -67,7 +67,7 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
           accuracy: float = 0.99, seed: int = 7) -> LanguageModel:
     """Fits the model to labelled texts, each given as its distinct buckets and how often each occurs."""
     languages = sorted(set(labels))
-    rows = [(ids, (n / n.sum())[:, None], languages.index(y)) for (ids, n), y in zip(texts, labels, strict=True)]
+    rows = [(ids, (n / n.sum(dtype=np.int64)).astype(np.float32)[:, None], languages.index(y)) for (ids, n), y in zip(texts, labels, strict=True)]
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     aside, kept = order[:len(rows) // 5], order[len(rows) // 5:]
@@ -114,8 +114,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = [np.unique(subwords(t), return_counts=True) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("label"), pa.array([c[0] for c in counts], pa.list_(pa.int64())),
-             pa.array([c[1] for c in counts], pa.list_(pa.int64()))], ["id", "label", "buckets", "n"])
+            [batch.column("id"), batch.column("label"), pa.array([c[0].astype(np.uint16).tobytes() for c in counts], pa.binary()),
+             pa.array([np.minimum(c[1], 65535).astype(np.uint16).tobytes() for c in counts], pa.binary())],
+            ["id", "label", "buckets", "n"])
 
 
 def fit(docs: DataFrame, id_col: str, text_col: str, label_col: str, learn_from: Column) -> LanguageModel | None:
@@ -135,9 +136,10 @@ def fit(docs: DataFrame, id_col: str, text_col: str, label_col: str, learn_from:
         drawn |= (F.col(label_col) == label) & (place < int(min(1.0, SAMPLE_PER_LANGUAGE / n) * (1 << 30)))
     sample = labelled.filter(drawn).select(
         F.col(id_col).cast("string").alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text"))
-    rows = sample.mapInArrow(_counted, "id string, label string, buckets array<bigint>, n array<bigint>").collect()
+    rows = sample.mapInArrow(_counted, "id string, label string, buckets binary, n binary").collect()
     rows = sorted((r for r in rows if r.buckets), key=lambda r: (r.id or "", r.label, r.buckets))
-    return train([(np.array(r.buckets), np.array(r.n)) for r in rows], [r.label for r in rows]) if rows else None
+    texts = [(np.frombuffer(r.buckets, np.uint16), np.frombuffer(r.n, np.uint16)) for r in rows]
+    return train(texts, [r.label for r in rows]) if rows else None
 
 
 def identify(docs: DataFrame, id_col: str, text_col: str, model: LanguageModel | None) -> DataFrame:
