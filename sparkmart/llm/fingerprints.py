@@ -1,20 +1,25 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's terms are its distinct words, each weighing as many characters as it
-has.  For every term of weight S the sampler draws, from hashes of the term
-alone, r and c from Gamma(2, 1) and b from Uniform(0, 1), and forms
+A word that a text has n times weighs n times its length.  The text's terms are
+the single occurrences: a word's first, second and so on to its n-th, each
+weighing as many characters as the word has.  For every term of weight S the
+sampler draws, from hashes of the term alone, r and c from Gamma(2, 1) and b
+from Uniform(0, 1), and forms
 
     t = floor(ln S / r + b)        a = c / exp(r * (t - b + 1))
 
 The term with the smallest ``a`` is sampled, as the pair (term, t).  Two texts
 sample the same pair with probability equal to their generalised Jaccard
-similarity, sum of min(S) over sum of max(S).  Terms are first dealt by hash
-into ``SLOTS`` slots, and each slot samples once, so a term is drawn for once
-and not once per slot; the share of agreeing slots estimates the similarity.
-
-Because a draw depends on the term only, repeats of a word never change a
-minimum.  No word counts are needed, and the only grouping keeps one number
-per text and slot, combined before anything is shuffled.
+similarity: over all words, the sum of the smaller weights over the sum of the
+larger ones.  Terms are first dealt by hash into ``SLOTS`` slots, and each slot
+samples once, so a term is drawn for once and not once per slot; the share of
+agreeing slots estimates the similarity.  As the occurrences of a frequent word
+are dealt singly, no slot weighs much more than others, also in texts of few
+distinct words.
+
+Occurrences are numbered within a text by sorting its words, so the only
+grouping keeps one number per text and slot, combined before anything is
+shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ from pyspark.sql import functions as F
 SLOTS = 64
 _EMPTY = "----"
 _SPACE = "\t\n\x0b\x0c\r"
+# A word with all its repeats, in sorted words that each end in a blank.
+_RUN = r"([^ ]++ )\1*+"
 _DRAW_BITS = 25
 _ID_BITS = 16
 
@@ -40,19 +47,24 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str, out: str = "finger
 
     The fingerprint has four characters per slot: a hexadecimal name of the
     sampled pair, or ``----`` where no term fell into the slot.  A null or
-    blank text has only empty slots; rows that share their keys are read as
-    one text.  If ``texts`` is already partitioned by some of ``keys``, no
+    blank text has only empty slots.  Rows that share their keys are read as
+    copies of one text: a word counts as often as in the row that has it most.
+    If ``texts`` is already partitioned by some of ``keys``, no
     further shuffle is needed.  Other columns of ``texts`` are ignored.
     """
     names = [f"_k{i}" for i in range(len(keys))]
     rows = texts.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(text).alias("_text"))
-    # One blank is always among the words, so texts without words keep a row.
-    words = F.split(F.concat(F.lit(" "), F.translate(F.coalesce("_text", F.lit("")), _SPACE, " " * len(_SPACE))), " ")
-    terms = rows.select(*names, F.explode(words).alias("_term")).select(
+    words = F.split(F.translate(F.coalesce("_text", F.lit("")), _SPACE, " " * len(_SPACE)), " ")
+    in_order = F.concat(F.ltrim(F.array_join(F.sort_array(words), " ")), F.lit(" "))
+    # What follows the last run is blank, so texts without words keep a row.
+    runs = rows.select(*names, F.explode(F.split(F.regexp_replace(in_order, _RUN, "$0\n"), "\n")).alias("_run")).select(
+        *names, F.substring_index("_run", " ", 1).alias("_term"), F.length("_run").alias("_chars"))
+    count = F.greatest(F.expr("int(_chars div (length(_term) + 1))"), F.lit(1))
+    terms = runs.select(*names, "_term", F.explode(F.sequence(F.lit(1), count)).alias("_nth")).select(
         *names,
         F.length("_term").alias("_size"),
-        F.xxhash64("_term", F.lit(1)).alias("_x"),
-        F.xxhash64("_term", F.lit(2)).alias("_y"),
+        F.xxhash64("_term", "_nth", F.lit(1)).alias("_x"),
+        F.xxhash64("_term", "_nth", F.lit(2)).alias("_y"),
     )
     draws = terms.select(
         *names, "_size", "_x",

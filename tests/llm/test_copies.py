@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,6 +91,28 @@ def test_likeness_estimates_weighted_jaccard(spark):
     assert abs(near - expected) < 0.2
 
 
+def test_likeness_counts_repeated_words(spark):
+    rng = random.Random(11)
+    pairs = []
+    for i in range(20):
+        few = made_up(1, 20 + i, 12)[0].split()
+        text = rng.choices(few, [1 / (n + 1) for n in range(len(few))], k=400)
+        # The later half gives way to other words, or the whole is said twice.
+        pairs.append((text, text[:200] + made_up(1, 50 + i, 200)[0].split() if i % 2 else text * 2))
+    rows = [(2 * i + j, " ".join(words)) for i, pair in enumerate(pairs) for j, words in enumerate(pair)]
+    # A copy of a row changes nothing.
+    df = spark.createDataFrame(rows + rows[:1], "doc_id bigint, text string")
+    found = fingerprints.fingerprint(df, ["doc_id"], "text").withColumn("pair", F.expr("doc_id div 2"))
+    near = found.groupBy("pair").agg(F.min_by("fingerprint", "doc_id").alias("a"), F.max_by("fingerprint", "doc_id").alias("b"))
+    errors = []
+    for r in near.select("pair", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect():
+        a, b = (Counter(words) for words in pairs[r.pair])
+        expected = sum(len(w) * n for w, n in (a & b).items()) / sum(len(w) * n for w, n in (a | b).items())
+        errors.append(r.near - expected)
+    assert max(map(abs, errors)) < 0.25
+    assert abs(sum(errors) / len(errors)) < 0.05
+
+
 def brute_hits(text, items, size=13):
     words = re.findall(r"[a-z0-9\u0080-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hit, named = np.zeros(len(words), bool), set()
