@@ -1,24 +1,24 @@
-"""Main text of web pages, by wrappers inferred from the pages of each host.
-
-Pages of one host come from one template.  Their token streams are aligned
-element by element, by place in the markup, into a wrapper: a regular
-expression without alternatives.  An element that some pages lack becomes
-optional, one that occurs several times in a page becomes a repeated group,
-and text that differs between pages becomes a text slot, while text that never
-differs belongs to the template.  The wrapper says where a host keeps its
-articles, and that part of every page is extracted.
-
-A wrapper is a set of places with counts, so wrappers of single pages combine
-by sums, minima and maxima before anything is shuffled, and a host with a third
-of all pages costs no task more than others.
+"""Main text of web pages, told apart from what the pages of each host share.
+
+Pages of one host come from one template.  A block of text that stands at the
+same place in the markup on most of a host's pages belongs to the template;
+copies of one article count as one page here, so that they do not make a
+template of their own text.  Where a host keeps its articles in an ``article``
+or ``main`` element, that element is extracted.  Elsewhere it is the innermost
+element of each page that holds all its text outside the template.
+
+Blocks are counted by hash, in sums that combine before they are shuffled, so a
+host with a third of all pages costs no task more than others.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,7 +48,13 @@ _OUTSIDE_NAMES = frozenset(
     "pagination popup promo promotion recommended related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
 _MOST_DEPTH = 60
+# A template shows in so many different pages at least.
 _FIXED_ON = 3
+# Stands for the page itself among the marks of its blocks.
+_PAGE = 0
+
+# A block's place (a path of elements), its text, and the numbers of the elements that hold it.
+Block = tuple[str, str, tuple[int, ...]]
 
 
 def _is_outside(tag: str, attributes: str, within: str) -> bool:
@@ -58,20 +64,20 @@ def _is_outside(tag: str, attributes: str, within: str) -> bool:
         not in_article and (tag == "header" or "header" in names))
 
 
-def blocks(html: str | None) -> list[tuple[str, str]]:
-    """The page's blocks of text in order, each with its place: a path of elements.
+def blocks(html: str | None) -> list[Block]:
+    """The page's blocks of text in order, each with its place and the elements around it.
 
     A ``!`` marks elements that surround articles.  Markup that is never closed,
     or cut off, ends where its parent does.
     """
-    stack, found, parts, muted = [("", "")], [], [], []
-    opened = Counter()
+    stack, found, parts, muted = [("", "", ())], [], [], []
+    opened, n_elements = Counter(), 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append((stack[-1][1], text))
+            found.append((stack[-1][1], text, stack[-1][2]))
 
     def leave() -> None:
         opened[stack.pop()[0]] -= 1
@@ -106,106 +112,99 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
                 tag == "tr" and stack[-1][0] in ("td", "th", "tr")):
             leave()
         if tag not in _EMPTY:
-            within = stack[-1][1]
-            mark = "!" if _is_outside(tag, token["attributes"] or "", within) else ""
-            stack.append((tag, f"{within}/{mark}{tag}" if len(stack) < _MOST_DEPTH else within))
+            _, within, holders = stack[-1]
+            if len(stack) < _MOST_DEPTH:
+                mark = "!" if _is_outside(tag, token["attributes"] or "", within) else ""
+                within = f"{within}/{mark}{tag}"
+                n_elements += 1
+                # A paragraph or heading is never all of an article.
+                holders = holders if tag in _PROSE else (*holders, n_elements)
+            stack.append((tag, within, holders))
             opened[tag] += 1
     end_block()
     return found
 
 
-def page_wrapper(page: list[tuple[str, str]]) -> dict[str, tuple[int, int, int]]:
-    """Per place: how many blocks, how many characters, and a hash of the text."""
-    wrapper: dict[str, tuple[int, int, int]] = {}
-    for place, text in page:
-        n, chars, mark = wrapper.get(place, (0, 0, 0))
-        wrapper[place] = n + 1, chars + len(text), (mark * 31 + sum(text.encode("utf-8", "replace")) + len(text)) % (1 << 62)
-    return wrapper
+def block_mark(place: str, text: str) -> int:
+    """A number that names a text at a place."""
+    return int.from_bytes(blake2b(f"{place} {text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True) or 1
 
 
 def _inside(place: str, root: str) -> bool:
     return (place == root or place.startswith(root + "/")) and "/!" not in place[len(root):]
 
 
-def article_place(slots: list[tuple[str, int, int, bool]]) -> tuple[str, list[str]]:
-    """Where a wrapper keeps its articles, and the places within that only hold template text.
-
-    ``slots``: place, pages that fill it, characters, and whether its text is
-    the same on all of several pages.  An ``article`` or ``main`` element
-    holds the articles if there is one; if not, the innermost element with
-    most of the text outside menus and the like.
-    """
+def article_place(chars_at: Iterable[tuple[str, int]]) -> str | None:
+    """The ``article`` or ``main`` element that holds the articles, from places and their characters."""
     named = Counter()
-    for place, _, chars, _ in slots:
+    for place, chars in chars_at:
         for m in re.finditer(r"/(?:article|main)(?=/|$)", place):
             if _inside(place, place[:m.end()]):
                 named[place[:m.end()]] += chars
-    if named:
-        most = max(named.values())
-        # The innermost of those with nearly all of the text.
-        root = max((p for p, chars in named.items() if chars >= 0.9 * most), key=lambda p: (p.count("/"), p))
-    else:
-        root = ""
-        while True:
-            parts = Counter()
-            for place, _, chars, _ in slots:
-                if _inside(place, root) and place != root:
-                    parts[root + "/" + place[len(root) + 1:].split("/")[0]] += chars
-            total = sum(c for p, _, c, _ in slots if _inside(p, root))
-            best = max(parts, key=lambda p: (parts[p], p), default=None)
-            if best is None or parts[best] < 0.6 * total or best.rsplit("/", 1)[1] in _PROSE:
-                break
-            root = best
-    inner = [s for s in slots if _inside(s[0], root)]
-    if all(fixed for *_, fixed in inner):
-        return root, []
-    return root, [place for place, _, _, fixed in inner if fixed and place.rsplit("/", 1)[-1] not in _PROSE | {""}]
-
-
-def main_text(page: list[tuple[str, str]], root: str | None, template: list[str]) -> str:
-    """The page's blocks at the host's article place, one a line; at its own if it has none there."""
-    kept = [text for place, text in page if _inside(place, root) and place not in template] if root is not None else []
-    if not kept and page:
-        own, _ = article_place([(p, 1, chars, False) for p, (_, chars, _) in page_wrapper(page).items()])
-        kept = [text for place, text in page if _inside(place, own)]
-    return "\n".join(kept)
-
-
-def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["host", "place", "pages", "least", "most", "chars", "low", "high"]
+    if not named:
+        return None
+    most = max(named.values())
+    # The innermost of those with nearly all of the text.
+    return max((p for p, chars in named.items() if chars >= 0.9 * most), key=lambda p: (p.count("/"), p))
+
+
+def main_text(page: list[Block], root: str | None, template: Collection[int]) -> str:
+    """The page's article, one block a line; ``root`` is the host's article place and ``template`` has its marks."""
+    inner = [b for b in page if root is not None and _inside(b[0], root)]
+    if not inner:
+        root = article_place((place, len(text)) for place, text, _ in page)
+        inner = [b for b in page if _inside(b[0], root or "")]
+    own = [b for b in inner if block_mark(b[0], b[1]) not in template]
+    if not own:
+        return "\n".join(text for _, text, _ in inner)
+    shared = () if root is not None else tuple(commonprefix([holders for *_, holders in own]))
+    # Fixed headings and paragraphs within an article are part of it.
+    return "\n".join(b[1] for b in inner if b[2][:len(shared)] == shared and (
+        b[0].rsplit("/", 1)[-1] in _PROSE | {""} or block_mark(b[0], b[1]) not in template))
+
+
+def _count_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        slots: dict[tuple[str, str], list[int]] = {}
+        places: Counter[tuple[str, str]] = Counter()
+        marks: set[tuple[str, int, int]] = set()
         for host, html in zip(batch["host"], batch["html"], strict=True):
-            for place, (n, chars, mark) in page_wrapper(blocks(html)).items():
-                s = slots.setdefault((host, place), [0, n, n, 0, mark, mark])
-                s[:] = s[0] + 1, min(s[1], n), max(s[2], n), s[3] + chars, min(s[4], mark), max(s[5], mark)
-        yield pd.DataFrame([(*k, *v) for k, v in slots.items()], columns=columns)
-
-
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The wrapper of each host, from its ``host`` and ``html``: one row per host and place.
-
-    ``optional``, ``repeated`` and ``fixed`` say how the element stands in the
-    regular expression; ``pages`` and ``chars`` count what fills it.
-    """
-    slots = pages.mapInPandas(_places, "host string, place string, pages bigint, least bigint, most bigint, "
-                                       "chars bigint, low bigint, high bigint")
-    merged = slots.groupBy("host", "place").agg(
-        F.sum("pages").alias("pages"), F.max("most").alias("most"), F.sum("chars").alias("chars"),
-        F.min("low").alias("low"), F.max("high").alias("high"))
-    return merged.select("host", "place", "pages", "chars", (F.col("most") > 1).alias("repeated"),
-                         ((F.col("low") == F.col("high")) & (F.col("pages") >= _FIXED_ON)).alias("fixed"))
+            page = blocks(html)
+            for place, text, _ in page:
+                if "/article" in place or "/main" in place:
+                    places[host, place] += len(text)
+            body = [(place, text) for place, text, _ in page if "/!" not in place]
+            if body:
+                content = block_mark("", "\n".join(text for _, text in body))
+                marks.update((host, mark, content) for mark in {_PAGE, *(block_mark(*b) for b in body)})
+        rows = [(host, place, None, None, n) for (host, place), n in places.items()] + [
+            (host, None, mark, content, 0) for host, mark, content in marks]
+        # As objects, since numbers beside nulls would become floats and lose digits.
+        yield pd.DataFrame(rows, columns=["host", "place", "mark", "content", "chars"], dtype=object)
+
+
+def infer_templates(pages: DataFrame) -> DataFrame:
+    """Per ``host``: places of articles with their characters, and the marks of its template's blocks."""
+    counted = pages.mapInPandas(_count_blocks, "host string, place string, mark bigint, content bigint, chars bigint")
+    once = counted.groupBy("host", "place", "mark", "content").agg(F.sum("chars").alias("chars"))
+    found = once.groupBy("host", "place", "mark").agg(F.sum("chars").alias("chars"), F.count("content").alias("pages"))
+    # Texts of one or two pages are most of all; they go before a host's rows meet.
+    found = found.filter(F.col("place").isNotNull() | (F.col("mark") == _PAGE) | (F.col("pages") >= _FIXED_ON)).checkpoint()
+    hosts = found.filter(F.col("mark") == _PAGE).select("host", F.col("pages").alias("of"))
+    fixed = F.when((F.col("mark") != _PAGE) & (2 * F.col("pages") > F.col("of")), F.col("mark"))
+    return found.join(hosts, "host").filter(F.col("place").isNotNull() | fixed.isNotNull() | (F.col("mark") == _PAGE)).groupBy(
+        "host").agg(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "chars"))).alias("places"),
+                    F.collect_list(fixed).alias("template"))
 
 
 def _choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        chosen = [article_place([(s["place"], s["pages"], s["chars"], s["fixed"]) for s in slots]) for slots in batch["slots"]]
-        yield pd.DataFrame({"host": batch["host"], "root": [c[0] for c in chosen], "template": [c[1] for c in chosen]})
+        roots = [article_place((p["place"], p["chars"]) for p in places) for places in batch["places"]]
+        yield batch[["host", "template"]].assign(root=roots)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [main_text(blocks(html), root, list(template) if template is not None else [])
+        texts = [main_text(blocks(html), root, frozenset(template) if template is not None else frozenset())
                  for html, root, template in zip(batch["html"], batch["root"], batch["template"], strict=True)]
         yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
@@ -215,13 +214,12 @@ def extract_text(pages: DataFrame, id_col: str, url_col: str, html_col: str) ->
 
     Character references are decoded and white space inside a block becomes one
     space.  A page without text, a null or an empty one has an empty text.
-    Pages without a readable host share one wrapper.
+    Pages without a readable host are taken as one host's.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
                         F.col(html_col).alias("html"), host.alias("host"))
-    wrappers = infer_wrappers(rows.select("host", "html")).groupBy("host").agg(
-        F.collect_list(F.struct("place", "pages", "chars", "fixed")).alias("slots"))
-    places = wrappers.mapInPandas(_choose, "host string, root string, template array<string>")
+    places = infer_templates(rows.select("host", "html")).mapInPandas(
+        _choose, "host string, template array<bigint>, root string")
     return rows.join(places, "host", "left").select("page_id", "url", "html", "root", "template").mapInPandas(
         _extract, "page_id bigint, url string, text string, n_chars bigint")

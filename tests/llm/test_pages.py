@@ -43,6 +43,31 @@ def test_pages_without_an_article_element(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Long text number {i} here.\nAnd {i} more." for i in range(4)}
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://e.example/{i}", html) for i, html in enumerate(pages)]
+    found = extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"),
+                                    "page_id", "url", "html").collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_title_and_lead_beside_a_nested_body(spark):
+    html = "<div><h1>Title {0}</h1><p>Lead {0}</p><div><p>Long body {0}" + " and more" * 40 + "</p></div></div>"
+    assert texts_of(spark, [html.format(i) for i in range(4)]) == [
+        f"Title {i}\nLead {i}\nLong body {i}" + " and more" * 40 for i in range(4)]
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    copy = "<nav>Page {0}</nav><article><p>Start</p><section>Only here</section></article>"
+    other = "<article><p>Other {0}</p><div>Print this</div></article>"
+    assert texts_of(spark, [copy.format(i) for i in range(6)] + [other.format(i) for i in range(4)]) == [
+        "Start\nOnly here"] * 6 + [f"Other {i}" for i in range(4)]
+
+
+def test_template_beside_an_article_in_equal_elements(spark):
+    html = "<div><p>Welcome</p></div><div><h2>Notes</h2><p>Article {0}</p><p>goes on {0}</p></div>"
+    assert texts_of(spark, [html.format(i) for i in range(4)]) == [f"Notes\nArticle {i}\ngoes on {i}" for i in range(4)]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "no host", "plain text"), (4, "http://c.example", "<p>cut off <b"),
             (5, "http://c.example", "<div>" * 50_000 + "deep"), (5, "http://c.example", "<p>again"), (6, "http://d.example", "<nav>x</nav>")]
