@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sparkmart.operators import checks, control, incremental, ledger, staging, stats
 from sparkmart.operators.keys import assign_keys, max_key
 from sparkmart.plans import daily, loads, mart
+from sparkmart.schemas import LEDGER_COLUMNS
 from sparkmart.session import new_work_folder
 from sparkmart.sources import feeds
 from sparkmart.sources.tables import LAYER_TABLES, Warehouse, read_input
@@ -420,7 +421,7 @@ def run_stream_load_fact(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     wh = seeded_warehouse(spark, folder, ["fct_deliveries", "dm_couriers"], "stream-ledger")
     _await(streams.ledger_stream(wh, f"{wh.root}/_checkpoints/ledger"))
-    return streams.streamed_ledger(wh)
+    return wh.mart().select(*LEDGER_COLUMNS)
 
 
 def run_stream_quarantine_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sparkmart.functions.periods import month_start, periods_before
 from sparkmart.operators.keys import assign_keys, max_key
 from sparkmart.operators.ledger import courier_ledger, courier_ledger_history
-from sparkmart.sources.tables import FACT_PARTITION, Warehouse
+from sparkmart.sources.tables import FACT_PARTITION, Warehouse, same_month
 
 ID_ORDER = ["settlement_year", "settlement_month", "courier_id"]
 
@@ -39,6 +39,16 @@ def refresh_ledger(wh: Warehouse, as_of, months: int = 2) -> DataFrame:
     return wh.mart()
 
 
+def update_ledger(wh: Warehouse, changed: DataFrame) -> None:
+    """Put ``changed`` courier-months into the mart, replacing only the months they are in."""
+    stored = wh.mart()
+    periods = changed.select("courier_id", "settlement_year", "settlement_month")
+    months = periods.select("settlement_year", "settlement_month").distinct()
+    kept = stored.join(months, same_month(stored, months), "left_semi")
+    kept = kept.join(periods, same_month(kept, periods) & kept["courier_id"].eqNullSafe(periods["courier_id"]), "left_anti")
+    wh.replace_mart_months(kept.unionByName(_with_ids(changed, max_key(stored, "id"))))
+
+
 def rebuild_ledger(wh: Warehouse) -> DataFrame:
     """Replace the whole mart with the ledger over all facts."""
     stored = wh.mart()

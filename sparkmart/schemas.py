@@ -60,8 +60,8 @@ KEY_MARKS = "table_name string, column_name string, max_key bigint"
 # Staged rows a load refused (conflicting or invalid orders), with the reason.
 ROW_QUARANTINE = "id bigint, order_id string, reason string, run_id bigint"
 
-# Courier-months priced anew by the ledger stream, with the micro-batch that did it.
-LEDGER_UPDATES = TABLES["dm_courier_ledger"].replace("id bigint", "batch bigint", 1)
+# Whole months that replace those of a mart snapshot; of each month the last change holds.
+MART_MONTHS = "snapshot bigint, change bigint, " + TABLES["dm_courier_ledger"].strip()
 
 # Staged courier rows that begin a new name.
 COURIER_NAMES = "courier_id string, name string, from_id bigint"

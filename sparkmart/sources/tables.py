@@ -9,7 +9,8 @@
   refresh writes the next snapshot and readers take the newest, so replacing
   months never deletes files and a crashed refresh leaves the last good
   snapshot current.  Old snapshots remain for audit until an operator clears
-  them.
+  them.  Between snapshots, single months are replaced by rows in
+  ``mart_months``, which readers take in place of the snapshot's.
 * A warehouse may start from a read-only snapshot folder (``base``) holding
   tables as ``{name}.parquet``.  Reads see the snapshot's rows plus the
   warehouse's own appends; writes only ever go to the warehouse's root.  This
@@ -20,13 +21,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from sparkmart.schemas import (
-    COURIER_NAMES, LEDGER_UPDATES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, ROW_QUARANTINE, TABLES, struct,
+    COURIER_NAMES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, MART_MONTHS, ROW_QUARANTINE, TABLES, struct,
 )
 
 FACT_PARTITION = "order_month"
@@ -44,7 +45,7 @@ EXTRA_TABLES = {
     "row_quarantine": ROW_QUARANTINE,
     "key_marks": KEY_MARKS,
     "dm_courier_names": COURIER_NAMES,
-    "ledger_updates": LEDGER_UPDATES,
+    "mart_months": MART_MONTHS,
 }
 
 
@@ -203,6 +204,16 @@ class Warehouse:
 
     def mart(self) -> DataFrame:
         version = self.mart_version()
+        stored = self._mart_snapshot(version)
+        if not self._own("mart_months"):
+            return stored
+        months = self.read("mart_months").where(F.col("snapshot") == version)
+        latest = months.groupBy("settlement_year", "settlement_month").agg(F.max("change").alias("change"))
+        current = months.join(latest, same_month(months, latest) & (months["change"] == latest["change"]), "left_semi")
+        kept = stored.join(latest, same_month(stored, latest), "left_anti")
+        return kept.unionByName(current.select(*stored.columns))
+
+    def _mart_snapshot(self, version: int) -> DataFrame:
         schema = struct(TABLES[MART])
         if version == 0:
             if self._in_base(MART):
@@ -236,6 +247,15 @@ class Warehouse:
         self.record_key(MART, "version", version)
         return version
 
+    def replace_mart_months(self, df: DataFrame) -> None:
+        """Let ``df``, all rows of some months, take the place of these months in the mart.
+
+        ``df`` may read the current mart.  Other months are neither read nor written.
+        """
+        version = self.mart_version()
+        last = self.read("mart_months").where(F.col("snapshot") == version).agg(F.max("change")).first()[0] or 0
+        self.append(df.withColumns({"snapshot": F.lit(version), "change": F.lit(last + 1)}), "mart_months")
+
     def recorded_keys(self) -> dict:
         """Every recorded key high-water mark, ``{(table, column): max}`` (one row per table and column)."""
         rows = self.read("key_marks").groupBy("table_name", "column_name").agg(F.max("max_key").alias("m")).collect()
@@ -277,6 +297,12 @@ class Warehouse:
         return self
 
 
+def same_month(left: DataFrame, right: DataFrame) -> Column:
+    """Whether two ledger rows are of one settlement month; undated rows share one."""
+    return (left["settlement_year"].eqNullSafe(right["settlement_year"])
+            & left["settlement_month"].eqNullSafe(right["settlement_month"]))
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.functions.values import too_long
-from sparkmart.operators.ledger import PERIOD, attach_courier_name, price_totals
+from sparkmart.operators.ledger import attach_courier_name, price_totals
 from sparkmart.plans import loads
+from sparkmart.plans.mart import update_ledger
 from sparkmart.schemas import LEDGER_COLUMNS
 from sparkmart.sources.feeds import COURIERS, DELIVERIES
-from sparkmart.sources.tables import Warehouse
+from sparkmart.sources.tables import MART, Warehouse
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -79,10 +80,11 @@ def ledger_stream(wh: Warehouse, checkpoint: str, max_files: int | None = None,
 
     A stateful aggregation keeps count, sums and mean rating per courier key
     and month; in update mode each micro-batch receives only the periods
-    that changed.  Those are priced, named and appended with the number of
-    the micro-batch; ``streamed_ledger`` reads the last row of each period.
-    A micro-batch that is repeated writes the same rows under its number.
+    that changed.  Those are priced, named and put into the mart, where only
+    their months are replaced.  A micro-batch that is repeated replaces them
+    with the same rows.
     """
+    wh.create(MART)
     facts = wh.stream("fct_deliveries", max_files)
     totals = facts.groupBy(
         F.col("courier_id_dwh").alias("courier_id"),
@@ -96,20 +98,14 @@ def ledger_stream(wh: Warehouse, checkpoint: str, max_files: int | None = None,
     )
 
     def apply_changes(changed: DataFrame, batch_id: int) -> None:
-        priced = price_totals(attach_courier_name(changed, wh.read("dm_couriers")))
-        wh.append(priced.withColumn("batch", F.lit(batch_id)), "ledger_updates")
+        changed = changed.checkpoint(eager=True)
+        if not changed.isEmpty():
+            update_ledger(wh, price_totals(attach_courier_name(changed, wh.read("dm_couriers"))).select(*LEDGER_COLUMNS))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(apply_changes)
     return _run(writer, checkpoint, available_now)
 
 
-def streamed_ledger(wh: Warehouse) -> DataFrame:
-    """The payout ledger as the stream has it now."""
-    values = [c for c in LEDGER_COLUMNS if c not in PERIOD]
-    latest = wh.read("ledger_updates").groupBy(*PERIOD).agg(F.max_by(F.struct(*values), F.col("batch")).alias("row"))
-    return latest.select(*PERIOD, "row.*").select(*LEDGER_COLUMNS)
-
-
 def quarantine_rules() -> list:
     """Row rules for staged deliveries, first match wins."""
     return [

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.ledger import COURIER_LEDGER_HISTORY_SQL
 from sparkmart.plans import jobs, loads
+from sparkmart.schemas import LEDGER_COLUMNS
 from sparkmart.session import new_work_folder
 from sparkmart.sources.tables import Warehouse, read_input
 from sparkmart.streaming import jobs as streams
@@ -53,7 +54,17 @@ def test_ledger_stream_restart_equals_history(spark, sf01):
     wh.append(second, "fct_deliveries")
     streams.ledger_stream(wh, checkpoint).awaitTermination()
     streams.ledger_stream(wh, checkpoint).awaitTermination()
-    assert_same_rows(streams.streamed_ledger(wh), duck(sf01, COURIER_LEDGER_HISTORY_SQL))
+    loads.create_layers(wh)
+    assert_same_rows(wh.mart().select(*LEDGER_COLUMNS), duck(sf01, COURIER_LEDGER_HISTORY_SQL))
+    assert wh.mart().select("id").distinct().count() == wh.mart().count()
+    # One more order changes its month only.
+    before = wh.read("mart_months").agg(F.max("change")).first()[0]
+    late = wh.facts().where(F.col("order_ts").isNotNull()).limit(1).checkpoint()
+    wh.append(late, "fct_deliveries")
+    streams.ledger_stream(wh, checkpoint).awaitTermination()
+    months = wh.read("mart_months").where(F.col("change") > before).select("settlement_year", "settlement_month").distinct()
+    assert months.collect() == late.select(F.year("order_ts"), F.month("order_ts")).collect()
+    assert wh.mart().agg(F.sum("orders_count")).first()[0] == wh.facts().count()
 
 
 def test_quarantine_stream(spark, odd):
