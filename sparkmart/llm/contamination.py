@@ -193,7 +193,9 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFr
         F.sum(F.greatest(F.col("end") - F.greatest("start", "reached"), F.lit(0))).alias("n_hit"))
     items = found.select(*key, "words").distinct().join(windows.select("words", "item_id").distinct(), "words").groupBy(
         *key).agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    result = covered.join(items, key).withColumnsRenamed({"doc_id": "hit_id", "text_hash": "hit_text"})
+    items = items.withColumnsRenamed({"doc_id": "hit_id", "text_hash": "hit_text"})
+    result = covered.join(items, covered["doc_id"].eqNullSafe(items["hit_id"]) & (
+        covered["text_hash"] == items["hit_text"])).select("hit_id", "hit_text", "n_hit", "items")
     return scanned.join(result, scanned["doc_id"].eqNullSafe(result["hit_id"]) & (
         scanned["text_hash"] == result["hit_text"]), "left").select(
         "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),

@@ -144,6 +144,15 @@ def test_passages_equal_brute_force(spark):
         assert (r.n_words, r.n_hit, r["items"]) == brute_hits(texts[r.doc_id], items), texts[r.doc_id]
 
 
+def test_passages_in_documents_without_an_id(spark):
+    passage, other = made_up(2, 7, 30)
+    docs = spark.createDataFrame([(None, passage, "", 0), (None, other, "", 0), (1, passage, "", 0)], SCHEMA)
+    bench = spark.createDataFrame([(5, passage)], "item_id bigint, text string")
+    found = contamination.find_passages(docs, "doc_id", "text", bench, "item_id", "text").collect()
+    assert sorted((str(r.doc_id), r.n_hit, r["items"]) for r in found) == [
+        ("1", 30, ["5"]), ("None", 0, []), ("None", 30, ["5"])]
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "a b")]), ([(1, "a b", "", 0)], [])])
 def test_passages_with_an_empty_table(spark, docs, items):
     found = contamination.find_passages(spark.createDataFrame(docs, SCHEMA), "doc_id", "text",
