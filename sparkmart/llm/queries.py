@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm import contamination, extraction, language, mixing, near_duplicates, quality, sharding, warc
+from sparkmart.llm import (contamination, divergence, extraction, language, mixing, near_duplicates, quality, sharding,
+                           tokens, vector_codes, warc)
 from sparkmart.session import new_work_folder
 
 SHARDS = 8
@@ -84,3 +87,29 @@ def run_archive(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(_table(spark, folder, "pages"), archives, "page_id", "url", "html", F.lit(CRAWLED).cast("timestamp"))
     return warc.merged_index(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range", "place")
+
+
+def run_source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each source's word use differs from that of others in its language, and by which terms."""
+    return divergence.audit_sources(_table(spark, folder, "documents"), "text", "lang", "source")
+
+
+def run_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Length and checksum of each document's token ids, and of the text decoded from them.
+
+    ``tokenizer`` is a vocabulary file, by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = tokens.read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = tokens.encode(_table(spark, folder, "documents"), "doc_id", "text", vocabulary)
+    return tokens.decode(encoded, "ids", vocabulary).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for each embedding, and how far it is from the vector, also in sum per label."""
+    coded, books = vector_codes.compress(_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    coded = coded.checkpoint()
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, coded["label"].eqNullSafe(labels["of_label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
