@@ -18,98 +18,137 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.session import shared_dir, shuffle_partitions
 
-# Counts that a block holds before it leaves as a run.
-BLOCK_COUNTS = 1_000_000
+# Bytes of text that fill a block, and documents that are added to it at once.
+BLOCK_BYTES, _AT_ONCE = 1 << 24, 256
 MIN_DOCUMENTS, TOP = 10, 10
 SHARE = 1_000_000_000
+# Terms by sources whose shares are compared at once.
+_CELLS = 1 << 20
 # Bytes as they count in terms: A-Z lower-cased, blanks for all that no term has.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-_RUN = "term binary, lang string, source string, n bigint, documents bigint"
 
 
-def terms_of(text: bytes) -> list[bytes]:
-    """Runs of letters a-z and non-ASCII characters, lower-cased in A-Z."""
-    return text.translate(_FOLD).split()
+def _postings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some texts in order; per text and term of it, the text, the term's place and how often it occurs."""
+    words = pc.split_pattern(pa.array([t.translate(_FOLD) for t in texts.to_pylist()], pa.large_binary()), b" ")
+    text = np.repeat(np.arange(len(texts)), np.diff(np.asarray(words.offsets)))
+    found = words.flatten().dictionary_encode()
+    order = pc.array_sort_indices(found.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    named, n = np.unique(text * len(order) + place[found.indices.to_numpy()], return_counts=True)
+    return found.dictionary.take(pa.array(order)), *np.divmod(named, max(len(order), 1)), n
+
+
+def _run(block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's counts by term, language and source, in this order; each source also has an empty term."""
+    rows = pa.Table.from_batches(block).combine_chunks()
+    if not len(rows):
+        return
+    terms, text, term, n = _postings(rows["text"].chunk(0))
+    langs, sources = (rows[c].chunk(0).dictionary_encode() for c in ("lang", "source"))
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    groups, group = np.unique(group, return_inverse=True)
+    # Blanks side by side have empty words between them, which are none.
+    filled = term > 0 if terms[0].as_py() == b"" else np.ones(len(term), bool)
+    key = term[filled] * len(groups) + group[text[filled]]
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+    term, group = np.divmod(key[order][starts], len(groups))
+    none = np.zeros(len(groups), np.int64)
+    group = groups[np.concatenate([np.arange(len(groups)), group])]
+    run = pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([pa.array([b""] * len(groups), pa.binary()), terms.take(pa.array(term)).cast(pa.binary())]),
+         langs.dictionary.take(pa.array(group // len(sources.dictionary))),
+         sources.dictionary.take(pa.array(group % len(sources.dictionary))),
+         pa.array(np.concatenate([none, np.add.reduceat(n[filled][order], starts) if len(starts) else starts])),
+         pa.array(np.concatenate([none, np.diff(starts, append=len(order))]))],
+        ["term", "lang", "source", "n", "documents"])
+    for at in range(0, len(run), 1 << 16):
+        yield run.slice(at, 1 << 16)
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs sorted by term; an empty term stands for each source seen, since it may have no terms."""
-    counts: dict[tuple[str, str], dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
-    documents: dict[tuple[str, str], dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
-
-    def run() -> Iterator[pa.RecordBatch]:
-        rows = sorted((term, *group, n, documents[group][term]) for group, found in counts.items() for term, n in found.items())
-        counts.clear()
-        documents.clear()
-        for at in range(0, len(rows), 1 << 16):
-            columns = zip(*rows[at:at + (1 << 16)], strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)],
-                ["term", "lang", "source", "n", "documents"])
-
-    held = 0
+    """Runs of counts, one for each block of documents that fills the memory meant for it."""
+    block, size = [], 0
     for batch in batches:
-        for text, *group in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "source")), strict=True):
-            total, seen = counts[tuple(group)], documents[tuple(group)]
-            held -= len(total)
-            total[b""] += 0
-            terms = terms_of(text)
-            for term in terms:
-                total[term] += 1
-            for term in set(terms):
-                seen[term] += 1
-            held += len(total)
-            if held >= BLOCK_COUNTS:
-                yield from run()
-                held = 0
-    yield from run()
+        for at in range(0, len(batch), _AT_ONCE):
+            block.append(batch.slice(at, _AT_ONCE))
+            size += pc.sum(pc.binary_length(block[-1].column("text"))).as_py()
+            if size >= BLOCK_BYTES:
+                yield from _run(block)
+                block, size = [], 0
+    if block:
+        yield from _run(block)
+
+
+def _starts(rows: pa.Table, keys: tuple[str, ...]) -> np.ndarray:
+    """Where the values of ``keys`` change in sorted rows."""
+    changed = np.zeros(len(rows), bool)
+    changed[:1] = True
+    for key in keys:
+        changed[1:] |= pc.not_equal(rows[key].slice(1), rows[key].slice(0, max(len(rows) - 1, 0))).to_numpy()
+    return np.flatnonzero(changed)
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """Sorted rows with the counts of equal terms, languages and sources added up."""
+    starts = _starts(rows, ("term", "lang", "source"))
+    if len(starts) == len(rows):
+        return rows
+    first = rows.take(pa.array(starts))
+    for name in ("n", "documents"):
+        first = first.set_column(first.schema.get_field_index(name), name, pa.array(np.add.reduceat(rows[name].to_numpy(), starts)))
+    return first
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up the sorted counts of each term and language; keeps frequent terms, and the marks of sources."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-    found = []
-    for (term, lang), same in groupby(rows, lambda r: r[:2]):
-        by_source: dict[str, int] = defaultdict(int)
-        documents = 0
-        for _, _, source, n, seen in same:
-            by_source[source] += n
-            documents += seen
-        if not term or documents >= MIN_DOCUMENTS:
-            found.append((lang, term, list(by_source), list(by_source.values())))
-        if len(found) >= 1 << 14:
-            yield _merged(found)
-            found = []
-    yield _merged(found)
-
-
-def _merged(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()))
-    columns = zip(*rows, strict=True) if rows else ((),) * 4
-    return pa.RecordBatch.from_arrays(
-        [pa.array([t.decode() for t in c] if i == 1 else c, kind) for i, (c, kind) in enumerate(zip(columns, kinds, strict=True))],
-        ["lang", "term", "sources", "counts"])
+    """Adds up the sorted runs; keeps the terms that are in enough documents, and the empty ones."""
+    held = None
+    for batch in _with_end(batches):
+        parts = [held] if held is not None else []
+        if batch is not None:
+            parts.append(pa.Table.from_batches([batch]))
+        if not parts:
+            return
+        rows = _summed(pa.concat_tables(parts).combine_chunks())
+        starts = _starts(rows, ("term", "lang"))
+        # The last term may go on in the next batch.
+        whole = len(rows) if batch is None or not len(rows) else starts[-1]
+        held, rows, starts = rows.slice(whole), rows.slice(0, whole), starts[starts < whole]
+        if len(rows):
+            length = np.diff(starts, append=len(rows))
+            documents, total = (np.repeat(np.add.reduceat(rows[c].to_numpy(), starts), length) for c in ("documents", "n"))
+            kept = (documents >= MIN_DOCUMENTS) | pc.equal(rows["term"], b"").to_numpy()
+            found = rows.append_column("lang_n", pa.array(total)).filter(pa.array(kept)).drop_columns("documents")
+            yield from found.set_column(0, "term", found["term"].cast(pa.string())).to_batches()
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
 
 
 def term_counts(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> DataFrame:
-    """lang, term, sources and counts of each term kept; an empty term lists all sources of a language.
+    """term, lang, source, n and lang_n (all sources' n) of each term kept; an empty term stands for each source.
 
     Null texts, languages and sources count as empty ones.
     """
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (
         (text_col, "text"), (lang_col, "lang"), (source_col, "source"))))
-    runs = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(_index, _RUN)
+    runs = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(
+        _index, "term binary, lang string, source string, n bigint, documents bigint")
     return runs.repartition(shuffle_partitions(docs.sparkSession), "term", "lang").sortWithinPartitions(
-        "term", "lang", "source").mapInArrow(_merge, "lang string, term string, sources array<string>, counts array<bigint>")
+        "term", "lang", "source").mapInArrow(_merge, "term string, lang string, source string, n bigint, lang_n bigint")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -125,29 +164,46 @@ def _difference(p: Column, q: Column) -> Column:
 def _pair_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each two sources that share terms differ by, beyond what every source was corrected for alone."""
     sums: dict[tuple[str, str, str], int] = defaultdict(int)
-    for batch in batches:
-        for lang, have in zip(batch.column("lang").to_pylist(), batch.column("have").to_pylist(), strict=True):
-            names = [h["source"] for h in have]
-            p, missing = (np.array([h[k] for h in have], np.int64) for k in ("p", "missing"))
+    held = None
+    for batch in _with_end(batches):
+        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None], schema=_SHARES).combine_chunks()
+        starts = _starts(rows, ("lang", "term"))
+        whole = len(rows) if batch is None or not len(rows) else starts[-1]
+        held = rows.slice(whole).combine_chunks().to_batches()[0] if whole < len(rows) else None
+        for at in _starts(rows.slice(0, whole), ("lang",)):
+            lang = rows["lang"][at].as_py()
+            own = rows.slice(0, whole).filter(pc.equal(rows["lang"].slice(0, whole), lang))
+            _add_corrections(lang, own, sums)
+    lang, source, item = ([k[i] for k in sums] for i in range(3))
+    yield pa.RecordBatch.from_arrays(
+        [*(pa.array(c, pa.string()) for c in (lang, source, item)), pa.array(list(sums.values()), pa.int64())],
+        ["lang", "source", "item", "value"])
 
-            def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-                return (a[:, None] - b) ** 2 // (a[:, None] + b)
 
-            change = apart(p, p) - apart(p, missing) - apart(missing, p) + apart(missing, missing)
-            for i, one in enumerate(names):
-                for other, value in zip(names, change[i].tolist(), strict=True):
-                    sums[lang, one, other] += value
-        if len(sums) >= BLOCK_COUNTS:
-            yield _sums(sums)
-            sums.clear()
-    yield _sums(sums)
+_SHARES = pa.schema([("lang", pa.string()), ("term", pa.string()), ("source", pa.string()), ("p", pa.int64()), ("missing", pa.int64())])
 
 
-def _sums(sums: dict[tuple[str, str, str], int]) -> pa.RecordBatch:
-    lang, source, item = ([k[i] for k in sums] for i in range(3))
-    return pa.RecordBatch.from_arrays(
-        [*(pa.array(c, pa.string()) for c in (lang, source, item)), pa.array(list(sums.values()), pa.int64())],
-        ["lang", "source", "item", "value"])
+def _add_corrections(lang: str, rows: pa.Table, sums: dict[tuple[str, str, str], int]) -> None:
+    """Adds the corrections of whole terms of a language, with a row for each source that has the term."""
+    sources = rows["source"].combine_chunks().dictionary_encode()
+    names, source = sources.dictionary.to_pylist(), sources.indices.to_numpy()
+    missing = np.zeros(len(names), np.int64)
+    missing[source] = rows["missing"].to_numpy()
+    term = np.cumsum(np.isin(np.arange(len(rows)), _starts(rows, ("term",)))) - 1
+
+    def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a - b) ** 2 // (a + b)
+
+    for first in range(0, int(term[-1]) + 1, max(1, _CELLS // len(names))):
+        mine = (term >= first) & (term < first + max(1, _CELLS // len(names)))
+        # A source that lacks a term is corrected by nothing.
+        p = np.tile(missing, (int(term[mine][-1]) - first + 1, 1))
+        p[term[mine] - first, source[mine]] = rows["p"].to_numpy()[mine]
+        alone = np.array([apart(p, m).sum(axis=0) for m in missing]).T
+        for i, one in enumerate(names):
+            change = apart(p[:, i, None], p).sum(axis=0) - alone[i] - alone[:, i] + len(p) * apart(missing[i], missing)
+            for other, value in zip(names, change.tolist(), strict=True):
+                sums[lang, one, other] += value
 
 
 def _ranked(found: DataFrame, part: str) -> DataFrame:
@@ -162,12 +218,9 @@ def source_shares(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     term that the source lacks).  Shares: lang, source, term, p, missing and q,
     the term's share in the whole language.
     """
-    terms = counts.filter("term <> ''").withColumn(
-        "lang_n", F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n))
-    entries = terms.select("lang", "term", "lang_n", F.inline(F.arrays_zip("sources", "counts"))).withColumnsRenamed(
-        {"sources": "source", "counts": "n"})
-    sources = counts.filter("term = ''").select("lang", F.explode("sources").alias("source"))
-    langs = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_words"))
+    entries, sources = counts.filter("term <> ''"), counts.filter("term = ''").select("lang", "source")
+    langs = entries.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("terms"), F.sum("n").alias("lang_words"))
     totals = sources.join(entries.groupBy("lang", "source").agg(F.sum("n").alias("words")), ["lang", "source"], "left").join(
         langs, "lang", "left").fillna(0, ["words", "terms", "lang_words"]).withColumn(
         "missing", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("words"), F.col("terms")))).checkpoint()
@@ -186,9 +239,8 @@ def source_differences(totals: DataFrame, shares: DataFrame) -> DataFrame:
     # Terms with equal counts in a source need the same correction.
     alone = shares.groupBy("lang", "source", "p", "missing").count().join(others, "lang").filter("source <> item").select(
         "lang", "source", "item", (F.col("count") * (_difference(F.col("p"), F.col("item_missing")) - from_missing)).alias("value"))
-    shared = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "missing")).alias("have")).filter(
-        F.size("have") > 1).select("lang", "have").mapInArrow(
-        _pair_corrections, "lang string, source string, item string, value bigint").filter("source <> item")
+    shared = shares.select("lang", "term", "source", "p", "missing").repartition("lang", "term").sortWithinPartitions(
+        "lang", "term").mapInArrow(_pair_corrections, "lang string, source string, item string, value bigint").filter("source <> item")
     alone = alone.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     turned = alone.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
     return as_if_missing.unionByName(alone).unionByName(turned).unionByName(shared).groupBy(

@@ -12,6 +12,8 @@ to all tasks.
 from __future__ import annotations
 
 import json
+import os
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,9 +58,11 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     marked = texts.cast(pa.large_binary())
     for space in (b" ", b"\n"):
         marked = pc.replace_substring(marked, space, _BORDER + space)
-    content = marked.buffers()[-1].to_pybytes()
+    content = marked.buffers()[-1]
+    data = np.frombuffer(content, np.uint8)
+    before = set(np.flatnonzero(np.bincount(data[np.flatnonzero(data == _BORDER[0]) - 1], minlength=256)).tolist())
     for space in _SPACES:
-        if space + _BORDER in content:
+        if space[-1] in before and space + _BORDER in content.to_pybytes():
             marked = pc.replace_substring(marked, space + _BORDER, space)
     split = pc.split_pattern(marked, _BORDER)
     return np.asarray(split.offsets)[1:], split.flatten().dictionary_encode()
@@ -66,15 +70,13 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[int, int, int]]:
     """Cuts a batch into blocks: the name of each, its first row and number of rows."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
         after = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-        name = xxhash.xxh64()
-        for text in texts.slice(first, after - first):
-            name.update(text.as_buffer())
-            name.update(_BORDER)
+        name = xxhash.xxh64(b"".join(texts.slice(first, after - first).to_pylist()))
+        name.update((ends[first:after] - before).tobytes())
         yield name.intdigest() - (1 << 63), first, after - first
         first = after
 
@@ -92,17 +94,18 @@ def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for block, first, n in _blocks(batch.column("text")):
             ends, words = _words(batch.column("text").slice(first, n))
-            ids = batch.column("doc_id").slice(first, n)
+            ids = batch.column("doc_id").slice(first, n).to_pylist()
             packed = pa.compress(words.indices.to_numpy().astype(np.int32).tobytes(), "zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([len(words.dictionary)], pa.int32()), pa.array([packed], pa.binary()),
-                 pa.array([len(words)]), pa.array([ends], pa.list_(pa.int64())),
-                 pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), ids)],
-                ["block", "position", "value", "n", "ends", "doc_ids"])
+                [pa.array([block]), pa.array([len(words.dictionary)], pa.int32()),
+                 pa.array([pickle.dumps((ids, ends, packed))], pa.binary()), pa.array([len(words)])],
+                ["block", "position", "value", "n"])
 
 
 def _encoder(vocabulary: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -149,9 +152,9 @@ def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = []
             if block != row["block"] or len(words) != row["position"].as_py():
                 raise RuntimeError("the texts changed between two readings; store them before encoding them")
-            packed = pa.decompress(row["value"].as_buffer(), 4 * row["n"].as_py(), "zstd")
-            ids = _join(words, np.frombuffer(packed, np.int32), row["ends"].values.to_numpy())
-            yield pa.RecordBatch.from_arrays([row["doc_ids"].values, ids.cast(pa.binary())], ["doc_id", "ids"])
+            doc_ids, ends, packed = pickle.loads(row["value"].as_buffer())
+            ids = _join(words, np.frombuffer(pa.decompress(packed, 4 * row["n"].as_py(), "zstd"), np.int32), ends)
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), ids.cast(pa.binary())], ["doc_id", "ids"])
         pending.append(batch.slice(first))
 
 
@@ -169,8 +172,7 @@ def encode(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -> Data
     listed = texts.select("text").mapInArrow(_list_words, "word binary, block bigint, position int")
     encoded = listed.repartition(n, "word").sortWithinPartitions("word").mapInArrow(
         _encoder(spark.sparkContext.broadcast(vocabulary)), "block bigint, position int, value binary")
-    positions = texts.mapInArrow(_list_positions, "block bigint, position int, value binary, n bigint, "
-                                                  "ends array<bigint>, doc_ids array<bigint>")
+    positions = texts.mapInArrow(_list_positions, "block bigint, position int, value binary, n bigint")
     return encoded.unionByName(positions, allowMissingColumns=True).repartition(n, "block").sortWithinPartitions(
         "block", "position").mapInArrow(_put_back, "doc_id bigint, ids binary")
 

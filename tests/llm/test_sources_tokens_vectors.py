@@ -48,7 +48,8 @@ def test_audit_of_made_up_sources(spark, monkeypatch):
             ("some été", None, None), ("été some", None, "b"), ("1 2 3", "xx", "a"), ("words here", "en", "a")] * 4
     docs = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, source string, n int")
     # A tiny block makes every document a run of its own.
-    monkeypatch.setattr(divergence, "BLOCK_COUNTS", 1)
+    monkeypatch.setattr(divergence, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(divergence, "_AT_ONCE", 1)
     assert sorted(map(tuple, divergence.audit_sources(docs, "text", "lang", "source").collect())) == audited(rows, 10)
     assert divergence.audit_sources(docs.limit(0), "text", "lang", "source").count() == 0
 
