@@ -69,6 +69,11 @@ def period_index(year: Column, month: Column) -> Column:
     return year * 12 + month
 
 
+def period_label(ts: Column) -> Column:
+    """The month of a time as text, ``YYYY-MM``."""
+    return F.date_format(ts, "yyyy-MM")
+
+
 def periods_before(df: DataFrame, first_month, year: str = "settlement_year",
                    month: str = "settlement_month") -> DataFrame:
     """Rows whose settlement period is not ``first_month`` or later; rows without a period are kept."""

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators import checks, control, incremental, ledger, staging, stats
+from sparkmart.operators import activity, checks, control, incremental, ledger, staging, star, stats
 from sparkmart.operators.keys import assign_keys, max_key
-from sparkmart.plans import daily, loads, mart
+from sparkmart.plans import corrections, daily, loads, mart
 from sparkmart.schemas import LEDGER_COLUMNS
 from sparkmart.session import new_work_folder
 from sparkmart.sources import feeds
@@ -190,6 +190,30 @@ def run_resolve_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.resolve_dimension_keys(t("stg_deliveries"), t("dm_orders"), t("dm_deliveries"), t("dm_couriers"))
 
 
+def run_fact_grain_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged deliveries summed by the columns that identify a fact, to find amounts that repeated rows would inflate."""
+    t = _tables(spark, folder)
+    return star.staged_fact_sums(t("stg_deliveries"), t("dm_orders"), t("dm_deliveries"), t("dm_couriers"))
+
+
+# -- couriers' work and gaps in the feed -------------------------------------------------
+
+# The months that the mart settles next, up to the end of the day before.
+OUTAGES_FROM, OUTAGES_UNTIL = "2027-01-01 00:00:00", "2027-03-15 00:00:00"
+
+
+def run_courier_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.courier_retention(read_input(spark, folder, "stg_deliveries"))
+
+
+def run_courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.courier_shifts(read_input(spark, folder, "fct_deliveries"))
+
+
+def run_feed_outage_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.feed_outage_hours(read_input(spark, folder, "stg_deliveries_2027"), OUTAGES_FROM, OUTAGES_UNTIL)
+
+
 # -- comparing layers and snapshots ---------------------------------------------------
 
 def run_mart_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,6 +373,21 @@ def run_replay_landed_runs(spark: SparkSession, folder: str) -> DataFrame:
     return daily.replay_landed_runs(wh, LANDED_RUN_DAYS, FIRST_LOAD_REACH)
 
 
+CORRECTED_TABLES = ["fct_deliveries", "dm_orders", "dm_couriers", "dm_courier_ledger"]
+
+
+def run_restate_reread_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrects stored facts from a later reading of past orders, and the mart's months they are in."""
+    wh = seeded_warehouse(spark, folder, CORRECTED_TABLES, "restate")
+    return corrections.restate_facts(wh, read_input(spark, folder, "reread_pages"))
+
+
+def run_repair_unknown_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Gives facts without a courier theirs once a feed knows it, and recomputes the mart's months they are in."""
+    wh = seeded_warehouse(spark, folder, [*CORRECTED_TABLES, "stg_deliveries", "stg_couriers"], "repair")
+    return corrections.repair_unknown_couriers(wh, read_input(spark, folder, "reread_pages"))
+
+
 def run_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys for every staged order id not yet in dm_orders, after the largest key, in staging order."""
     stg = read_input(spark, folder, "stg_deliveries")

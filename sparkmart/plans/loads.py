@@ -11,7 +11,7 @@ orders, missing or over-long ids, dangling keys) run before the first write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import marks as M
@@ -140,6 +140,12 @@ def stage_pages(wh: Warehouse, endpoint: str, pages: DataFrame) -> DataFrame:
     return _stage(wh, endpoint, pages)
 
 
+def refusal() -> Column:
+    """Why a typed delivery object goes to quarantine; NULL for those that are staged."""
+    return (F.when(F.size("long_ids") > 0, F.concat(F.lit("too_long:"), F.array_join("long_ids", ",")))
+            .when(F.size("bad_fields") > 0, F.concat(F.lit("bad_value:"), F.array_join("bad_fields", ","))))
+
+
 def _parse(pages: DataFrame, endpoint: str) -> DataFrame:
     """Objects of usable pages as staging rows, with ``_reason`` set for those to quarantine."""
     objects = feeds.page_objects(pages, endpoint)
@@ -147,11 +153,7 @@ def _parse(pages: DataFrame, endpoint: str) -> DataFrame:
         rows = objects.select("page_id", "position", F.col("_id").alias("courier_id"), "name")
         reason = F.when(too_long(F.col("courier_id")), F.lit("too_long:_id"))
     else:
-        rows = feeds.typed_deliveries(objects)
-        reason = (
-            F.when(F.size("long_ids") > 0, F.concat(F.lit("too_long:"), F.array_join("long_ids", ",")))
-            .when(F.size("bad_fields") > 0, F.concat(
-                F.lit("bad_value:"), F.array_join("bad_fields", ","))))
+        rows, reason = feeds.typed_deliveries(objects), refusal()
     return rows.withColumn("_reason", reason)
 
 
@@ -332,6 +334,11 @@ def load_dim_couriers(wh: Warehouse) -> DataFrame:
     return new.select("courier_id_source", "courier_id_dwh", "name")
 
 
+def add_couriers(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Add those couriers of ``batch`` (courier_id, name and id, their order) that the dimension lacks."""
+    return _grow(wh, "dm_couriers", batch, "courier_id", "courier_id_dwh", {"name": "name"})
+
+
 def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attrs: dict | None = None,
           keys_written: list | None = None, recorded: dict | None = None) -> DataFrame:
     """Add the batch's distinct, non-NULL ids that ``dim`` lacks; returns the new rows.

@@ -63,6 +63,9 @@ ROW_QUARANTINE = "id bigint, order_id string, reason string, run_id bigint"
 # Whole months that replace those of a mart snapshot; of each month the last change holds.
 MART_MONTHS = "snapshot bigint, change bigint, " + TABLES["dm_courier_ledger"].strip()
 
+# Facts that take the place of stored ones; of each fact the last change holds.
+FACT_CHANGES = "change bigint, " + TABLES["fct_deliveries"].strip()
+
 # Staged courier rows that begin a new name.
 COURIER_NAMES = "courier_id string, name string, from_id bigint"
 

@@ -34,14 +34,27 @@ BARE_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
 
 
 def parsed_body(endpoint: str) -> Column:
-    """The body's objects; numbers are read as text, in quotes, and so stay as written."""
-    return F.from_json(F.regexp_replace("body", F.lit(BARE_NUMBER), F.lit('$1"$2"')), object_schema(endpoint))
+    """The body's objects; numbers are read as text, in quotes, and so stay as written.
+
+    The body is read as the only field of an object, so that whatever follows
+    its array makes it invalid.
+    """
+    quoted = F.regexp_replace("body", F.lit(BARE_NUMBER), F.lit('$1"$2"'))
+    return F.from_json(F.concat(F.lit('{"rows":'), quoted, F.lit("}")), f"struct<rows:{object_schema(endpoint)}>")["rows"]
 
 
 def is_array_body(endpoint: str) -> Column:
-    """True when the body is a valid JSON array of objects."""
-    return F.coalesce(
-        F.json_array_length(F.col("body")).isNotNull() & parsed_body(endpoint).isNotNull(), F.lit(False))
+    """True when the body is one JSON array of objects and nothing else.
+
+    A body that closes the object around it too early cannot also be the one
+    element of an array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    return F.coalesce(alone & parsed_body(endpoint).isNotNull(), F.lit(False))
+
+
+def is_empty_body() -> Column:
+    return F.coalesce((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[\s*\]\s*$"), F.lit(False))
 
 
 def is_usable(endpoint: str) -> Column:
@@ -50,8 +63,7 @@ def is_usable(endpoint: str) -> Column:
 
 def is_end_page(endpoint: str) -> Column:
     """An empty array ends every request; for deliveries, status 400 does too."""
-    empty = F.coalesce((F.col("http_status") == 200) & (F.json_array_length(F.col("body")) == 0), F.lit(False))
-    return empty | (F.col("http_status") == 400) if endpoint == DELIVERIES else empty
+    return is_empty_body() | (F.col("http_status") == 400) if endpoint == DELIVERIES else is_empty_body()
 
 
 def page_objects(pages: DataFrame, endpoint: str) -> DataFrame:
@@ -82,9 +94,7 @@ def feed_page_errors(pages: DataFrame) -> DataFrame:
     gathered into one task.
     """
     checked = page_problems(pages)
-    ended = F.coalesce(
-        ((F.col("http_status") == 200) & (F.json_array_length(F.col("body")) == 0))
-        | (F.col("http_status") == 400), F.lit(False))
+    ended = is_empty_body() | (F.col("http_status") == 400)
     requests = checked.groupBy("request_id").agg(
         F.max(ended.cast("int")).alias("_ended"), F.max("page_offset").alias("_last"))
     flagged = checked.join(requests, "request_id")

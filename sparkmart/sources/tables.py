@@ -5,6 +5,8 @@
   a rerun only has to skip what is already there.
 * The fact table is partitioned by ``order_month`` (first day of the order's
   month), so month-window reads prune whole partitions.
+* Corrected facts are appended to ``fact_changes``, partitioned alike, and
+  readers take the last one of each fact in place of the stored row.
 * The payout mart is kept as numbered snapshots (``version=N`` folders).  A
   refresh writes the next snapshot and readers take the newest, so replacing
   months never deletes files and a crashed refresh leaves the last good
@@ -27,7 +29,8 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from sparkmart.schemas import (
-    COURIER_NAMES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, MART_MONTHS, ROW_QUARANTINE, TABLES, struct,
+    COURIER_NAMES, FACT_CHANGES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, MART_MONTHS, ROW_QUARANTINE,
+    TABLES, struct,
 )
 
 FACT_PARTITION = "order_month"
@@ -46,7 +49,10 @@ EXTRA_TABLES = {
     "key_marks": KEY_MARKS,
     "dm_courier_names": COURIER_NAMES,
     "mart_months": MART_MONTHS,
+    "fact_changes": FACT_CHANGES,
 }
+# Tables partitioned by the month of their orders.
+BY_MONTH = ("fct_deliveries", "fact_changes")
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -179,8 +185,18 @@ class Warehouse:
             parts.append(self.spark.read.schema(schema).parquet(self.path("fct_deliveries")))
         df = _union_all(parts) if parts else self.spark.createDataFrame(
             [], declared.add(FACT_PARTITION, "date"))
+        if self._own("fact_changes"):
+            df = self._changed(df)
         return df if with_partition else df.drop(FACT_PARTITION)
 
+    def _changed(self, facts: DataFrame) -> DataFrame:
+        """``facts`` with the changed ones in place of the stored; a bound on the month prunes both."""
+        changes = self.spark.read.schema(struct(FACT_CHANGES).add(FACT_PARTITION, "date")).parquet(self.path("fact_changes"))
+        latest = changes.groupBy("order_id_dwh", FACT_PARTITION).agg(
+            F.max_by(F.struct(*facts.columns), "change").alias("fact")).select("fact.*")
+        same = (facts["order_id_dwh"] == latest["order_id_dwh"]) & facts[FACT_PARTITION].eqNullSafe(latest[FACT_PARTITION])
+        return facts.join(latest, same, "left_anti").unionByName(latest)
+
     def mart_version(self) -> int:
         """Number of the newest mart snapshot in the root (0 when there is none).
 
@@ -226,7 +242,7 @@ class Warehouse:
         """Append rows with the table's declared columns, in declared order and types."""
         schema = struct(table_ddl(name))
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        if name == "fct_deliveries":
+        if name in BY_MONTH:
             out = out.withColumn(FACT_PARTITION, F.trunc(F.col("order_ts"), "MM"))
             out.write.mode("append").partitionBy(FACT_PARTITION).parquet(self.path(name))
         elif name == MART:
