@@ -68,6 +68,44 @@ def test_template_beside_an_article_in_equal_elements(spark):
     assert texts_of(spark, [html.format(i) for i in range(4)]) == [f"Notes\nArticle {i}\ngoes on {i}" for i in range(4)]
 
 
+def test_names_take_nothing_out_of_articles(spark):
+    html = """<title>Tab {0}</title><article><h2 id="related-work">Related {0}</h2><p id="notice-period">Notice {0}</p>
+    <table class="share-prices"><tr><td>Price {0}</table>{1}</article>"""
+    # Only one page has it, so it is no furniture of the site.
+    once = '<div class="comment">Said once</div>'
+    assert texts_of(spark, [html.format(i, "" if i else once) for i in range(5)]) == [
+        f"Related {i}\nNotice {i}\nPrice {i}" + ("" if i else "\nSaid once") for i in range(5)]
+
+
+def test_surroundings_below_many_elements(spark):
+    html = "<div>" * 70 + "<nav>MENU</nav><p>Text {0}</p><footer>FOOT</footer>"
+    assert texts_of(spark, [html.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
+
+
+def shape(parts, pages):
+    """A wrapper as text: tags by letter, # for a slot, (...)+ for what repeats and (...)? for what is optional."""
+    found = ""
+    for part in parts:
+        inner = ("#" if part.value is None else "=") if part.kind == extraction._TEXT else f"<{shape(part.inner, part.pages)}>"
+        found += inner + "+" * part.repeats + "?" * (part.pages != pages)
+    return found
+
+
+@pytest.mark.parametrize("pages, expected", [
+    (["<p>a</p>", "<p>a</p>"], "<=>"),
+    (["<p>a</p>", "<p>b</p>"], "<#>"),
+    (["<p>a</p>", "<h1>t</h1><p>a</p>"], "<=>?<=>"),
+    (["<ul><li>a</ul>", "<ul><li>a<li>b<li>c</ul>"], "<<#>+>"),
+    (["<dl><dt>a<dd>b</dl>", "<dl><dt>a<dd>b<dt>c<dd>d</dl>", "<dl><dt>a<dd>b</dl>"], "<<#>+<#>+>"),
+    (["<div><p>a</div><h2>x</h2>", "<div>t<p>b</div>"], "<=?<#>><=>?"),
+])
+def test_aligned_pages(pages, expected):
+    parts = []
+    for n, html in enumerate(pages):
+        parts = extraction.align(parts, extraction.read_stream(extraction.parse(html)[1], n))
+    assert shape(parts, (1 << len(pages)) - 1) == expected
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "no host", "plain text"), (4, "http://c.example", "<p>cut off <b"),
             (5, "http://c.example", "<div>" * 50_000 + "deep"), (5, "http://c.example", "<p>again"), (6, "http://d.example", "<nav>x</nav>")]
