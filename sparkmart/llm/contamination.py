@@ -16,6 +16,8 @@ the joins decide.
 
 from __future__ import annotations
 
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -135,19 +137,25 @@ def _counts(batch: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _occurrences(size: int) -> Callable:
-    """Keeps of a document its length and, per wanted shingle, the words around it that a window could cover."""
+    """Keeps of a document its length and, per wanted shingle, the words around it that a window could cover.
+
+    Equal surroundings are kept once with all their positions, so a text that
+    repeats a passage over and over needs little more memory than the text.
+    """
     def keep(words: list[bytes], positions: np.ndarray, hashes: np.ndarray) -> tuple[int, list[dict]]:
-        return len(words), [
-            {"shingle": h, "position": p, "first": max(0, p - size + 1),
-             "around": b" ".join(words[max(0, p - size + 1):p + size]).decode("utf-8", "replace")}
-            for p, h in zip(positions.tolist(), hashes.tolist(), strict=True)]
+        found = defaultdict(lambda: array("q"))
+        for p, h in zip(positions.tolist(), hashes.tolist(), strict=True):
+            first = max(0, p - size + 1)
+            found[h, p - first, b" ".join(words[first:p + size])].append(p)
+        return len(words), [{"shingle": h, "before": before, "around": around.decode("utf-8", "replace"), "positions": at}
+                            for (h, before, around), at in found.items()]
 
     return keep
 
 
 def _document_rows(batch: pa.RecordBatch, kept: list[tuple[int, list[dict]]]) -> pa.RecordBatch:
-    kind = pa.list_(pa.struct([("shingle", pa.int64()), ("position", pa.int64()), ("first", pa.int64()),
-                               ("around", pa.string())]))
+    kind = pa.list_(pa.struct([("shingle", pa.int64()), ("before", pa.int64()), ("around", pa.string()),
+                               ("positions", pa.list_(pa.int64()))]))
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), batch.column("text_hash"), pa.array([n for n, _ in kept], pa.int64()),
          pa.array([hits for _, hits in kept], kind)], ["doc_id", "text_hash", "n_words", "hits"])
@@ -178,13 +186,12 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFr
         "rare.seen > 0").select("words", "n", "width", "rare.shingle", "rare.place").checkpoint()
     scanned = _scanner(texts, rarest, _occurrences(window), _document_rows,
                        "doc_id bigint, text_hash bigint, n_words bigint, "
-                       "hits array<struct<shingle: bigint, position: bigint, first: bigint, around: string>>").checkpoint()
+                       "hits array<struct<shingle: bigint, before: bigint, around: string, positions: array<bigint>>>").checkpoint()
     hits = scanned.select("doc_id", "text_hash", "n_words", F.inline("hits"))
-    start = F.col("position") - F.col("place")
-    found = hits.join(rarest, "shingle").withColumn("start", start).filter(
-        (F.col("start") >= F.col("first")) & (F.col("start") + F.col("n") <= F.col("n_words"))).filter(
-        F.array_join(F.slice(F.split("around", " "), (F.col("start") - F.col("first") + 1).cast("int"), F.col("n")), " ")
-        == F.col("words")).select("doc_id", "text_hash", "start", (F.col("start") + F.col("n")).alias("end"), "words")
+    found = hits.join(rarest, "shingle").filter(F.col("before") >= F.col("place")).filter(
+        F.array_join(F.slice(F.split("around", " "), (F.col("before") - F.col("place") + 1).cast("int"), F.col("n")), " ")
+        == F.col("words")).withColumn("position", F.explode("positions")).withColumn(
+        "start", F.col("position") - F.col("place")).select("doc_id", "text_hash", "start", (F.col("start") + F.col("n")).alias("end"), "words")
     found = found.distinct().checkpoint()
     key = ["doc_id", "text_hash"]
     before = Window.partitionBy(*key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)

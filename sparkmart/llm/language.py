@@ -15,6 +15,7 @@ into one row of language scores per bucket, which is all that tasks receive.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,10 +27,12 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 SUBWORDS = (2, 3, 4)
-# Most labelled texts taken per language for training.
-SAMPLE_PER_LANGUAGE = 1000
+# Most labelled texts taken for training, per language and in all.
+SAMPLE_PER_LANGUAGE, SAMPLE = 1000, 20_000
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+# Characters that count as part of words but are no letters, such as fractions and Roman numerals.
+_NO_LETTERS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalnum() and not chr(c).isalpha())
+_WORD = re.compile(rf"[^\W_{_NO_LETTERS}]+")
 
 
 def subwords(text: str | None) -> np.ndarray:
@@ -115,12 +118,12 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = [np.unique(subwords(t), return_counts=True) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("label"), pa.array([c[0].astype(np.uint16).tobytes() for c in counts], pa.binary()),
-             pa.array([np.minimum(c[1], 65535).astype(np.uint16).tobytes() for c in counts], pa.binary())],
+             pa.array([c[1].astype(np.uint32).tobytes() for c in counts], pa.binary())],
             ["id", "label", "buckets", "n"])
 
 
 def fit(docs: DataFrame, id_col: str, text_col: str, label_col: str, learn_from: Column) -> LanguageModel | None:
-    """Trains on about ``SAMPLE_PER_LANGUAGE`` texts per language at most, drawn by a hash of their ids.
+    """Trains on about ``SAMPLE_PER_LANGUAGE`` texts per language and ``SAMPLE`` in all at most, drawn by a hash of their ids.
 
     Only rows with ``learn_from``, a label and letters count; None if there are
     none.  Texts are counted where they are, so what reaches the Spark driver is
@@ -132,13 +135,14 @@ def fit(docs: DataFrame, id_col: str, text_col: str, label_col: str, learn_from:
         return None
     place = F.pmod(F.xxhash64(id_col, F.lit("language")), F.lit(1 << 30))
     drawn = F.lit(False)
+    most = min(SAMPLE_PER_LANGUAGE, SAMPLE / len(counts))
     for label, n in counts:
-        drawn |= (F.col(label_col) == label) & (place < int(min(1.0, SAMPLE_PER_LANGUAGE / n) * (1 << 30)))
+        drawn |= (F.col(label_col) == label) & (place < int(min(1.0, most / n) * (1 << 30)))
     sample = labelled.filter(drawn).select(
         F.col(id_col).cast("string").alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text"))
     rows = sample.mapInArrow(_counted, "id string, label string, buckets binary, n binary").collect()
     rows = sorted((r for r in rows if r.buckets), key=lambda r: (r.id or "", r.label, r.buckets))
-    texts = [(np.frombuffer(r.buckets, np.uint16), np.frombuffer(r.n, np.uint16)) for r in rows]
+    texts = [(np.frombuffer(r.buckets, np.uint16), np.frombuffer(r.n, np.uint32)) for r in rows]
     return train(texts, [r.label for r in rows]) if rows else None
 
 
@@ -149,10 +153,11 @@ def identify(docs: DataFrame, id_col: str, text_col: str, model: LanguageModel |
     too low to rely on.  A null text or one without a letter is ``und``, with
     score 0, as is every text if there is no model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, since executors may lack this package and its classes.
+    shared = docs.sparkSession.sparkContext.broadcast(model and tuple(vars(model).values()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = shared.value and LanguageModel(*shared.value)
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():

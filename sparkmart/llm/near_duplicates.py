@@ -177,8 +177,9 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 3) -> DataFrame:
     """Groups near-duplicates; one row per row of ``docs``.
 
-    Columns: doc_id, text_hash, fingerprint (bigint) and component_id, the
-    smallest doc_id among all documents reachable over links, itself included.
+    Columns: doc_id, text_hash, fingerprint (bigint), root, a fingerprint that
+    names the group, and component_id, the smallest doc_id among all documents
+    reachable over links, itself included.
     Texts without words, null ones too, have fingerprint 0 and are linked like
     any other.  A text shorter than a shingle is one shingle.
     """
@@ -189,5 +190,5 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, width: int = 3)
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").withColumn(
         "root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return printed.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_hash", "fingerprint", "component_id")
+    return printed.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "root", "component_id")

@@ -3,8 +3,8 @@
 Documents are ordered by a hash of their text, then by one of their id, so
 equal texts lie side by side.  Keys are sampled in proportion to document
 size, and quantiles of the sample cut the key space into many ranges.  The
-exact bytes of every range are then counted over all documents, and a range
-that holds too much is cut again from a sample of its own.  Whole ranges, in
+exact rows and bytes of every range are then counted over all documents, and a
+range that holds too many of either is cut again from a sample of its own.  Whole ranges, in
 order, fill the shards.  A cut falls between texts; only a text whose copies
 alone overfill a range is divided among its copies.
 """
@@ -22,7 +22,6 @@ RANGES_PER_SHARD = 64
 # The most bytes of text a range is meant to hold, so that ordering one stays light.
 RANGE_BYTES = 1 << 32
 SAMPLES_PER_RANGE = 32
-_PASSES = 4
 _LOWEST = -(1 << 63)
 
 
@@ -60,7 +59,7 @@ def _keys() -> tuple[Column, Column]:
 
 
 def _quantile_cuts(sample: list[tuple[int, int, float]], step: float) -> list[tuple[int, int]]:
-    """Keys that cut the weighted sample into pieces of about ``step`` bytes."""
+    """Keys that cut the weighted sample into pieces that weigh about ``step``."""
     by_text = Counter()
     for text, _, weight in sample:
         by_text[text] += weight
@@ -78,19 +77,23 @@ def _splitters(keyed: DataFrame, shards: int) -> tuple[list[tuple[int, int]], li
     cuts: list[tuple[int, int]] = []
     counted = keyed.agg(F.lit(0).alias("range"), F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes")).collect()
     total = counted[0]["bytes"] or 0
-    ranges = max(shards * RANGES_PER_SHARD, total // RANGE_BYTES)
-    step = max(total / ranges, 1.0)
-    for _ in range(_PASSES):
-        full = [r for r in counted if (r["bytes"] or 0) > 1.5 * step and r["rows"] > 1]
-        if not full:
-            break
-        # A key is drawn with a chance in proportion to its size; a document
-        # that is sure to be drawn counts with its own size, others equally.
-        unit = sum(r["bytes"] for r in full) / (ranges * SAMPLES_PER_RANGE)
+    # Each row weighs its size and the mean size, so that neither bytes nor rows pile up in a range.
+    mean = total / max(counted[0]["rows"], 1)
+    ranges = 2 * max(shards * RANGES_PER_SHARD, total // RANGE_BYTES)
+    step = max(2 * total / ranges, 1.0)
+    keyed = keyed.withColumn("weight", F.col("size") + F.lit(float(mean)))
+
+    def weight(r) -> float:
+        return (r["bytes"] or 0) + mean * r["rows"]
+
+    while full := [r for r in counted if weight(r) > 1.5 * step and r["rows"] > 1]:
+        # A key is drawn with a chance in proportion to its weight; a document
+        # that is sure to be drawn counts with its own weight, others equally.
+        unit = sum(map(weight, full)) / (ranges * SAMPLES_PER_RANGE)
         in_full = F.array_contains(_numbers(r["range"] for r in full), F.col("range").cast("bigint"))
         drawn = keyed.withColumn("range", _range_of(cuts, *_keys())).filter(in_full & (
-            F.pmod(F.xxhash64("row_hash", F.lit(len(cuts))), F.lit(1 << 30)) < F.col("size") / F.lit(unit) * (1 << 30)))
-        sample = [(r[0], r[1], max(float(r[2]), unit)) for r in drawn.select("text_hash", "row_hash", "size").collect()]
+            F.pmod(F.xxhash64("row_hash", F.lit(len(cuts))), F.lit(1 << 30)) < F.col("weight") / F.lit(unit) * (1 << 30)))
+        sample = [(r[0], r[1], max(float(r[2]), unit)) for r in drawn.select("text_hash", "row_hash", "weight").collect()]
         more = set(_quantile_cuts(sample, step)) - set(cuts)
         if not more:
             break
@@ -137,7 +140,14 @@ def shard_by_bytes(docs: DataFrame, id_col: str, text_col: str, shards: int) ->
 
 
 def with_shards(docs: DataFrame, id_col: str, text_col: str, shards: int, out: str = "shard") -> DataFrame:
-    """``docs``, all columns, with the shard ``shard_by_bytes`` gives each row.  Texts are not shuffled."""
+    """``docs``, all columns, with the shard ``shard_by_bytes`` gives each row.  Texts are not shuffled.
+
+    A column that is already called ``out`` stays, with underscores added to its name.
+    """
+    given = out
+    while given in docs.columns:
+        given += "_"
+    docs = docs.withColumnRenamed(out, given)
     _, cuts, shard_of, _ = _plan(docs, id_col, text_col, shards)
     found = _range_of(cuts, _text_hash(docs[text_col]), _row_hash(docs[id_col]))
     return docs.withColumn(out, F.element_at(shard_of, found + 1).cast("int"))

@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from sparkmart.session import shuffle_partitions
 
 LEAST_SHARED_BYTES = 100
-RECORDS_PER_FILE = 2000
+# Limits of an archive, which one task reads whole.
+RECORDS_PER_FILE, FILE_BYTES = 2000, 64 << 20
 CAPTURES_PER_RANGE = 20_000
 _SAMPLES_PER_RANGE = 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CRLF = "\r\n"
+_SHIFT = 1 << 63
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
@@ -54,8 +56,16 @@ def _page_name(page_id: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, html_col: str, captured: Column) -> None:
-    """Writes a record per row of ``pages`` into gzipped WARC files below ``folder``, which must be new."""
+    """Writes a record per row of ``pages`` into gzipped WARC files below ``folder``, which must be new.
+
+    A page without html has an empty payload, one without a URL no target.
+    Files hold about ``FILE_BYTES`` of payload at most, or one larger page.
+    """
     payload = F.coalesce(F.col(html_col), F.lit(""))
+    # The mean size of a page, weighed by size, so that a few large pages count.
+    size = F.octet_length(payload).cast("double")
+    typical = pages.agg(F.try_divide(F.sum(size * size), F.sum(size))).first()[0] or 1.0
+    records = max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / max(typical, 1.0))))
     rows = with_originals(pages.select(
         F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"),
         F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
@@ -73,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, htm
         F.lit(_CRLF), http, F.when(revisit, F.lit("")).otherwise(F.col("payload")))
     # The writer ends every record with the two line breaks that the format asks for.
     rows.select(record.alias("value")).write.option("lineSep", 2 * _CRLF).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+        "maxRecordsPerFile", records).text(folder)
 
 
 def _fields(head: bytes) -> dict[bytes, bytes]:
@@ -117,7 +127,10 @@ def index_line(fields: dict[bytes, bytes], block: bytes, file: str, offset: int)
         raise ValueError(f"the payload at byte {offset} of {file} is damaged")
     key = url_key(fields.get(b"WARC-Target-URI", b"").decode())
     time = re.sub(r"\D", "", fields[b"WARC-Date"].decode())
-    return f"{key} {time} {page(b'WARC-Record-ID'):0>20} {kind} {digest} {size} {page(b'WARC-Refers-To')} {file} {offset}"
+    number = page(b"WARC-Record-ID")
+    # Shifted, so that negative ids come first in text order, too.
+    number = number if number == "-" else f"{int(number) + _SHIFT:020}"
+    return f"{key} {time} {number} {kind} {digest} {size} {page(b'WARC-Refers-To')} {file} {offset}"
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,7 +212,7 @@ def merged_index(spark: SparkSession, folder: str) -> DataFrame:
     part = F.split("line", " ")
     return merged.select(
         "range", "place", part[0].alias("url_key"), F.to_timestamp(part[1], "yyyyMMddHHmmss").alias("captured"),
-        F.expr("try_cast(split(line, ' ')[2] as bigint)").alias("page_id"), part[3].alias("record_type"),
+        F.expr(f"cast(try_cast(split(line, ' ')[2] as decimal(20, 0)) - {_SHIFT} as bigint)").alias("page_id"), part[3].alias("record_type"),
         part[4].alias("payload_digest"), part[5].cast("bigint").alias("payload_bytes"),
         F.expr("try_cast(split(line, ' ')[6] as bigint)").alias("refers_to"), part[7].alias("file"),
         part[8].cast("bigint").alias("offset"))

@@ -1,5 +1,7 @@
 """Held-out accuracy of the trained models, and defined results for odd rows."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +69,17 @@ def test_quality_scores_any_text(spark):
     assert (model.score(rows[:len(good)]) >= quality.CUT).all() and (model.score(rows[len(good):]) < quality.CUT).all()
     df = spark.createDataFrame([(None,), ("",), ("word " * 100_000,)], "text string")
     assert all(0 <= r[0] <= 1 for r in df.select(quality.score_column(F.col("text"), model)).collect())
+
+
+def test_numbers_are_no_letters():
+    assert not len(language.subwords("½ ² Ⅷ 3 _"))
+    assert len(language.subwords("½ cup"))
+
+
+def test_models_reach_tasks_without_the_package(spark):
+    """What is broadcast must not need this package's classes to be read."""
+    docs = spark.createDataFrame([(i, t, "en" if i % 2 else "de") for i, t in enumerate(["der die das", "the of and"] * 20)],
+                                 "id int, text string, lang string")
+    model = language.fit(docs, "id", "text", "lang", docs["id"] >= 0)
+    assert b"sparkmart" not in pickle.dumps(tuple(vars(model).values()))
+    assert language.identify(docs, "id", "text", model).filter("lang_pred = 'und'").count() == 0

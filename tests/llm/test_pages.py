@@ -121,7 +121,7 @@ def test_odd_pages(spark):
 def captures(spark):
     long = "<p>ü" + "x" * 200
     rows = [(i, f"https://www.{'ab'[i % 2]}.example/{i % 5}", long if i % 3 == 0 else f"{long}{i}") for i in range(40)]
-    rows += [(100, None, None), (101, "http://c.example/a b\r\nX: y", "short"), (102, "http://c.example", "short"),
+    rows += [(-7, "http://c.example/negative", "short"), (100, None, None), (101, "http://c.example/a b\r\nX: y", "short"), (102, "http://c.example", "short"),
              (103, "http://c.example", "ends with breaks\r\n\r\nWARC/1.1\r\n\r\n")]
     return spark.createDataFrame(rows, "page_id bigint, url string, html string")
 
