@@ -32,26 +32,41 @@ def _named(found: DataFrame) -> DataFrame:
     return found.select(F.xxhash64("doc_id", "text_hash").alias("_row"), F.col("text_hash").alias("_text")).distinct()
 
 
+def _free_name(docs: DataFrame) -> str:
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that score as poor in quality."""
+    """Drops documents that score as poor in quality; null and empty texts are scored like any other."""
     model = queries.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.filter(quality.score_column(docs["text"], model) >= quality.CUT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, the one with the smallest id."""
-    found = near_duplicates.near_duplicates(docs, "doc_id", "text")
-    first = found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(
+    """Keeps one document of each group of near-duplicates, the one with the smallest id.
+
+    Texts without words are one group, null ones too.  A document without an id
+    is kept only if its whole group has none; of rows that repeat id and text,
+    one stays.
+    """
+    found = near_duplicates.near_duplicates(docs, "doc_id", "text").checkpoint()
+    first = found.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")).alias("first")).select("first.*")
+    copies = _named(found.join(first, found["doc_id"].eqNullSafe(first["doc_id"]) & (
+        found["text_hash"] == first["text_hash"]), "left_semi").groupBy("doc_id", "text_hash").count().filter("count > 1"))
     first = _named(first)
     kept = docs.join(first, _is(docs, first), "left_semi")
-    # Rows that repeat a kept document in id and text are copies of it, too.
-    copy = F.row_number().over(Window.partitionBy(*_key(kept)).orderBy("doc_id"))
-    return kept.withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
+    # Only the few rows that repeat a kept document in id and text have to meet.
+    repeated, number = kept.join(copies, _is(kept, copies), "left_semi"), _free_name(docs)
+    one = repeated.withColumn(number, F.row_number().over(Window.partitionBy(*_key(repeated)).orderBy(F.lit(0))))
+    return kept.join(copies, _is(kept, copies), "left_anti").unionByName(one.filter(F.col(number) == 1).drop(number))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents of which at least one word in twenty stands in benchmark passages."""
+    """Drops documents of which at least one word in twenty stands in benchmark passages.
+
+    Texts without words stay, and so do all documents if there are no benchmark items.
+    """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = contamination.find_passages(docs, "doc_id", "text", benchmark, "item_id", "text")
     bad = _named(found.filter(contamination.is_contaminated(F.col("n_hit"), F.col("n_words")))).checkpoint()
@@ -60,12 +75,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes documents, some of them twice, until each source has its share of the mix."""
+    """Takes documents, some of them twice, until each source has its share of the mix.
+
+    A null source is a source of its own.
+    """
     return mixing.take_mix(docs, "doc_id", "text", "source")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds the shard of each document; shards have nearly equal bytes."""
+    """Adds the shard of each document, null and repeated ones too; shards have nearly equal bytes.
+
+    A column ``shard`` that was there before is called ``shard_``.
+    """
     return sharding.with_shards(docs, "doc_id", "text", queries.SHARDS)
 
 
