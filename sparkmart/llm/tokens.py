@@ -2,9 +2,9 @@
 
 Texts are cut where white space follows a word, which is always a border
 between tokens.  A block of texts becomes a list of its distinct words and the
-position in that list of every word in turn.  Only the lists meet by word, so
-that a word is encoded once however often it occurs; its ids then return to the
-blocks and are joined to the texts by position.  Decoding joins every id with
+position in that list of every word in turn.  Only the lists meet, dealt into
+buckets by a hash of the word, so that a word is encoded once however often it
+occurs; its ids then return to the blocks and are joined to the texts by position.  Decoding joins every id with
 its piece of text; pieces are as many as the vocabulary file has, so they go
 to all tasks.
 """
@@ -14,12 +14,15 @@ from __future__ import annotations
 import json
 import os
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +30,9 @@ from tokenizers import Tokenizer
 from sparkmart.session import shuffle_partitions
 
 # Bytes of text whose words are listed together.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 24
+# Words that a task remembers; should a bucket have more, some are encoded again.
+KNOWN_WORDS = 1_000_000
 # No UTF-8 text has this byte.
 _BORDER = b"\xff"
 # All white space of any Unicode version; a text is only cut after other characters.
@@ -81,47 +86,75 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         first = after
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, first, n in _blocks(batch.column("text")):
-            words = _words(batch.column("text").slice(first, n))[1].dictionary
-            yield pa.RecordBatch.from_arrays(
-                [words.cast(pa.binary()), pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32))],
-                ["word", "block", "position"])
+def _pack(value) -> bytes:
+    return zlib.compress(pickle.dumps(value), 1)
 
 
-def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, first, n in _blocks(batch.column("text")):
-            ends, words = _words(batch.column("text").slice(first, n))
-            ids = batch.column("doc_id").slice(first, n).to_pylist()
-            packed = pa.compress(words.indices.to_numpy().astype(np.int32).tobytes(), "zstd", asbytes=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([len(words.dictionary)], pa.int32()),
-                 pa.array([pickle.dumps((ids, ends, packed))], pa.binary()), pa.array([len(words)])],
-                ["block", "position", "value", "n"])
+def _unpack(packed: bytes):
+    return pickle.loads(zlib.decompress(packed))
+
+
+def _buckets(words: pa.Array, n: int) -> np.ndarray:
+    return (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % n).astype(np.int32)
+
 
+def _word_lister(buckets: int):
+    """Per block and bucket, the distinct words in order of their first use."""
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, first, n in _blocks(batch.column("text")):
+                words = _words(batch.column("text").slice(first, n))[1].dictionary
+                bucket = _buckets(words, buckets)
+                order = np.argsort(bucket, kind="stable")
+                starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+                sorted_words = words.take(pa.array(order)).to_pylist()
+                rows = [_pack(sorted_words[a:b]) for a, b in zip(starts, [*starts[1:], len(order)], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(rows), block)), pa.array(bucket[order][starts]), pa.array(rows, pa.binary())],
+                    ["block", "bucket", "value"])
+
+    return list_words
+
+
+def _position_lister(buckets: int):
+    """Per block, its documents, where their words end, the position of every word, and each listed word's bucket."""
+    def list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, first, n in _blocks(batch.column("text")):
+                ends, words = _words(batch.column("text").slice(first, n))
+                ids = batch.column("doc_id").slice(first, n).to_pylist()
+                packed = _pack((ids, ends, words.indices.to_numpy().astype(np.int32), _buckets(words.dictionary, buckets)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([buckets], pa.int32()), pa.array([packed], pa.binary())],
+                    ["block", "bucket", "value"])
+
+    return list_positions
 
-def _encoder(vocabulary: str):
+
+def _encoder(vocabulary: Broadcast):
+    """Replaces lists of words by the lengths of their ids and the ids themselves."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        last, last_ids = None, b""
+        known: dict[bytes, bytes] = {}
         for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            # Rows come sorted by word, so only a batch's first word can be known already.
-            distinct = words.dictionary.to_pylist()
-            known = [last_ids] if distinct and distinct[0] == last else []
-            found = tokenizer.encode_batch_fast([w.decode() for w in distinct[len(known):]], add_special_tokens=False)
-            ids = known + [np.array(e.ids, "<u4").tobytes() for e in found]
-            if distinct:
-                last, last_ids = distinct[-1], ids[-1]
+            rows = []
+            for packed in batch.column("value"):
+                words = _unpack(packed.as_buffer())
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                new = [w for w in words if w not in known]
+                for at in range(0, len(new), 1000):
+                    part = new[at:at + 1000]
+                    found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+                    known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+                ids = [known[w] for w in words]
+                rows.append(_pack((np.fromiter(map(len, ids), np.int32, len(ids)), b"".join(ids))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("position"), pa.array(ids, pa.binary()).take(words.indices)],
-                ["block", "position", "value"])
+                [batch.column("block"), batch.column("bucket"), pa.array(rows, pa.binary())], ["block", "bucket", "value"])
 
     return encode
 
@@ -135,27 +168,31 @@ def _join(values: pa.Array, keys: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(cuts.astype(np.int64)), data or pa.py_buffer(b"")])
 
 
-def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _back_putter(buckets: int):
     """Joins the ids of a block's words, which come first, to its texts."""
-    pending, block, words = [], None, None
-    for batch in batches:
-        first = 0
-        for at in np.flatnonzero(batch.column("n").is_valid()):
-            row = {name: batch.column(name)[at] for name in batch.schema.names}
-            pending.append(batch.slice(first, at - first))
-            first = at + 1
-            listed = pa.Table.from_batches(pending).combine_chunks()
-            if len(listed):
-                # Blocks of equal texts share a name, so their words may come more than once.
-                place, rows = np.unique(listed["position"].to_numpy(), return_index=True)
-                block, words = row["block"], pc.take(listed["value"], pa.array(rows)).combine_chunks()
-            pending = []
-            if block != row["block"] or len(words) != row["position"].as_py():
-                raise RuntimeError("the texts changed between two readings; store them before encoding them")
-            doc_ids, ends, packed = pickle.loads(row["value"].as_buffer())
-            ids = _join(words, np.frombuffer(pa.decompress(packed, 4 * row["n"].as_py(), "zstd"), np.int32), ends)
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), ids.cast(pa.binary())], ["doc_id", "ids"])
-        pending.append(batch.slice(first))
+    def put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, of_block = {}, None
+        for batch in batches:
+            for block, bucket, value in zip(*(batch.column(c) for c in ("block", "bucket", "value")), strict=True):
+                if block != of_block:
+                    held, of_block = {}, block
+                if bucket.as_py() < buckets:
+                    # Blocks of equal texts share a name, and their words come more than once.
+                    held[bucket.as_py()] = value
+                    continue
+                doc_ids, ends, positions, bucket_of = _unpack(value.as_buffer())
+                if not held.keys() >= set(np.unique(bucket_of).tolist()):
+                    raise RuntimeError("the texts changed between two readings; store them before encoding them")
+                lengths, ids = zip(*(_unpack(held[b].as_buffer()) for b in sorted(held)), strict=True)
+                offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths), dtype=np.int64)])
+                words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [
+                    None, pa.py_buffer(offsets), pa.py_buffer(b"".join(ids))])
+                place = np.empty(len(bucket_of), np.int64)
+                place[np.argsort(bucket_of, kind="stable")] = np.arange(len(bucket_of))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), _join(words, place[positions], ends).cast(pa.binary())], ["doc_id", "ids"])
+
+    return put_back
 
 
 def encode(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -> DataFrame:
@@ -169,12 +206,11 @@ def encode(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -> Data
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     n = shuffle_partitions(spark)
-    listed = texts.select("text").mapInArrow(_list_words, "word binary, block bigint, position int")
-    encoded = listed.repartition(n, "word").sortWithinPartitions("word").mapInArrow(
-        _encoder(spark.sparkContext.broadcast(vocabulary)), "block bigint, position int, value binary")
-    positions = texts.mapInArrow(_list_positions, "block bigint, position int, value binary, n bigint")
-    return encoded.unionByName(positions, allowMissingColumns=True).repartition(n, "block").sortWithinPartitions(
-        "block", "position").mapInArrow(_put_back, "doc_id bigint, ids binary")
+    kind = "block bigint, bucket int, value binary"
+    encoded = texts.select("text").mapInArrow(_word_lister(n), kind).repartition(n, "bucket").mapInArrow(
+        _encoder(spark.sparkContext.broadcast(vocabulary)), kind)
+    return encoded.unionByName(texts.mapInArrow(_position_lister(n), kind)).repartition(n, "block").sortWithinPartitions(
+        "block", "bucket").mapInArrow(_back_putter(n), "doc_id bigint, ids binary")
 
 
 def pieces(vocabulary: str) -> list[bytes]:
