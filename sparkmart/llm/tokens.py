@@ -30,7 +30,9 @@ from tokenizers import Tokenizer
 from sparkmart.session import shuffle_partitions
 
 # Bytes of text whose words are listed together.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
+# Documents that are decoded at once.
+DECODED_AT_ONCE = 500
 # Words that a task remembers; should a bucket have more, some are encoded again.
 KNOWN_WORDS = 1_000_000
 # No UTF-8 text has this byte.
@@ -236,7 +238,7 @@ def decode(encoded: DataFrame, ids_col: str, vocabulary: str, out: str = "text")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(shared.value, pa.binary())
-        for batch in batches:
+        for batch in (b.slice(at, DECODED_AT_ONCE) for b in batches for at in range(0, len(b), DECODED_AT_ONCE)):
             packed = batch.column(ids_col).fill_null(b"")
             ends = np.cumsum(pc.binary_length(packed).to_numpy(zero_copy_only=False), dtype=np.int64) // 4
             ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
