@@ -193,6 +193,9 @@ def _back_putter(buckets: int):
                 place[np.argsort(bucket_of, kind="stable")] = np.arange(len(bucket_of))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), _join(words, place[positions], ends).cast(pa.binary())], ["doc_id", "ids"])
+                # Blocks are large, and Arrow would keep their memory.
+                del words, ids, positions, place, offsets
+                pa.default_memory_pool().release_unused()
 
     return put_back
 
