@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators import activity, checks, control, incremental, ledger, staging, star, stats
+from sparkmart.operators import activity, checks, control, incremental, ledger, margins, staging, star, stats
 from sparkmart.operators.keys import assign_keys, max_key
 from sparkmart.plans import corrections, daily, loads, mart
 from sparkmart.schemas import LEDGER_COLUMNS
@@ -64,6 +64,10 @@ def run_courier_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.courier_monthly_activity(facts, couriers)
 
 
+def run_order_margins(spark: SparkSession, folder: str) -> DataFrame:
+    return margins.order_margins(read_input(spark, folder, "fct_deliveries"))
+
+
 def run_mart_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.mart_rule_audit(read_input(spark, folder, "dm_courier_ledger"))
 
