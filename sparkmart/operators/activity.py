@@ -1,4 +1,4 @@
-"""When couriers work and when orders come in: retention, shifts and feed outages."""
+"""When couriers work and when orders come in: retention, shifts, silences and feed outages."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from sparkmart.functions.periods import period_label, ts_literal
 
 SHIFT_BREAK_HOURS = 3
 USUAL_ORDERS = 10
+SILENT_AFTER = "7 days"
 
 
 def courier_retention(staged: DataFrame) -> DataFrame:
@@ -46,6 +47,30 @@ def courier_shifts(facts: DataFrame) -> DataFrame:
     return _joined_shifts(by_day.drop("day", "shift")).select("courier_id", "shift_start", "shift_end", "orders_count")
 
 
+def busy_spans(facts: DataFrame) -> DataFrame:
+    """Spans of time in which a courier's orders follow each other without a silence.
+
+    ``facts`` may be a stream.  A span stands for all orders in it, so later
+    ones can be added to spans in any order with the same result.
+    """
+    orders = facts.where(F.col("courier_id_dwh").isNotNull() & F.col("order_ts").isNotNull())
+    return orders.groupBy(F.col("courier_id_dwh").alias("courier_id"), F.session_window("order_ts", SILENT_AFTER)).agg(
+        F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts")).drop("session_window")
+
+
+def courier_silences(spans: DataFrame) -> DataFrame:
+    """Times of more than seven days between an order of a courier and their next one.
+
+    Where none follows, the latest order of any courier is taken as the present
+    time, and ``returned_ts`` is NULL.
+    """
+    now = spans.agg(F.max("last_order_ts").alias("now"))
+    returned = F.lead("first_order_ts").over(Window.partitionBy("courier_id").orderBy("first_order_ts"))
+    silent = F.coalesce("returned_ts", "now") > F.col("last_order_ts") + F.expr(f"INTERVAL {SILENT_AFTER}")
+    return spans.withColumn("returned_ts", returned).join(F.broadcast(now)).where(silent).select(
+        "courier_id", "last_order_ts", "returned_ts")
+
+
 def feed_outage_hours(staged: DataFrame, start: str, end: str) -> DataFrame:
     """Hours from ``start`` to before ``end`` without an order, though that hour of other days usually has many.
 
@@ -96,3 +121,11 @@ SELECT a.hour_start, median(b.orders)::DOUBLE AS usual_orders
 FROM n a JOIN n b ON hour(a.hour_start) = hour(b.hour_start) AND a.hour_start <> b.hour_start
 WHERE a.orders = 0 GROUP BY 1 HAVING median(b.orders) >= 10
 """
+
+COURIER_SILENCES_SQL = """
+WITH o AS (SELECT courier_id_dwh AS courier_id, order_ts AS last_order_ts,
+                  lead(order_ts) OVER (PARTITION BY courier_id_dwh ORDER BY order_ts) AS returned_ts,
+                  max(order_ts) OVER () AS now
+           FROM fct_deliveries WHERE courier_id_dwh IS NOT NULL AND order_ts IS NOT NULL)
+SELECT courier_id, last_order_ts, returned_ts FROM o WHERE coalesce(returned_ts, now) > last_order_ts + INTERVAL 7 DAY
+"""

@@ -467,6 +467,13 @@ def run_stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return wh.mart().select(*LEDGER_COLUMNS)
 
 
+def run_stream_silent_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on couriers without an order for more than seven days, kept current by a stream of facts."""
+    wh = seeded_warehouse(spark, folder, ["fct_deliveries"], "stream-silences")
+    _await(streams.silent_courier_stream(wh, f"{wh.root}/_checkpoints/silences"))
+    return streams.current_alerts(wh)
+
+
 def run_stream_quarantine_staging(spark: SparkSession, folder: str) -> DataFrame:
     wh = seeded_warehouse(spark, folder, ["stg_deliveries"], "stream-quarantine")
     quarantine, clean = f"{wh.root}/stg_deliveries_quarantine", f"{wh.root}/stg_deliveries_clean"

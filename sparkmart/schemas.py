@@ -66,6 +66,9 @@ MART_MONTHS = "snapshot bigint, change bigint, " + TABLES["dm_courier_ledger"].s
 # Facts that take the place of stored ones; of each fact the last change holds.
 FACT_CHANGES = "change bigint, " + TABLES["fct_deliveries"].strip()
 
+# Alerts on silent couriers; of each courier and last order the last change holds.
+SILENCE_ALERTS = "change bigint, courier_id bigint, last_order_ts timestamp_ntz, returned_ts timestamp_ntz, withdrawn boolean"
+
 # Staged courier rows that begin a new name.
 COURIER_NAMES = "courier_id string, name string, from_id bigint"
 

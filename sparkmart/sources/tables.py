@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 
 from sparkmart.schemas import (
     COURIER_NAMES, FACT_CHANGES, FEED_PAGE_LOG, FEED_PAGES, FEED_QUARANTINE, KEY_MARKS, MART_MONTHS, ROW_QUARANTINE,
-    TABLES, struct,
+    SILENCE_ALERTS, TABLES, struct,
 )
 
 FACT_PARTITION = "order_month"
@@ -50,6 +50,7 @@ EXTRA_TABLES = {
     "dm_courier_names": COURIER_NAMES,
     "mart_months": MART_MONTHS,
     "fact_changes": FACT_CHANGES,
+    "silence_alerts": SILENCE_ALERTS,
 }
 # Tables partitioned by the month of their orders.
 BY_MONTH = ("fct_deliveries", "fact_changes")

@@ -11,8 +11,8 @@ micro-batch exactly once.
 
 No query uses a watermark: late rows must still become facts, and the
 ledger updates any month whenever its facts arrive.  The only state is the
-ledger's per courier-month aggregate, which grows with couriers × months,
-not with facts.
+ledger's per courier-month aggregate and the spans in which couriers were
+busy, which grow with couriers × months, not with facts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.functions.values import too_long
+from sparkmart.operators.activity import busy_spans, courier_silences
 from sparkmart.operators.ledger import attach_courier_name, price_totals
 from sparkmart.plans import loads
 from sparkmart.plans.mart import update_ledger
@@ -106,6 +107,46 @@ def ledger_stream(wh: Warehouse, checkpoint: str, max_files: int | None = None,
     return _run(writer, checkpoint, available_now)
 
 
+# Merges the spans of a courier within each task before they are shuffled.
+MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def silent_courier_stream(wh: Warehouse, checkpoint: str, max_files: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Raise, close and withdraw alerts on silent couriers from the fact table read as a stream.
+
+    Each micro-batch compares all silences with the current alerts and appends
+    only what differs to ``silence_alerts``: a silence that began because time
+    went on, one that ended, and one that a late fact disproves.  A
+    micro-batch that is repeated finds nothing left to append.
+    """
+    spans = busy_spans(wh.stream("fct_deliveries", max_files))
+
+    def update_alerts(all_spans: DataFrame, batch_id: int) -> None:
+        silences, alerts = courier_silences(all_spans.checkpoint(eager=True)), current_alerts(wh)
+        same = (silences["courier_id"] == alerts["courier_id"]) & (silences["last_order_ts"] == alerts["last_order_ts"])
+        news = silences.join(alerts, same & silences["returned_ts"].eqNullSafe(alerts["returned_ts"]), "left_anti").withColumn(
+            "withdrawn", F.lit(False))
+        wrong = alerts.join(silences, same, "left_anti").withColumn("withdrawn", F.lit(True))
+        last = wh.read("silence_alerts").agg(F.max("change")).first()[0] or 0
+        wh.append(news.unionByName(wrong).withColumn("change", F.lit(last + 1)), "silence_alerts")
+
+    # A query keeps the settings it was started with.
+    before = wh.spark.conf.get(MERGE_EARLY)
+    wh.spark.conf.set(MERGE_EARLY, "true")
+    try:
+        return _run(spans.writeStream.outputMode("complete").foreachBatch(update_alerts), checkpoint, available_now)
+    finally:
+        wh.spark.conf.set(MERGE_EARLY, before)
+
+
+def current_alerts(wh: Warehouse) -> DataFrame:
+    """Every silence known now, one row per courier and last order before it."""
+    latest = wh.read("silence_alerts").groupBy("courier_id", "last_order_ts").agg(
+        F.max_by(F.struct("returned_ts", "withdrawn"), "change").alias("alert"))
+    return latest.where(~F.col("alert.withdrawn")).select("courier_id", "last_order_ts", "alert.returned_ts")
+
+
 def quarantine_rules() -> list:
     """Row rules for staged deliveries, first match wins."""
     return [

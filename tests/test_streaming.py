@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from sparkmart.operators.activity import COURIER_SILENCES_SQL
 from sparkmart.operators.ledger import COURIER_LEDGER_HISTORY_SQL
 from sparkmart.plans import jobs, loads
 from sparkmart.schemas import LEDGER_COLUMNS
@@ -69,3 +70,34 @@ def test_ledger_stream_restart_equals_history(spark, sf01):
 
 def test_quarantine_stream(spark, odd):
     assert_same_rows(jobs.run_stream_quarantine_staging(spark, odd), duck(odd, streams.QUARANTINE_SQL))
+
+
+def test_silent_couriers(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_same_rows(jobs.run_stream_silent_couriers(spark, folder), duck(folder, COURIER_SILENCES_SQL))
+
+
+def test_silence_alerts_follow_late_facts_and_restarts(spark):
+    wh = Warehouse(spark, new_work_folder(spark, "t-silences"))
+
+    def alerts_after(*orders):
+        # Made-up facts: a courier and the time of an order in January 2026.
+        facts = spark.createDataFrame(orders, "courier_id_dwh bigint, day string").select(
+            "*", F.concat(F.lit("2026-01-"), "day").cast("timestamp_ntz").alias("order_ts"))
+        missing = [f for f in wh.read("fct_deliveries").columns if f not in facts.columns]
+        wh.append(facts.select("*", *[F.lit(None).alias(c) for c in missing]), "fct_deliveries")
+        streams.silent_courier_stream(wh, f"{wh.root}/_checkpoints/silences").awaitTermination()
+        return sorted((r.courier_id, r.last_order_ts.day, r.returned_ts and r.returned_ts.day)
+                      for r in streams.current_alerts(wh).collect())
+
+    assert alerts_after((1, "01 00:00:00"), (2, "08 00:00:00"), (None, "30 00:00:00"), (3, None)) == []
+    # Another courier's order lets the time pass that makes the first one silent.
+    assert alerts_after((2, "08 00:00:00.000001")) == [(1, 1, None)]
+    assert alerts_after((1, "20 00:00:00"), (2, "15 00:00:00.000001")) == [(1, 1, 20)]
+    # Late facts split a silence, shorten it and remove it.
+    assert alerts_after((1, "10 00:00:00")) == [(1, 1, 10), (1, 10, 20)]
+    assert alerts_after((1, "12 00:00:00")) == [(1, 1, 10), (1, 12, 20)]
+    assert alerts_after((1, "05 00:00:00"), (1, "14 00:00:00")) == []
+    changes = wh.read("silence_alerts").count()
+    streams.silent_courier_stream(wh, f"{wh.root}/_checkpoints/silences").awaitTermination()
+    assert wh.read("silence_alerts").count() == changes
