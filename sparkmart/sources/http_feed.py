@@ -17,6 +17,9 @@ The fetcher is injectable: any picklable callable ``fetch(url, params,
 headers) -> (status, body)``.  The default uses ``urllib`` with a timeout and
 retries server errors.  A status other than 200 fails the read, except 400
 when ``empty_on_400`` is set (the API's end-of-data answer).
+
+``send_requests`` reads planned requests instead.  It returns the page a
+request fails at like any other, so that the other requests go on.
 """
 
 from __future__ import annotations
@@ -31,9 +34,12 @@ import urllib.parse
 import urllib.request
 import uuid
 
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from sparkmart.schemas import FEED_PAGES
+from sparkmart.schemas import FEED_PAGES, struct
 
 PAGE_SIZE = 50
 
@@ -99,24 +105,50 @@ class FeedReader(DataSourceReader):
                                        hi.strftime("%Y-%m-%d %H:%M:%S"), 1, 0))
         return parts
 
-    def read(self, partition: FeedPartition):
+    def pages(self, partition: FeedPartition):
+        """The partition's pages up to its first empty one or the first with another status than 200."""
         sort_field = "_id" if self.endpoint == "/couriers" else "order_ts"
+        bounds = {"from": partition.request_from, "to": partition.request_to}
         for k in itertools.count():
             offset = self.start_offset + (partition.first + k * partition.stride) * self.page_size
             params = {"sort_field": sort_field, "sort_direction": "asc", "limit": self.page_size, "offset": offset}
-            if partition.request_from is not None:
-                params.update({"from": partition.request_from, "to": partition.request_to})
+            params.update({name: bound for name, bound in bounds.items() if bound is not None})
             status, body = self.fetch(f"{self.url}{self.endpoint}", params, self.headers)
             fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            page_id = number_of(partition.request_id, k)
-            yield (page_id, partition.request_id, self.endpoint, partition.request_from, partition.request_to,
-                   sort_field, offset, self.page_size, status, fetched, body)
-            if status == 400 and self.empty_on_400:
+            yield (number_of(partition.request_id, offset), partition.request_id, self.endpoint, partition.request_from,
+                   partition.request_to, sort_field, offset, self.page_size, status, fetched, body)
+            if status != 200 or body.strip() == "[]":
                 return
-            if status != 200:
+
+    def read(self, partition: FeedPartition):
+        for page in self.pages(partition):
+            yield page
+            offset, status = page[6], page[8]
+            if status != 200 and not (status == 400 and self.empty_on_400):
                 raise RuntimeError(f"{self.endpoint} offset {offset}: HTTP {status}")
-            if body.strip() == "[]":
-                return
+
+
+def send_requests(requests: DataFrame, url: str, headers: dict | None = None, page_size: int = PAGE_SIZE,
+                  lanes: int = 8, fetch=None) -> DataFrame:
+    """The landed pages of planned requests, which have a ``request_id``, an endpoint, bounds and a first offset.
+
+    Each request is read in ``lanes`` that ask for every so many-th page, so a
+    long one is spread over tasks.  Reading the result again sends the requests
+    again.
+    """
+    names = struct(FEED_PAGES).names
+
+    def read_lanes(batches):
+        for batch in batches:
+            for r in batch.itertuples():
+                reader = FeedReader({"url": url, "endpoint": r.endpoint, "page_size": page_size,
+                                     "start_offset": r.start_offset, "headers": json.dumps(headers or {})}, fetch)
+                for page in reader.pages(FeedPartition(r.lane, r.request_id, r.request_from, r.request_to, lanes, r.lane)):
+                    yield pd.DataFrame([page], columns=names)
+
+    lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+    return requests.select("request_id", "endpoint", "request_from", "request_to", "start_offset", lane).repartition(
+        requests.sparkSession.sparkContext.defaultParallelism).mapInPandas(read_lanes, FEED_PAGES)
 
 
 class FeedDataSource(DataSource):
