@@ -11,6 +11,9 @@ orders, missing or over-long ids, dangling keys) run before the first write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -482,8 +485,11 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
     ]
     keys_written: list = []
     recorded = wh.recorded_keys()
-    for args in growth:
-        _grow(wh, *args, keys_written, recorded)
+    # The dimensions do not depend on each other, and each is a folder of its own.
+    with ThreadPoolExecutor(len(growth)) as pool:
+        loads = [pool.submit(inheritable_thread_target(wh.spark)(_grow), wh, *args, keys_written, recorded) for args in growth]
+    for load in loads:
+        load.result()
     if keys_written:
         wh.record_keys(keys_written)
     if stop_after == "dimensions":

@@ -67,8 +67,8 @@ def table_ddl(name: str) -> str:
 
 def _has_files(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).inputFiles()
-        return True
+        # With columns given, no file has to be opened to find them.
+        return bool(spark.read.schema("found int").parquet(path).inputFiles())
     except AnalysisException as error:
         if error.getCondition() not in ABSENT:
             raise
