@@ -32,12 +32,15 @@ SAMPLE_PER_LANGUAGE, SAMPLE = 1000, 20_000
 UNKNOWN = "und"
 # Characters that count as part of words but are no letters, such as fractions and Roman numerals.
 _NO_LETTERS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalnum() and not chr(c).isalpha())
-_WORD = re.compile(rf"[^\W_{_NO_LETTERS}]+")
+_WORD, _LETTERS = re.compile(r"[^\W\d_]+"), re.compile(rf"[^\W_{_NO_LETTERS}]+")
 
 
 def subwords(text: str | None) -> np.ndarray:
     """Bucket of every subword of the lower-cased text; empty if it has no letter."""
-    words = _WORD.findall((text or "").lower())
+    words = []
+    for word in _WORD.findall((text or "").lower()):
+        # The exact pattern is slow, and few words need it.
+        words += [word] if word.isalpha() else _LETTERS.findall(word)
     if not words:
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "replace"), np.uint32)
