@@ -60,6 +60,17 @@ def test_quality_of_held_out_documents(spark, sf01):
     assert held > 0.95
 
 
+def test_quality_learns_from_every_label(spark):
+    """Made-up texts, more than fit a small sample, of which a few long ones must count too."""
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("word "), F.repeat(F.lit("$1 A "), (F.col("id") % 97).cast("int"))).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 97 < 40).cast("int").alias("quality"))
+    model = quality.fit(docs, "doc_id", "text", labels, "quality", F.lit(True))
+    rows = np.array([quality.features(b"word " + b"$1 A " * (i % 97)) for i in range(12_000)])
+    assert np.allclose(model.mean, rows.mean(axis=0), atol=1e-8)
+    assert ((model.score(rows) >= quality.CUT) == (np.arange(12_000) % 97 < 40)).mean() > 0.97
+
+
 def test_quality_scores_any_text(spark):
     # Made up: ordinary sentences against repeated and shouted ones.
     good = [f"The {w} stood near the river, and nobody asked why it was there." for w in WORDS["en"] * 3]
