@@ -2,9 +2,9 @@
 fact keys without a dimension row, and values outside their declared domain.
 
 Each check returns the offending rows (empty when all is well), so a loader
-can refuse to write and a report can count them.  All of them are
-aggregations or anti-joins that combine map-side or are split by adaptive
-execution, so one hot key never lands whole in a single task.
+can refuse to write and a report can count them.  Anti-joins are split by
+adaptive execution.  Keys that should be unique are dealt out before they are
+counted, so no task holds more than its share of them.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.values import parse_amount, parse_integer, parse_timestamp, too_long
+from sparkmart.functions.values import content_hash, parse_amount, parse_integer, parse_timestamp, too_long
 from sparkmart.schemas import DELIVERY_FIELDS, ID_MAX_LENGTH
+from sparkmart.session import shuffle_partitions
 from sparkmart.sources.feeds import COURIERS, DELIVERIES, page_objects
 
 Tables = Callable[[str], DataFrame]
@@ -46,10 +47,19 @@ SOURCE_ID_COLUMNS = [
 ]
 
 
+def _dealt(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The rows spread by key over all shuffle partitions.
+
+    Nearly every key occurs once, so counting keys where they are read would
+    save nothing and hold all keys of a file in memory.  A key that repeats
+    very often meets in one task, which holds only its count.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *cols)
+
+
 def duplicate_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     """Key values occurring more than once; NULL is never a duplicate."""
-    present = df.dropna(subset=cols)
-    return present.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
+    return _dealt(df.dropna(subset=cols), cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
 
 
 def null_violations(df: DataFrame, col: str, row_key: str) -> DataFrame:
@@ -61,9 +71,17 @@ def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return fact.where(F.col(key).isNotNull()).join(dim.select(key), key, "left_anti")
 
 
-def feed_contents(stg: DataFrame) -> DataFrame:
-    """Distinct staged delivery contents (rows equal in all nine feed columns count once)."""
-    return stg.select(*DELIVERY_FIELDS).dropDuplicates()
+def conflicting_orders(stg: DataFrame) -> DataFrame:
+    """Order ids staged with more than one distinct content, and how many.
+
+    Rows equal in all nine feed columns count once.  A narrow hash of each row
+    finds the few orders whose rows differ; only these are compared in full.
+    """
+    hashed = stg.where(F.col("order_id").isNotNull()).select("order_id", content_hash(DELIVERY_FIELDS).alias("_hash"))
+    differing = _dealt(hashed, ["order_id"]).groupBy("order_id").agg(
+        F.min("_hash").alias("lowest"), F.max("_hash").alias("highest")).where("lowest != highest").select("order_id")
+    contents = stg.select(*DELIVERY_FIELDS).join(differing, "order_id", "left_semi").dropDuplicates()
+    return contents.groupBy("order_id").agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
 
 
 def check_unique(tables: Tables) -> DataFrame:
@@ -72,7 +90,7 @@ def check_unique(tables: Tables) -> DataFrame:
         dups = duplicate_keys(tables(table).select(col), [col])
         parts.append(dups.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                                  F.col(col).cast("string").alias("key_value"), "occurrences"))
-    grain = duplicate_keys(feed_contents(tables("stg_deliveries")).select("order_id"), ["order_id"])
+    grain = conflicting_orders(tables("stg_deliveries"))
     parts.append(grain.select(F.lit("stg_deliveries").alias("table_name"), F.lit("order_id").alias("column_name"),
                               F.col("order_id").alias("key_value"), "occurrences"))
     return _union(parts)

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from sparkmart.operators.checks import duplicate_keys
 from sparkmart.operators.keys import assign_keys
 from sparkmart.operators.ledger import courier_ledger
 from sparkmart.session import new_work_folder
@@ -39,3 +40,12 @@ def test_large_key_assignment_keeps_rows_spread(spark):
     assert len(spread) > 1 and max(r["count"] for r in spread) < 5000
     keys = [r.key for r in keyed.orderBy("first_id").collect()]
     assert keys == list(range(101, 5101))
+
+
+def test_unique_keys_are_dealt_out_before_they_are_counted(spark, tmp_path):
+    spark.range(100).unionByName(spark.range(3)).write.parquet(f"{tmp_path}/keys")
+    repeated = duplicate_keys(spark.read.parquet(f"{tmp_path}/keys"), ["id"])
+    tree = plan_of(repeated).split("(1)")[0]
+    # The tree begins with the last step; nothing but reading and filtering comes before the exchange.
+    assert tree.count("Exchange") == 1 and "Aggregate" not in tree.split("Exchange")[1]
+    assert sorted(map(tuple, repeated.collect())) == [(0, 2), (1, 2), (2, 2)]
