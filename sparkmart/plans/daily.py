@@ -112,11 +112,19 @@ def daily_backfill(wh: Warehouse, first_day, last_day, as_of=None) -> DataFrame:
     Returns the facts the runs appended, by source ids.
     """
     day, end = as_date(first_day), as_date(last_day)
+    # The fact mark only advances, so what all runs take lies between it and
+    # the last midnight: staging is read once.
+    marks = incremental.read_marks(wh.read("wf_settings"))
+    staged = loads.fact_batch(
+        wh.read("stg_deliveries"), marks, as_of or day, f"{end + dt.timedelta(days=1)} 00:00:00").cache()
     appended = []
-    while day <= end:
-        until = f"{day + dt.timedelta(days=1)} 00:00:00"
-        appended.append(loads.load_fact_deliveries(wh, as_of or day, until=until))
-        day += dt.timedelta(days=1)
+    try:
+        while day <= end:
+            until = f"{day + dt.timedelta(days=1)} 00:00:00"
+            appended.append(loads.load_fact_deliveries(wh, as_of or day, until=until, staged=staged))
+            day += dt.timedelta(days=1)
+    finally:
+        staged.unpersist()
     out = appended[0]
     for part in appended[1:]:
         out = out.unionByName(part)

@@ -505,19 +505,28 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
         "rate", "tip_sum", "total_sum"), latest
 
 
-def load_fact_deliveries(wh: Warehouse, as_of, stop_after: str | None = None, until: str | None = None) -> DataFrame:
+def fact_batch(staged: DataFrame, marks: dict, as_of, until: str | None = None) -> DataFrame:
+    """Staged rows after the fact mark and before ``until``."""
+    mark = marks.get("dds_fct_deliveries", midnight_before(as_of, STAR_LOOKBACK_DAYS))
+    batch = incremental.since(staged, "order_ts", mark)
+    return batch if until is None else batch.where(F.col("order_ts") < F.lit(until).cast("timestamp_ntz"))
+
+
+def load_fact_deliveries(wh: Warehouse, as_of, stop_after: str | None = None, until: str | None = None,
+                         staged: DataFrame | None = None) -> DataFrame:
     """The fact load: staged rows after the fact mark become facts; the mark advances after them.
 
     ``until`` (exclusive order time) limits the batch, for replaying day by day.
+    ``staged`` is a part of staging that holds the whole batch, if the caller has one at hand.
     """
     marks = incremental.read_marks(wh.read("wf_settings"))
-    mark = marks.get("dds_fct_deliveries", midnight_before(as_of, STAR_LOOKBACK_DAYS))
-    batch = incremental.since(wh.read("stg_deliveries"), "order_ts", mark)
-    if until is not None:
-        batch = batch.where(F.col("order_ts") < F.lit(until).cast("timestamp_ntz"))
-    courier_mark = marks.get("dds_dm_couriers", 0)
-    courier_batch = incremental.since(wh.read("stg_couriers"), "id", courier_mark)
-    written, latest = load_facts(wh, batch, courier_batch, stop_after)
+    # The batch is read several times, and staging does not change during the load.
+    batch = fact_batch(wh.read("stg_deliveries") if staged is None else staged, marks, as_of, until).cache()
+    courier_batch = incremental.since(wh.read("stg_couriers"), "id", marks.get("dds_dm_couriers", 0))
+    try:
+        written, latest = load_facts(wh, batch, courier_batch, stop_after)
+    finally:
+        batch.unpersist()
     if stop_after is None:
         _save(wh, [ts_mark("dds_fct_deliveries", latest)])
     return written

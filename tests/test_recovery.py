@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.values import parse_amount
 from sparkmart.operators import incremental
-from sparkmart.plans import jobs, loads, mart
+from sparkmart.plans import daily, jobs, loads, mart
 from sparkmart.schemas import FEED_PAGES, TABLES
 from sparkmart.session import new_work_folder
 from sparkmart.sources import feeds
@@ -98,6 +98,18 @@ def test_a_conflict_with_a_loaded_order_fails_the_fact_load(spark):
     assert wh.read("dm_deliveries").count() == before
 
 
+def test_a_backfill_reads_staging_once(spark, monkeypatch):
+    wh = Warehouse(spark, new_work_folder(spark, "t-backfill"))
+    days = [dt.datetime(2026, 12, d, 9) for d in (1, 2, 3, 4)]
+    rows = [staged(f"o{n}", "a", day, n) for n, day in enumerate(days, start=1)]
+    wh.append(spark.createDataFrame([*rows, (9, *rows[1][1:])], TABLES["stg_deliveries"]), "stg_deliveries")
+    read, names = wh.read, []
+    monkeypatch.setattr(wh, "read", lambda name: names.append(name) or read(name))
+    added = daily.daily_backfill(wh, "2026-12-01", "2026-12-03").collect()
+    assert sorted(r.order_id_source for r in added) == ["o1", "o2", "o3"]
+    assert names.count("stg_deliveries") == 1
+
+
 def test_layer_tables_report_stored_columns(spark):
     folder = new_work_folder(spark, "t-columns")
     spark.createDataFrame([("x", 1.5)], "courier_id string, id double").write.parquet(f"{folder}/stg_couriers.parquet")
