@@ -50,17 +50,17 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     parsed = loads.parse_new_pages(wh, DELIVERIES, pages)
     probe = in_reach(wh.read("stg_deliveries").select("id", *DELIVERY_FIELDS)
                      .unionByName(loads.pending_deliveries(parsed))).where(usable)
-    loads.check_batch(probe)
+    orders = loads.check_batch(probe)
+    # These rows become the batch, and are not checked again, unless staging
+    # adds those of a stopped run.
+    checked = None if loads.staging_was_stopped(wh, DELIVERIES) else orders
 
     loads.stage_courier_feed(wh, pages)
     loads.stage_delivery_feed(wh, pages, parsed)
     reached = in_reach(wh.read("stg_deliveries"))
-    # Staging does not change during the load, so a lost cached block is
-    # recomputed to the same rows.
-    reached = reached.cache()
     batch = reached.where(usable)
     couriers = wh.read("stg_couriers")
-    written, written_top = loads.load_facts(wh, batch, couriers)
+    written, written_top = loads.load_facts(wh, batch, couriers, checked=checked)
     set_aside = reached.where(~usable).select(
         "id", "order_id",
         F.when(F.col("order_id").isNull(), F.lit("null_order_id")).otherwise(F.lit("long_order_id")).alias("reason"),
@@ -70,7 +70,6 @@ def warehouse_load(wh: Warehouse, as_of, reach: str, pages: DataFrame | None = N
     loaded = F.when(usable, F.col("order_ts")), F.when(usable, F.col("delivery_ts"))
     top = reached.agg(F.max("id").alias("id"), ts_text(F.max(loaded[0])).alias("orders"),
                       ts_text(F.max(loaded[1])).alias("deliveries")).first()
-    reached.unpersist()
     courier_top = couriers.agg(F.max("id")).first()[0]
     loads._save(wh, [
         loads.advanced_mark(wh, "dds_fct_deliveries", written_top),

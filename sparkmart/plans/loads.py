@@ -30,6 +30,8 @@ STAR_LOOKBACK_DAYS = incremental.STAR_LOOKBACK_DAYS
 FIRST_EXTRACTION_DAYS = 7
 # Mark of the daily load: the largest staging id it has turned into facts.
 STAGED_ID_MARK = "dds_fct_staged_id"
+# Up to so many ids are sent to every executor, so that tables are scanned for them, not shuffled.
+FEW_IDS = 100_000
 # Where a courier staging run notes the feed mark it will save.
 COURIERS_READ = ("wf_settings", "last_courier_id")
 
@@ -38,6 +40,14 @@ class LoadError(RuntimeError):
     """A batch breaks a declared rule; nothing of it was written."""
 
 
+def _narrowed(rows: DataFrame, ids: DataFrame, count: int | None) -> DataFrame:
+    """``rows`` without those that match none of up to ``count`` ids, or all rows if these are or may be many.
+
+    This only spares the join that follows from shuffling rows it would drop.
+    """
+    return rows.join(F.broadcast(ids), ids.columns, "left_semi") if count is not None and count <= FEW_IDS else rows
+
+
 # -- layers and marks ----------------------------------------------------------------
 
 def create_layers(wh: Warehouse) -> DataFrame:
@@ -250,14 +260,25 @@ def pending_deliveries(parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
     return parsed[1].where(F.col("_reason").isNull()).select(F.lit(None).cast("bigint").alias("id"), *DELIVERY_FIELDS)
 
 
-def _restage_missing_blocks(wh: Warehouse, endpoint: str) -> None:
-    """Stage again the logged pages whose reserved id block never reached the table."""
+def _unconfirmed_blocks(wh: Warehouse, endpoint: str) -> tuple[DataFrame, int | None]:
+    """Logged pages whose id block lies above the recorded key mark, and the lowest of these ids."""
     table = _staging_table(endpoint)
     recorded = wh.read("key_marks").where(
         (F.col("table_name") == table) & (F.col("column_name") == "id")).agg(F.max("max_key")).first()[0]
     pending = wh.read("feed_page_log").where(
         (F.col("endpoint") == endpoint) & (F.col("rows") > 0) & (F.col("first_id") > F.lit(recorded or 0)))
-    lowest = pending.agg(F.min("first_id")).first()[0]
+    return pending, pending.agg(F.min("first_id")).first()[0]
+
+
+def staging_was_stopped(wh: Warehouse, endpoint: str) -> bool:
+    """Whether the next staging run has to make up for one that stopped."""
+    return _unconfirmed_blocks(wh, endpoint)[1] is not None
+
+
+def _restage_missing_blocks(wh: Warehouse, endpoint: str) -> None:
+    """Stage again the logged pages whose reserved id block never reached the table."""
+    table = _staging_table(endpoint)
+    pending, lowest = _unconfirmed_blocks(wh, endpoint)
     if lowest is None:
         return
     present = wh.read(table).where(F.col("id") >= F.lit(lowest)).select(F.col("id").alias("first_id"))
@@ -343,14 +364,14 @@ def add_couriers(wh: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attrs: dict | None = None,
-          keys_written: list | None = None, recorded: dict | None = None) -> DataFrame:
+          at_most: int | None = None, keys_written: list | None = None, recorded: dict | None = None) -> DataFrame:
     """Add the batch's distinct, non-NULL ids that ``dim`` lacks; returns the new rows.
 
     ``batch`` has ``id_col`` and ``id`` (staging id).  New keys follow the
     largest existing key in order of each id's smallest staging id; ``attrs``
-    maps dimension columns to staging columns taken from that row.  The batch
-    is small next to a dimension that grows with the facts, so the dimension
-    is semi-joined to the batch first: the big side is scanned, not shuffled.
+    maps dimension columns to staging columns taken from that row.  A daily
+    batch is small next to a dimension that grows with the facts: if it has
+    ``at_most`` a few ids, the dimension is scanned for them, not shuffled.
     The new largest key is recorded, or added to ``keys_written`` for the
     caller to record together with others in one append.
     """
@@ -361,7 +382,7 @@ def _grow(wh: Warehouse, dim: str, batch: DataFrame, id_col: str, key: str, attr
         *[F.min_by(F.col(c), F.col("id")).alias(out) for out, c in attrs.items()],
     )
     existing = wh.read(dim)
-    known = existing.select(F.col(source_col).alias(id_col)).join(firsts.select(id_col), id_col, "left_semi")
+    known = _narrowed(existing.select(F.col(source_col).alias(id_col)), firsts.select(id_col), at_most)
     # Deterministic given the inputs, so a cached copy lost with an executor is
     # recomputed to the same rows.
     new = firsts.join(known, id_col, "left_anti").cache()
@@ -399,18 +420,20 @@ def distinct_contents(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*DELIVERY_FIELDS).agg(F.min("id").alias("first_id"))
 
 
-def without_facts(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Those rows whose order has no fact yet."""
-    order_ids = batch.select("order_id").distinct()
-    known = wh.read("dm_orders").select(F.col("order_id_source").alias("order_id"), "order_id_dwh").join(
-        order_ids, "order_id", "left_semi")
-    with_fact = known.join(wh.facts().select("order_id_dwh"), "order_id_dwh", "left_semi")
-    return batch.join(with_fact.select("order_id"), "order_id", "left_anti")
+def orders_without_facts(wh: Warehouse, batch: DataFrame, count: int) -> DataFrame:
+    """The ids of those of the batch's ``count`` orders that have no fact yet."""
+    staged = batch.select("order_id").distinct()
+    known = _narrowed(wh.read("dm_orders").select(F.col("order_id_source").alias("order_id"), "order_id_dwh"), staged, count)
+    facts = _narrowed(wh.facts().select("order_id_dwh"), known.select("order_id_dwh"), count)
+    with_fact = known.join(facts, "order_id_dwh", "left_semi")
+    return staged.join(with_fact, "order_id", "left_anti")
 
 
-def check_batch(batch: DataFrame) -> None:
+def check_batch(batch: DataFrame) -> int:
     """Fail before any write on NULL or over-long order ids, over-long delivery ids, or conflicting orders.
 
+    Returns the number of orders.
+
     All rows of the batch count, also those of orders that have a fact.  Rows
     are compared by a hash of their nine fields and of which are NULL, so one
     narrow row per order is shuffled.
@@ -419,22 +442,20 @@ def check_batch(batch: DataFrame) -> None:
     per_order = batch.groupBy("order_id").agg(
         F.min(content).alias("lowest"), F.max(content).alias("highest"),
         F.max(too_long(F.col("delivery_id"))).alias("long_other"))
-    _fail_on_counts(per_order, {
+    return _fail_on_counts(per_order, {
         "NULL order id": F.col("order_id").isNull(),
         "order id over 30 characters": too_long(F.col("order_id")),
         "delivery id over 30 characters": F.col("long_other"),
         "order staged with conflicting contents": F.col("lowest") != F.col("highest"),
-    })
+    }, orders=F.count(F.lit(1)))
 
 
-def resolve_facts(wh: Warehouse, candidates: DataFrame) -> DataFrame:
-    """Facts with surrogate keys for checked candidate rows (one per order)."""
-    ids = candidates.select("order_id", "delivery_id", "courier_id")
-    orders = wh.read("dm_orders").select(F.col("order_id_source").alias("order_id"), "order_id_dwh").join(
-        ids.select("order_id"), "order_id", "left_semi")
-    deliveries = wh.read("dm_deliveries").select(
-        F.col("delivery_id_source").alias("delivery_id"), "delivery_id_dwh").join(
-        ids.select("delivery_id").where(F.col("delivery_id").isNotNull()), "delivery_id", "left_semi")
+def resolve_facts(wh: Warehouse, candidates: DataFrame, count: int) -> DataFrame:
+    """Facts with surrogate keys for ``count`` checked candidate rows (one per order)."""
+    orders = _narrowed(wh.read("dm_orders").select(F.col("order_id_source").alias("order_id"), "order_id_dwh"),
+                       candidates.select("order_id"), count)
+    deliveries = _narrowed(wh.read("dm_deliveries").select(
+        F.col("delivery_id_source").alias("delivery_id"), "delivery_id_dwh"), candidates.select("delivery_id"), count)
     couriers = wh.read("dm_couriers").where(F.col("courier_id_source").isNotNull()).select(
         F.col("courier_id_source").alias("courier_id"), "courier_id_dwh")
     return (
@@ -465,23 +486,29 @@ def check_facts(facts: DataFrame) -> str | None:
 
 
 def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
-               stop_after: str | None = None) -> tuple[DataFrame, str | None]:
+               stop_after: str | None = None, checked: int | None = None) -> tuple[DataFrame, str | None]:
     """Grow the three dimensions from one batch, then append one fact per new order.
 
     Returns the appended facts by source ids (a checkpointed snapshot, so it
     stays valid after the tables change) and their largest order time (the
     next fact mark; None when nothing was appended).  ``stop_after``
     ('dimensions' or 'facts') ends the run early without saving marks, as a
-    stopped job would.
+    stopped job would.  ``checked`` is what ``check_batch`` returned, if it
+    has passed these very rows.
     """
-    check_batch(batch)
-    candidates = distinct_contents(without_facts(wh, batch)).cache()
+    count = check_batch(batch) if checked is None else checked
+    # Most orders of a whole staging table have facts: full rows are taken only
+    # of the others, and shuffled only if these are many.
+    new_orders = orders_without_facts(wh, batch, count).cache()
+    new_count = new_orders.count()
+    of_new = F.broadcast(new_orders) if new_count <= FEW_IDS else new_orders
+    candidates = distinct_contents(batch.join(of_new, "order_id", "left_semi")).cache()
     growth = [
         ("dm_orders", candidates.select(F.col("first_id").alias("id"), "order_id"),
-         "order_id", "order_id_dwh", None),
+         "order_id", "order_id_dwh", None, new_count),
         ("dm_deliveries", batch.select("id", "delivery_id").where(F.col("delivery_id").isNotNull()),
-         "delivery_id", "delivery_id_dwh", None),
-        ("dm_couriers", courier_batch, "courier_id", "courier_id_dwh", {"name": "name"}),
+         "delivery_id", "delivery_id_dwh", None, count),
+        ("dm_couriers", courier_batch, "courier_id", "courier_id_dwh", {"name": "name"}, None),
     ]
     keys_written: list = []
     recorded = wh.recorded_keys()
@@ -494,10 +521,12 @@ def load_facts(wh: Warehouse, batch: DataFrame, courier_batch: DataFrame,
         wh.record_keys(keys_written)
     if stop_after == "dimensions":
         candidates.unpersist()
+        new_orders.unpersist()
         return candidates.limit(0), None
     # A frozen copy: the result must not be recomputed after the facts change.
-    facts = resolve_facts(wh, candidates).checkpoint(eager=True)
+    facts = resolve_facts(wh, candidates, new_count).checkpoint(eager=True)
     candidates.unpersist()
+    new_orders.unpersist()
     latest = check_facts(facts)
     wh.append(facts, "fct_deliveries")
     return facts.select(

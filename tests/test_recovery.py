@@ -98,6 +98,42 @@ def test_a_conflict_with_a_loaded_order_fails_the_fact_load(spark):
     assert wh.read("dm_deliveries").count() == before
 
 
+def daily_warehouse(spark, rows):
+    """A warehouse with these staged rows, of which the first is a fact, and a landed page with order o9."""
+    wh = Warehouse(spark, new_work_folder(spark, "t-daily-check"))
+    wh.append(spark.createDataFrame(rows[:1], TABLES["stg_deliveries"]), "stg_deliveries")
+    loads.load_fact_deliveries(wh, "2026-12-02")
+    wh.append(spark.createDataFrame(rows[1:], TABLES["stg_deliveries"]), "stg_deliveries")
+    # Made up for the test.
+    body = ('[{"order_id": "o9", "order_ts": "2026-12-01 10:00:00", "delivery_id": "d9", "courier_id": "c", "address": "a",'
+            ' "delivery_ts": "2026-12-01 11:00:00", "rate": 5, "sum": 10, "tip_sum": 1}]')
+    wh.append(spark.createDataFrame([page(1, feeds.DELIVERIES, body)], FEED_PAGES), "feed_pages")
+    return wh
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_a_daily_load_checks_its_rows_once(spark, monkeypatch, few):
+    day = dt.datetime(2026, 12, 1)
+    wh = daily_warehouse(spark, [staged("o1", "a", day, 1), staged("o1", "a", day, 2), staged("o2", "b", day, 3),
+                                 staged("o2", "b", day, 4)])
+    check, checks = loads.check_batch, []
+    monkeypatch.setattr(loads, "check_batch", lambda batch: checks.append(1) or check(batch))
+    monkeypatch.setattr(loads, "FEW_IDS", few)
+    facts = daily.warehouse_load(wh, "2026-12-05", "2026-07-24 00:00:00").collect()
+    assert sorted((r.order_id_source, r.delivery_id_source, r.address) for r in facts) == [
+        ("o1", "do1", "a"), ("o2", "do2", "b"), ("o9", "d9", "a")]
+    assert len(checks) == 1
+
+
+def test_a_daily_load_checks_rows_of_a_stopped_staging_run(spark):
+    day = dt.datetime(2026, 12, 1)
+    wh = daily_warehouse(spark, [staged("o1", "a", day, 1), staged("o9", "other", day, 2)])
+    loads._stage(wh, feeds.DELIVERIES, None, stop_after="log")
+    with pytest.raises(loads.LoadError, match="conflicting"):
+        daily.warehouse_load(wh, "2026-12-05", "2026-07-24 00:00:00")
+    assert wh.facts().count() == 1
+
+
 def test_a_backfill_reads_staging_once(spark, monkeypatch):
     wh = Warehouse(spark, new_work_folder(spark, "t-backfill"))
     days = [dt.datetime(2026, 12, d, 9) for d in (1, 2, 3, 4)]
